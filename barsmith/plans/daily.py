@@ -14,7 +14,7 @@ from barsmith.clock import SNAPSHOT_CLOCK, Clock, as_date
 from barsmith.functions.bars import utc_date, valid_time
 from barsmith.operators import rollups, upsert
 from barsmith.operators.live import live_view
-from barsmith.session import ensure_checkpoint_dir, path_exists, run_folder
+from barsmith.session import path_exists, run_folder, stage
 from barsmith.sources import tables
 from barsmith.sources.store import read_or_empty, write_partitioned
 
@@ -63,9 +63,8 @@ def upsert_daily_table(
     touched = fresh.select("date").distinct()
     stored_touched = stored.join(touched, "date", "left_semi")
     merged = upsert.merge_daily(stored_touched, fresh)
-    ensure_checkpoint_dir(spark)
     # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
+    merged = stage(merged)
     write_partitioned(merged, daily_path, mode="overwrite", dynamic=True)
 
 
@@ -141,8 +140,7 @@ def publish_provisional(
     if stale or guard["official"] > 0:
         return spark.createDataFrame([(False,) + (None,) * 12], upsert.PROVISIONAL_COLUMNS)
     rows = rollups.live_day_rollup(day_rows, day).withColumn("provisional", F.lit(True))
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
+    rows = stage(rows)
     write_partitioned(upsert.conform_daily(rows), daily_path, mode="overwrite", dynamic=True)
     return rows.select(
         F.lit(True).alias("written"), *[c for c in upsert.PROVISIONAL_COLUMNS.fieldNames() if c != "written"]

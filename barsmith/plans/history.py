@@ -258,3 +258,32 @@ def timestamp_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "history_repaired")
     write_partitioned(repaired.drop("_fixed"), out, sort_by=("symbol", "open_time"))
     return repair_report(repaired).select("symbol", "date", "rows", "fixed_rows", "status")
+
+
+# Recovers the symbol and the date from a per-symbol, per-day file path, for
+# both "<symbol>/1m/<YYYY-MM-DD>.parquet" and "symbol=<s>/date=<d>/part-*".
+PATH_PATTERN = r"/(?:symbol=)?([^/=]+)/(?:1m/|date=)(\d{4}-\d{2}-\d{2})(?:\.parquet$|/)"
+
+
+def write_path_layout(history: DataFrame, root: str) -> None:
+    """Lay bars out as one folder per symbol and day."""
+    history.write.mode("overwrite").partitionBy("symbol", "date").parquet(root)
+
+
+def read_path_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Read a tree of per-symbol, per-day bar files, taking the symbol and the
+    date from each file's path rather than from its contents."""
+    files = spark.read.option("recursiveFileLookup", "true").parquet(root)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.url_decode(F.regexp_extract(path, PATH_PATTERN, 1)).alias("symbol"),
+        F.regexp_extract(path, PATH_PATTERN, 2).cast("date").alias("date"),
+        *schemas.BAR_VALUE_COLUMNS,
+    )
+
+
+def scan_path_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay history out per symbol and day, then read it back from the paths."""
+    root = run_folder(spark, "path_layout")
+    write_path_layout(_history(spark, tables_dir), root)
+    return read_path_layout(spark, root)

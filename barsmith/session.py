@@ -85,3 +85,16 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def stage(df, label: str = "stage"):
+    """Materialise ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage (for instance before overwriting the files a plan reads)
+    while computing the plan once; executors that are lost afterwards do not
+    force a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/barsmith-stage/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
