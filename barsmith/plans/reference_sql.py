@@ -1,0 +1,210 @@
+"""Independent SQL statements of what several jobs return.
+
+Each constant states one job's result over the stored tables registered as
+views under their names (DuckDB dialect); the test suite runs them beside the
+Spark jobs and compares the rows. Times are taken in UTC explicitly.
+"""
+
+UTC_DAY = "CAST(open_time AT TIME ZONE 'UTC' AS DATE)"
+VALID = "year(open_time AT TIME ZONE 'UTC') BETWEEN 1900 AND 9999"
+
+RESAMPLED_BARS_SQL = f"""
+SELECT to_timestamp(floor(epoch_us(open_time) / 1800000000) * 1800) AS open_time,
+       symbol,
+       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume,
+       CAST(sum(num_trades) AS BIGINT) AS num_trades,
+       sum(taker_buy_base_volume) AS taker_buy_base_volume,
+       sum(taker_buy_quote_volume) AS taker_buy_quote_volume,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap
+FROM bars_1m WHERE {VALID}
+GROUP BY 1, 2
+"""
+
+DAILY_DOLLAR_VOLUME_SQL = f"""
+SELECT symbol, {UTC_DAY} AS date,
+       coalesce(sum(quote_volume), 0) AS dollar_volume,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close
+FROM bars_1m WHERE {VALID}
+GROUP BY 1, 2
+"""
+
+BAR_METRICS_SQL = """
+SELECT symbol, open_time,
+       CASE WHEN volume <> 0 THEN quote_volume / volume END AS vwap,
+       quote_volume AS dollar_volume,
+       CASE WHEN quote_volume <> 0 THEN taker_buy_quote_volume / quote_volume END AS taker_buy_ratio
+FROM bars_1m
+"""
+
+LIST_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM bars_1m"
+
+SYMBOL_RANGES_SQL = """
+SELECT symbol, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS stored_days,
+       CAST(date_diff('day', min(date), max(date)) + 1 AS BIGINT) AS span_days
+FROM bars_1m GROUP BY symbol
+"""
+
+TABLE_PROFILE_SQL = """
+SELECT count(*) AS rows, count(DISTINCT symbol) AS symbols, count(DISTINCT date) AS days,
+       min(date) AS first_date, max(date) AS last_date,
+       count(*) FILTER (WHERE coalesce(provisional, false)) AS provisional_rows
+FROM daily_store
+"""
+
+TIMESTAMP_AUDIT_SQL = f"""
+SELECT symbol, date,
+       count(*) FILTER (WHERE NOT ({VALID})) AS bad_rows,
+       count(*) AS rows,
+       min(epoch_ms(open_time)) FILTER (WHERE NOT ({VALID})) AS min_epoch_ms,
+       max(epoch_ms(open_time)) FILTER (WHERE NOT ({VALID})) AS max_epoch_ms
+FROM bars_1m GROUP BY symbol, date
+HAVING count(*) FILTER (WHERE NOT ({VALID})) > 0
+"""
+
+MISSING_DATES_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-03-03', DATE '2025-05-30', INTERVAL 1 DAY) t(d)),
+     syms AS (SELECT DISTINCT symbol FROM bars_1m)
+SELECT s.symbol, d.date FROM syms s, days d
+WHERE NOT EXISTS (SELECT 1 FROM bars_1m b WHERE b.symbol = s.symbol AND b.date = d.date)
+"""
+
+SCAN_SYMBOL_SQL = """
+SELECT * FROM bars_1m
+WHERE symbol = 'VEXAUSDT' AND date >= DATE '2025-04-01' AND date < DATE '2025-05-01'
+"""
+
+TOP_DOLLAR_VOLUME_SQL = f"""
+WITH s AS (
+  SELECT symbol, coalesce(sum(quote_volume), 0) AS dollar_volume,
+         CAST(sum(num_trades) AS BIGINT) AS trades,
+         arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS last_close
+  FROM bars_1m WHERE {VALID} AND {UTC_DAY} = DATE '2025-05-29'
+  GROUP BY symbol)
+SELECT CAST(row_number() OVER (ORDER BY dollar_volume DESC, symbol) AS INTEGER) AS rank, *
+FROM s ORDER BY rank LIMIT 10
+"""
+
+TOP_TAKER_RATIO_SQL = f"""
+WITH s AS (
+  SELECT symbol, sum(quote_volume) AS dollar_volume,
+         sum(taker_buy_quote_volume) / sum(quote_volume) AS taker_ratio
+  FROM bars_1m WHERE {VALID} AND open_time >= TIMESTAMPTZ '2025-05-29 00:00:00+00'
+  GROUP BY symbol HAVING sum(quote_volume) > 10000)
+SELECT CAST(row_number() OVER (ORDER BY taker_ratio DESC, symbol) AS INTEGER) AS rank, *
+FROM s ORDER BY rank LIMIT 10
+"""
+
+HOURLY_VWAP_SQL = f"""
+SELECT date_trunc('hour', open_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+       sum(quote_volume) AS dollar_volume, sum(volume) AS volume,
+       CAST(sum(num_trades) AS BIGINT) AS trades
+FROM bars_1m
+WHERE symbol = 'VEXAUSDT' AND {VALID} AND open_time >= TIMESTAMPTZ '2025-05-23 00:00:00+00'
+GROUP BY 1
+"""
+
+DESCRIBE_BARS_SQL = """
+SELECT name AS "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (UNPIVOT (SELECT open, high, low, close, volume FROM bars_1m) ON open, high, low, close, volume
+      INTO NAME name VALUE v)
+GROUP BY name
+"""
+
+LIQUIDITY_STATS_SQL = f"""
+SELECT symbol, coalesce(sum(quote_volume), 0) AS dollar_volume,
+       CASE WHEN sum(volume) > 0 THEN coalesce(sum(quote_volume), 0) / sum(volume) END AS vwap,
+       coalesce(sum(quote_volume), 0) / 20.0 AS avg_daily_dv
+FROM bars_1m
+WHERE {VALID} AND {UTC_DAY} BETWEEN DATE '2025-05-09' AND DATE '2025-05-29'
+GROUP BY symbol
+"""
+
+DAILY_VOLUME_RANK_SQL = f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL})
+SELECT date, symbol, dollar_volume,
+       CAST(row_number() OVER (PARTITION BY date ORDER BY dollar_volume DESC, symbol) AS INTEGER) AS rank
+FROM d
+"""
+
+AVG_DAILY_DOLLAR_VOLUME_SQL = f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL})
+SELECT symbol, count(*) AS days, avg(dollar_volume) AS avg_dv
+FROM d WHERE date BETWEEN DATE '2025-04-30' AND DATE '2025-05-29'
+GROUP BY symbol
+"""
+
+BAR_RETURNS_SQL = f"""
+SELECT symbol, open_time, close,
+       CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS ret
+FROM bars_1m WHERE {VALID}
+WINDOW w AS (PARTITION BY symbol ORDER BY open_time)
+"""
+
+CONFORM_SCHEMA_SQL = """
+SELECT date, symbol, open, high, low, close, volume, quote_volume, num_trades, vwap,
+       coalesce(provisional, false) AS provisional
+FROM daily_store
+"""
+
+LIVE_VIEW_SQL = """
+WITH u AS (
+  SELECT symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+         taker_buy_base_volume, taker_buy_quote_volume, true AS is_closed, 0 AS src, appended_at AS written
+  FROM live_bars
+  UNION ALL
+  SELECT symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+         taker_buy_base_volume, taker_buy_quote_volume, is_closed, 1 AS src, updated_at AS written
+  FROM current_bars)
+SELECT * EXCLUDE (src, written, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                               ORDER BY src, written DESC NULLS LAST, num_trades DESC NULLS LAST,
+                                        quote_volume DESC NULLS LAST) AS rn
+  FROM u) WHERE rn = 1
+"""
+
+LIVE_DAILY_BARS_SQL = f"""
+WITH v AS ({LIVE_VIEW_SQL})
+SELECT DATE '2025-05-30' AS date, symbol,
+       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume,
+       CAST(sum(num_trades) AS BIGINT) AS num_trades,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+       max(open_time) AS last_bar, count(*) AS bars
+FROM v WHERE {UTC_DAY} = DATE '2025-05-30'
+GROUP BY symbol
+"""
+
+DAY_ROLLOVER_SQL = f"""
+SELECT * FROM live_bars l
+WHERE NOT ({UTC_DAY} < DATE '2025-05-30'
+           AND EXISTS (SELECT 1 FROM bars_1m b
+                       WHERE b.symbol = l.symbol AND b.date = CAST(l.open_time AT TIME ZONE 'UTC' AS DATE)))
+"""
+
+PLAN_BACKFILL_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-05-16', DATE '2025-05-30', INTERVAL 1 DAY) t(d)),
+     syms AS (SELECT DISTINCT symbol FROM bars_1m)
+SELECT s.symbol, d.date,
+       s.symbol || '-1m-' || strftime(d.date, '%Y-%m-%d') || '.zip' AS zip_name,
+       s.symbol || '-1m-' || strftime(d.date, '%Y-%m-%d') || '.zip.CHECKSUM' AS checksum_name
+FROM syms s, days d
+WHERE NOT EXISTS (SELECT 1 FROM bars_1m b WHERE b.symbol = s.symbol AND b.date = d.date)
+"""
+
+FINALIZATION_REPORT_SQL = """
+WITH per AS (
+  SELECT date, count(*) AS rows, count(*) FILTER (WHERE coalesce(provisional, false)) AS provisional_rows
+  FROM daily_store GROUP BY date)
+SELECT date, rows, provisional_rows,
+       (SELECT count(*) FROM per WHERE provisional_rows > 0) AS days_provisional,
+       (SELECT max(date) FROM per WHERE provisional_rows > 0) AS newest_provisional
+FROM per ORDER BY date DESC LIMIT 6
+"""

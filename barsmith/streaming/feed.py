@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.sources import ticks as tick_parser
-from barsmith.streaming.live_store import BAR_PREFERENCE, LiveStore, best_per_key
+from barsmith.streaming.live_store import LiveStore, bar_preference, best_per_key
 
 TICK_SCHEMA = T.StructType(
     [
@@ -38,7 +38,7 @@ def subscribed_snapshots(messages: DataFrame, subscribed: DataFrame) -> DataFram
 def closed_bars(snapshots: DataFrame) -> DataFrame:
     """Closed bars, one per (symbol, open_time), preferring the most trades."""
     closed = snapshots.where(F.col("is_closed"))
-    return best_per_key(closed, ["symbol", "open_time"], BAR_PREFERENCE)
+    return best_per_key(closed, ["symbol", "open_time"], bar_preference())
 
 
 class FeedWriter:

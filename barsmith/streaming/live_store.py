@@ -14,15 +14,19 @@ from barsmith.sources.store import read_or_empty, write_partitioned
 LIVE_TABLE = T.StructType([*schemas.LIVE_BAR.fields, T.StructField("date", T.DateType())])
 CURRENT_TABLE = T.StructType([*schemas.LIVE_BAR.fields, T.StructField("is_closed", T.BooleanType())])
 
-# Order of preference between two versions of the same closed bar.
-BAR_PREFERENCE = [F.col("num_trades").desc_nulls_last(), F.col("quote_volume").desc_nulls_last()]
-# Order of preference between snapshots of a symbol's current bar.
-SNAPSHOT_PREFERENCE = [
-    F.col("open_time").desc_nulls_last(),
-    F.col("is_closed").desc_nulls_last(),
-    F.col("num_trades").desc_nulls_last(),
-    F.col("quote_volume").desc_nulls_last(),
-]
+def bar_preference() -> list:
+    """Order of preference between two versions of the same closed bar."""
+    return [F.col("num_trades").desc_nulls_last(), F.col("quote_volume").desc_nulls_last()]
+
+
+def snapshot_preference() -> list:
+    """Order of preference between snapshots of a symbol's current bar."""
+    return [
+        F.col("open_time").desc_nulls_last(),
+        F.col("is_closed").desc_nulls_last(),
+        F.col("num_trades").desc_nulls_last(),
+        F.col("quote_volume").desc_nulls_last(),
+    ]
 
 
 def best_per_key(df: DataFrame, keys: list[str], preference: list) -> DataFrame:
@@ -59,14 +63,14 @@ class LiveStore:
         incoming = best_per_key(
             bars.select(*schemas.LIVE_BAR_COLUMNS).withColumn("date", utc_date("open_time")),
             ["symbol", "open_time"],
-            BAR_PREFERENCE,
+            bar_preference(),
         )
         incoming = stage(incoming)
         stored = self.closed().join(incoming.select("date").distinct(), "date", "left_semi")
         merged = best_per_key(
             stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))),
             ["symbol", "open_time"],
-            [*BAR_PREFERENCE, F.col("_src").asc()],
+            [*bar_preference(), F.col("_src").asc()],
         )
         merged = stage(merged)
         write_partitioned(
@@ -78,6 +82,6 @@ class LiveStore:
         """Keep, per symbol, the greatest (open_time, is_closed, num_trades,
         quote_volume) snapshot seen so far; independent of arrival order."""
         cols = [*schemas.LIVE_BAR_COLUMNS, "is_closed"]
-        merged = best_per_key(self.current().unionByName(snapshots.select(*cols)), ["symbol"], SNAPSHOT_PREFERENCE)
+        merged = best_per_key(self.current().unionByName(snapshots.select(*cols)), ["symbol"], snapshot_preference())
         merged = stage(merged)
         merged.write.mode("overwrite").parquet(self.current_path)

@@ -23,7 +23,7 @@ from barsmith.session import path_exists, run_folder, stage
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import read_or_empty, write_partitioned
 from barsmith.streaming import feed, gaps
-from barsmith.streaming.live_store import BAR_PREFERENCE, SNAPSHOT_PREFERENCE, LiveStore, best_per_key
+from barsmith.streaming.live_store import LiveStore, bar_preference, best_per_key, snapshot_preference
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("symbol", "bar.*")
         old = read_or_empty(spark, table, feed_current_schema())
-        merged = best_per_key(old.unionByName(rows), ["symbol"], SNAPSHOT_PREFERENCE)
+        merged = best_per_key(old.unionByName(rows), ["symbol"], snapshot_preference())
         stage(merged).write.mode("overwrite").parquet(table)
 
     query = (
@@ -127,7 +127,7 @@ def stream_gap_detect(spark: SparkSession, tables_dir: str, root: str | None = N
 def backfill_bars(pages: DataFrame, subscribed: DataFrame, closed: DataFrame) -> DataFrame:
     """Bars from backfill pages that the live store lacks, one per minute."""
     page_bars = rest.parse_pages(pages).join(subscribed.select("symbol"), "symbol", "left_semi")
-    best = best_per_key(page_bars.select(*CLOSED_COLUMNS), ["symbol", "open_time"], BAR_PREFERENCE)
+    best = best_per_key(page_bars.select(*CLOSED_COLUMNS), ["symbol", "open_time"], bar_preference())
     return best.join(closed.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
 
 
@@ -270,7 +270,7 @@ class ProvisionalCloser:
         early = snaps.where(
             (F.col("received_at") < F.lit(self.cutoff)) & (utc_date("open_time") == F.lit(self.day))
         ).select(*CLOSED_COLUMNS, "is_closed")
-        pref = [F.col("is_closed").desc_nulls_last(), *BAR_PREFERENCE]
+        pref = [F.col("is_closed").desc_nulls_last(), *bar_preference()]
         merged = best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref)
         stage(merged).write.mode("overwrite").parquet(self.snapshot_path)
         clock = snaps.agg(F.max("received_at")).first()[0]
