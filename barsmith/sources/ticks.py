@@ -22,10 +22,9 @@ SNAPSHOT_COLUMNS = [
 ]
 
 _MAP = "map<string,string>"
-
-
-def _object(text: Column) -> Column:
-    return F.from_json(text, _MAP)
+# The message shape: an optional "data" wrapper around the event, and the
+# running bar "k" as a case-sensitive map.
+_MESSAGE = "struct<data: struct<k: map<string,string>>, k: map<string,string>>"
 
 
 def _number(c: Column) -> Column:
@@ -34,20 +33,25 @@ def _number(c: Column) -> Column:
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the typed snapshot columns and ``reject_reason`` (null when the
-    message parsed): 'invalid_json', 'no_kline' or 'missing_field'."""
-    outer = _object(F.col(payload))
-    wrapped = _object(outer.getItem("data"))
-    event = F.when(F.map_contains_key(outer, "data") & wrapped.isNotNull(), wrapped).otherwise(outer)
-    staged = messages.withColumn("_event", event).withColumn("_k", _object(F.col("_event").getItem("k")))
-    k = F.col("_k")
-    complete = F.lit(True)
-    for key in KLINE_KEYS:
-        complete = complete & F.coalesce(F.map_contains_key(k, key) & k.getItem(key).isNotNull(), F.lit(False))
-    reason = (
-        F.when(F.col("_event").isNull(), "invalid_json")
-        .when(k.isNull(), "no_kline")
-        .when(~complete, "missing_field")
+    message parsed): 'invalid_json', 'no_kline' or 'missing_field'.
+
+    Each payload is parsed once, inside a generator: a generator's output is a
+    plan boundary, so later filters read the parsed map instead of having the
+    JSON parse inlined into every reference.
+    """
+    once = F.inline(
+        F.array(
+            F.struct(
+                F.from_json(F.col(payload), _MESSAGE).alias("_m"),
+                F.json_object_keys(F.col(payload)).isNull().alias("_invalid"),
+            )
+        )
     )
+    staged = messages.select("*", once)
+    k = F.coalesce(F.col("_m.data.k"), F.col("_m.k"))
+    present = F.map_keys(F.map_filter(k, lambda _, v: v.isNotNull()))
+    complete = F.size(F.array_except(F.array(*[F.lit(x) for x in KLINE_KEYS]), present)) == 0
+    reason = F.when(F.col("_invalid"), "invalid_json").when(k.isNull(), "no_kline").when(~complete, "missing_field")
     typed = [
         k.getItem("s").alias("symbol"),
         epoch_to_timestamp(parse_epoch(k.getItem("t"))).alias("open_time"),
@@ -63,8 +67,7 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
         _number(k.getItem("Q")).alias("taker_buy_quote_volume"),
         F.lower(F.trim(k.getItem("x"))).try_cast("boolean").alias("is_closed"),
     ]
-    keep = [c for c in messages.columns]
-    return staged.select(*keep, *typed, reason.alias("reject_reason"))
+    return staged.select(*messages.columns, *typed, reason.alias("reject_reason"))
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
