@@ -208,3 +208,42 @@ SELECT date, rows, provisional_rows,
        (SELECT max(date) FROM per WHERE provisional_rows > 0) AS newest_provisional
 FROM per ORDER BY date DESC LIMIT 6
 """
+
+DAILY_RETURNS_SQL = f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+w AS (SELECT * FROM d WHERE date BETWEEN DATE '2025-04-30' AND DATE '2025-05-29'),
+cal AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev FROM (SELECT DISTINCT date FROM w)),
+keys AS (
+  SELECT w.symbol, cal.date, cal.prev FROM w JOIN cal ON w.date = cal.date
+  UNION
+  SELECT w.symbol, cal.date, cal.prev FROM w JOIN cal ON w.date = cal.prev),
+r AS (
+  SELECT k.date, k.symbol,
+         CASE WHEN b.close <> 0 THEN a.close / b.close - 1 END AS ret
+  FROM keys k
+  LEFT JOIN w a ON a.symbol = k.symbol AND a.date = k.date
+  LEFT JOIN w b ON b.symbol = k.symbol AND b.date = k.prev)
+SELECT date, symbol, ret FROM r
+WHERE date IN (SELECT date FROM r GROUP BY date HAVING count(ret) > 0)
+"""
+
+ANNUALIZED_VOLATILITY_SQL = f"""
+SELECT symbol, CASE WHEN count(ret) >= 2 THEN stddev_samp(ret) * sqrt(252) END AS ann_vol
+FROM ({DAILY_RETURNS_SQL}) GROUP BY symbol
+"""
+
+VOLATILITY_FILTER_SQL = f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+w AS (SELECT * FROM d WHERE date BETWEEN DATE '2025-05-09' AND DATE '2025-05-29'),
+cal AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev FROM (SELECT DISTINCT date FROM w)),
+r AS (
+  SELECT a.symbol,
+         CASE WHEN b.close <> 0 AND a.close / b.close > 0 THEN ln(a.close / b.close) END AS r
+  FROM w a JOIN cal c ON a.date = c.date JOIN w b ON b.symbol = a.symbol AND b.date = c.prev),
+s AS (
+  SELECT u.symbol, count(r.r) AS returns,
+         CASE WHEN count(r.r) >= 2 THEN stddev_samp(r.r) * sqrt(365) END AS ann_vol
+  FROM (SELECT DISTINCT symbol FROM w) u LEFT JOIN r ON r.symbol = u.symbol
+  GROUP BY u.symbol)
+SELECT symbol, returns, ann_vol, coalesce(ann_vol >= 0.20, false) AS passes FROM s
+"""
