@@ -63,19 +63,27 @@ class FeedWriter:
         self.after_batch = after_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.quarantine_path:
-            tick_parser.rejected_ticks(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-                self.quarantine_path
+        # Parse the micro-batch once; the quarantine, the current bar and the
+        # closed bars all read the cached result.
+        parsed = tick_parser.parse_messages(batch).persist()
+        try:
+            if self.quarantine_path:
+                rejects = parsed.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
+                rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.quarantine_path)
+            good = parsed.where(F.col("reject_reason").isNull()).select(
+                "msg_id", "received_at", *tick_parser.SNAPSHOT_COLUMNS
             )
-        snaps = subscribed_snapshots(batch, self.subscribed)
-        if self.on_tick:
-            self.on_tick(snaps, batch_id)
-        self.store.merge_current(snaps)
-        changed = self.store.merge_closed(closed_bars(snaps))
-        if self.on_bar:
-            self.on_bar(changed, batch_id)
-        if self.after_batch:
-            self.after_batch(snaps, changed, batch_id)
+            snaps = good.join(self.subscribed.select("symbol"), "symbol", "left_semi")
+            if self.on_tick:
+                self.on_tick(snaps, batch_id)
+            self.store.merge_current(snaps)
+            changed = self.store.merge_closed(closed_bars(snaps))
+            if self.on_bar:
+                self.on_bar(changed, batch_id)
+            if self.after_batch:
+                self.after_batch(snaps, changed, batch_id)
+        finally:
+            parsed.unpersist()
 
 
 def run_feed(

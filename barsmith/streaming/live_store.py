@@ -65,7 +65,6 @@ class LiveStore:
             ["symbol", "open_time"],
             bar_preference(),
         )
-        incoming = stage(incoming)
         stored = self.closed().join(incoming.select("date").distinct(), "date", "left_semi")
         merged = best_per_key(
             stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))),
