@@ -247,3 +247,151 @@ s AS (
   GROUP BY u.symbol)
 SELECT symbol, returns, ann_vol, coalesce(ann_vol >= 0.20, false) AS passes FROM s
 """
+
+_LIVE_RANKED = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                                 ORDER BY src, written DESC NULLS LAST, num_trades DESC NULLS LAST,
+                                          quote_volume DESC NULLS LAST) AS rn
+    FROM (
+      SELECT symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+             taker_buy_base_volume, taker_buy_quote_volume, 0 AS src, appended_at AS written FROM live_bars
+      UNION ALL
+      SELECT symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+             taker_buy_base_volume, taker_buy_quote_volume, 1 AS src, updated_at AS written FROM current_bars))
+  WHERE rn = 1
+"""
+
+_BAR_COLS = """symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+       taker_buy_base_volume, taker_buy_quote_volume"""
+
+
+def stitched_sql(since: str, today: str, symbol_filter: str = "TRUE") -> str:
+    """History in [since, today) beats completed live bars, which beat the current bar."""
+    return f"""
+WITH lv AS ({_LIVE_RANKED}),
+u AS (
+  SELECT {_BAR_COLS}, 'history' AS source, 0 AS pri FROM bars_1m
+  WHERE {VALID} AND date >= DATE '{since}' AND date < DATE '{today}' AND {symbol_filter}
+  UNION ALL
+  SELECT {_BAR_COLS}, CASE WHEN src = 0 THEN 'completed' ELSE 'current' END AS source, 1 + src AS pri FROM lv
+  WHERE open_time >= TIMESTAMPTZ '{since} 00:00:00+00' AND {symbol_filter})
+SELECT {_BAR_COLS}, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time ORDER BY pri) AS k FROM u)
+WHERE k = 1
+"""
+
+
+STITCH_SYMBOL_SQL = stitched_sql("2025-05-27", "2025-05-30", "symbol = 'VEXAUSDT'")
+STITCH_CROSS_SECTION_SQL = stitched_sql("2025-05-25", "2025-05-30")
+
+LATEST_ROWS_SQL = f"""
+SELECT symbol, open_time, close, volume, quote_volume, source, CAST(rn AS INTEGER) AS rn FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS rn
+  FROM ({STITCH_CROSS_SECTION_SQL}))
+WHERE rn <= 5
+"""
+
+MAX_BAR_GAP_SQL = f"""
+SELECT symbol, count(*) AS bars,
+       CAST(max(epoch(open_time) - epoch(prev)) AS BIGINT) AS max_gap_seconds
+FROM (SELECT symbol, open_time, lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev
+      FROM ({STITCH_CROSS_SECTION_SQL}))
+GROUP BY symbol
+"""
+
+SYMBOL_SUMMARY_SQL = f"""
+WITH v AS (SELECT * FROM bars_1m WHERE {VALID}),
+days AS (SELECT symbol, {UTC_DAY} AS d, coalesce(sum(quote_volume), 0) AS dv FROM v GROUP BY 1, 2)
+SELECT v.symbol, count(*) AS bars, min(open_time) AS first_time, max(open_time) AS last_time,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS last_close,
+       (SELECT avg(dv) FROM days WHERE days.symbol = v.symbol) AS avg_daily_dv,
+       avg(CASE WHEN quote_volume <> 0 THEN taker_buy_quote_volume / quote_volume END) AS avg_taker_ratio,
+       arg_max(CASE WHEN volume <> 0 THEN quote_volume / volume END, open_time) AS last_vwap
+FROM v GROUP BY v.symbol
+"""
+
+STORE_STATUS_SQL = """
+WITH r AS (SELECT symbol, min(date) AS f, max(date) AS l, count(DISTINCT date) AS n FROM bars_1m GROUP BY symbol)
+SELECT count(*) AS symbols,
+       CAST(coalesce(sum(date_diff('day', f, l) + 1), 0) AS BIGINT) AS span_days,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS stored_days,
+       count(*) FILTER (WHERE l < DATE '2025-05-29') AS stale_symbols,
+       coalesce(list_sort(list(symbol) FILTER (WHERE l < DATE '2025-05-29')), []) AS stale_list
+FROM r
+"""
+
+FEED_HEALTH_SQL = """
+WITH rows AS (SELECT symbol, open_time FROM live_bars UNION ALL SELECT symbol, open_time FROM current_bars),
+s AS (SELECT max(open_time) AS newest_bar, count(DISTINCT symbol) AS live_symbols,
+             count(DISTINCT symbol) FILTER (WHERE CAST(open_time AT TIME ZONE 'UTC' AS DATE) = DATE '2025-05-30')
+               AS symbols_today
+      FROM rows)
+SELECT newest_bar,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-05-30 23:52:00+00') - epoch_us(newest_bar)) / 1000000) AS BIGINT)
+         AS age_seconds,
+       floor((epoch_us(TIMESTAMPTZ '2025-05-30 23:52:00+00') - epoch_us(newest_bar)) / 1000000) > 600 AS stale,
+       live_symbols, symbols_today, symbols_today * 2 < live_symbols AS degraded
+FROM s
+"""
+
+SCAN_CROSS_SECTION_SQL = """
+SELECT * FROM bars_1m
+WHERE symbol IN (SELECT symbol FROM instruments WHERE status = 'TRADING' UNION SELECT 'VEXAUSDT')
+  AND date >= DATE '2025-05-01' AND date < DATE '2025-05-15'
+"""
+
+LOG_RETURNS_SQL = f"""
+SELECT symbol, open_time, close,
+       CASE WHEN lag(close) OVER w <> 0 AND close / lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END
+         AS log_ret
+FROM bars_1m
+WHERE symbol = 'VEXAUSDT' AND {VALID} AND open_time >= TIMESTAMPTZ '2025-05-23 00:00:00+00'
+WINDOW w AS (PARTITION BY symbol ORDER BY open_time)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT symbol, open_time, log_ret,
+       CASE WHEN count(log_ret) OVER f >= 2 THEN stddev_samp(log_ret) OVER f * sqrt(525600) END AS vol
+FROM ({LOG_RETURNS_SQL})
+WINDOW f AS (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+TOP_LATEST_VOLATILITY_SQL = f"""
+WITH r AS (
+  SELECT symbol, open_time,
+         CASE WHEN lag(close) OVER w <> 0 AND close / lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END
+           AS log_ret
+  FROM bars_1m
+  WHERE {VALID} AND open_time >= TIMESTAMPTZ '2025-05-28 00:00:00+00'
+  WINDOW w AS (PARTITION BY symbol ORDER BY open_time)),
+v AS (
+  SELECT symbol, open_time,
+         CASE WHEN count(log_ret) OVER f >= 2 THEN stddev_samp(log_ret) OVER f * sqrt(525600) END AS vol,
+         row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS newest
+  FROM r
+  WINDOW f AS (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+l AS (SELECT symbol, open_time AS last_time, round(vol * 100, 2) AS vol_pct FROM v WHERE newest = 1 AND vol IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY vol_pct DESC, symbol) AS INTEGER) AS rank, symbol, last_time, vol_pct
+FROM l ORDER BY rank LIMIT 15
+"""
+
+WIDE_MATRIX_SQL = """
+SELECT date, map_from_entries(list((symbol, close))) AS "values"
+FROM (SELECT DISTINCT date, symbol, close FROM daily_store
+      WHERE date BETWEEN DATE '2025-05-01' AND DATE '2025-05-28')
+GROUP BY date
+"""
+
+TIMESTAMP_REPAIR_SQL = """
+SELECT symbol, date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_ms(open_time) > 5000000000000) AS fixed_rows,
+       CASE WHEN count(*) FILTER (WHERE epoch_ms(open_time) > 5000000000000) > 0 THEN 'fixed' ELSE 'ok' END AS status
+FROM bars_1m GROUP BY symbol, date
+"""
+
+DISCOVER_SYMBOLS_SQL = """
+SELECT DISTINCT symbol FROM instruments
+WHERE quote_asset = 'USDT' AND status = 'TRADING' AND contract_type = 'PERPETUAL'
+  AND regexp_full_match(symbol, '[A-Za-z0-9]+')
+"""
