@@ -1,0 +1,141 @@
+"""Independent SQL statements of what the streaming services end with.
+
+Each states, over the landed tables registered as views (DuckDB dialect), the
+batch result a service must reach once every landed message is processed, so
+the tests can check that the stream equals the batch.
+"""
+
+_EPOCH = """make_timestamp(CASE WHEN e > 5000000000000 THEN e // 1000 ELSE e END * 1000)"""
+
+PARSED_TICKS_SQL = """
+WITH m AS (
+  SELECT msg_id, received_at,
+         coalesce(json_extract(payload, '$.data.k'), json_extract(payload, '$.k')) AS k
+  FROM ticks WHERE json_valid(payload)),
+f AS (
+  SELECT msg_id, received_at,
+         json_extract_string(k, '$.s') AS symbol,
+         TRY_CAST(json_extract_string(k, '$.t') AS BIGINT) AS t_ms,
+         TRY_CAST(json_extract_string(k, '$.T') AS BIGINT) AS c_ms,
+         TRY_CAST(trim(json_extract_string(k, '$.o')) AS DOUBLE) AS open,
+         TRY_CAST(trim(json_extract_string(k, '$.h')) AS DOUBLE) AS high,
+         TRY_CAST(trim(json_extract_string(k, '$.l')) AS DOUBLE) AS low,
+         TRY_CAST(trim(json_extract_string(k, '$.c')) AS DOUBLE) AS close,
+         TRY_CAST(trim(json_extract_string(k, '$.v')) AS DOUBLE) AS volume,
+         TRY_CAST(trim(json_extract_string(k, '$.q')) AS DOUBLE) AS quote_volume,
+         TRY_CAST(TRY_CAST(trim(json_extract_string(k, '$.n')) AS DOUBLE) AS BIGINT) AS num_trades,
+         TRY_CAST(trim(json_extract_string(k, '$.V')) AS DOUBLE) AS taker_buy_base_volume,
+         TRY_CAST(trim(json_extract_string(k, '$.Q')) AS DOUBLE) AS taker_buy_quote_volume,
+         TRY_CAST(lower(trim(json_extract_string(k, '$.x'))) AS BOOLEAN) AS is_closed
+  FROM m
+  WHERE k IS NOT NULL AND json_type(k) = 'OBJECT'
+    AND json_extract_string(k, '$.t') IS NOT NULL AND json_extract_string(k, '$.T') IS NOT NULL
+    AND json_extract_string(k, '$.s') IS NOT NULL AND json_extract_string(k, '$.o') IS NOT NULL
+    AND json_extract_string(k, '$.h') IS NOT NULL AND json_extract_string(k, '$.l') IS NOT NULL
+    AND json_extract_string(k, '$.c') IS NOT NULL AND json_extract_string(k, '$.v') IS NOT NULL
+    AND json_extract_string(k, '$.q') IS NOT NULL AND json_extract_string(k, '$.n') IS NOT NULL
+    AND json_extract_string(k, '$.V') IS NOT NULL AND json_extract_string(k, '$.Q') IS NOT NULL
+    AND json_extract_string(k, '$.x') IS NOT NULL)
+SELECT msg_id, received_at, symbol,
+       make_timestamp(CASE WHEN t_ms > 5000000000000 THEN t_ms // 1000 ELSE t_ms END * 1000) AS open_time,
+       make_timestamp(CASE WHEN c_ms > 5000000000000 THEN c_ms // 1000 ELSE c_ms END * 1000) AS close_time,
+       open, high, low, close, volume, quote_volume, num_trades, taker_buy_base_volume, taker_buy_quote_volume,
+       is_closed
+FROM f
+"""
+
+SUBSCRIBED_SQL = """
+SELECT DISTINCT symbol FROM instruments
+WHERE quote_asset = 'USDT' AND status = 'TRADING' AND contract_type = 'PERPETUAL'
+  AND regexp_full_match(symbol, '[A-Za-z0-9]+')
+"""
+
+_SNAPSHOTS = f"SELECT * FROM ({PARSED_TICKS_SQL}) WHERE symbol IN ({SUBSCRIBED_SQL})"
+
+_BAR = """symbol, open_time, close_time, open, high, low, close, volume, quote_volume, num_trades,
+       taker_buy_base_volume, taker_buy_quote_volume"""
+
+CLOSED_BARS_SQL = f"""
+SELECT {_BAR} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                               ORDER BY num_trades DESC NULLS LAST, quote_volume DESC NULLS LAST) AS rn
+  FROM ({_SNAPSHOTS}) WHERE is_closed)
+WHERE rn = 1
+"""
+
+CURRENT_BAR_SQL = f"""
+SELECT {_BAR}, is_closed FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY open_time DESC NULLS LAST, is_closed DESC NULLS LAST,
+                                        num_trades DESC NULLS LAST, quote_volume DESC NULLS LAST) AS rn
+  FROM ({_SNAPSHOTS}))
+WHERE rn = 1
+"""
+
+ROLLING_BUFFER_SQL = f"""
+SELECT {_BAR} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS rn FROM ({CLOSED_BARS_SQL}))
+WHERE rn <= 1440
+"""
+
+GAPS_SQL = f"""
+SELECT symbol, epoch_ms(prev_close) + 1 AS gap_start_ms, epoch_ms(open_time) AS gap_end_ms,
+       CAST((epoch_ms(open_time) - epoch_ms(prev_open)) // 60000 - 1 AS BIGINT) AS missing_bars
+FROM (SELECT symbol, open_time,
+             lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev_open,
+             lag(close_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev_close
+      FROM ({CLOSED_BARS_SQL}))
+WHERE prev_open IS NOT NULL AND epoch_ms(open_time) - epoch_ms(prev_open) > 60000
+"""
+
+DAILY_FROM_CLOSED_SQL = f"""
+SELECT CAST(open_time AS DATE) AS date, symbol,
+       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum(num_trades) AS BIGINT) AS num_trades,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+       count(*) AS bars
+FROM ({CLOSED_BARS_SQL}) GROUP BY 1, 2
+"""
+
+FEED_FRESHNESS_SQL = f"""
+SELECT symbol, max(received_at) AS last_message, max(open_time) AS last_open_time,
+       CAST(floor((epoch_us(TIMESTAMP '2025-05-30 23:52:00') - epoch_us(max(open_time))) / 1000000) AS BIGINT)
+         AS age_seconds,
+       floor((epoch_us(TIMESTAMP '2025-05-30 23:52:00') - epoch_us(max(open_time))) / 1000000) > 600 AS stale
+FROM ({_SNAPSHOTS}) GROUP BY symbol
+"""
+
+BACKFILLED_BARS_SQL = f"""
+WITH p AS (
+  SELECT symbol, start_ms, end_ms, unnest(json_transform(payload, '[["VARCHAR"]]')) AS r
+  FROM rest_pages WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'),
+t AS (
+  SELECT symbol, start_ms, end_ms,
+         TRY_CAST(r[1] AS BIGINT) AS o_ms, TRY_CAST(r[7] AS BIGINT) AS c_ms,
+         TRY_CAST(trim(r[2]) AS DOUBLE) AS open, TRY_CAST(trim(r[3]) AS DOUBLE) AS high,
+         TRY_CAST(trim(r[4]) AS DOUBLE) AS low, TRY_CAST(trim(r[5]) AS DOUBLE) AS close,
+         TRY_CAST(trim(r[6]) AS DOUBLE) AS volume, TRY_CAST(trim(r[8]) AS DOUBLE) AS quote_volume,
+         TRY_CAST(TRY_CAST(trim(r[9]) AS DOUBLE) AS BIGINT) AS num_trades,
+         TRY_CAST(trim(r[10]) AS DOUBLE) AS taker_buy_base_volume,
+         TRY_CAST(trim(r[11]) AS DOUBLE) AS taker_buy_quote_volume
+  FROM p WHERE len(r) >= 11),
+n AS (
+  SELECT *, CASE WHEN o_ms > 5000000000000 THEN o_ms // 1000 ELSE o_ms END AS o2,
+            CASE WHEN c_ms > 5000000000000 THEN c_ms // 1000 ELSE c_ms END AS c2
+  FROM t),
+k AS (
+  SELECT symbol, make_timestamp(o2 * 1000) AS open_time, make_timestamp(c2 * 1000) AS close_time,
+         open, high, low, close, volume, quote_volume, num_trades, taker_buy_base_volume, taker_buy_quote_volume
+  FROM n
+  WHERE o2 IS NOT NULL AND c2 IS NOT NULL AND o2 >= start_ms AND c2 < end_ms
+    AND symbol IN ({SUBSCRIBED_SQL})),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                                 ORDER BY num_trades DESC NULLS LAST, quote_volume DESC NULLS LAST) AS rn
+    FROM k) WHERE rn = 1)
+SELECT {_BAR} FROM b
+WHERE NOT EXISTS (SELECT 1 FROM ({CLOSED_BARS_SQL}) c WHERE c.symbol = b.symbol AND c.open_time = b.open_time)
+"""
