@@ -36,7 +36,12 @@ def window_dates(yesterday: dt.date, backfill_days: int) -> tuple[dt.date, dt.da
 def merge_daily(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Every stored row whose (date, symbol) has no fresh row, plus the fresh rows."""
     fresh = conform_daily(fresh)
-    kept = conform_daily(stored).join(fresh.select("date", "symbol"), ["date", "symbol"], "left_anti")
+    # Repeated stored rows of one key are copies; keep one.
+    kept = (
+        conform_daily(stored)
+        .dropDuplicates(["date", "symbol"])
+        .join(fresh.select("date", "symbol"), ["date", "symbol"], "left_anti")
+    )
     return kept.unionByName(fresh)
 
 

@@ -395,3 +395,134 @@ SELECT DISTINCT symbol FROM instruments
 WHERE quote_asset = 'USDT' AND status = 'TRADING' AND contract_type = 'PERPETUAL'
   AND regexp_full_match(symbol, '[A-Za-z0-9]+')
 """
+
+_DAILY_ROLLUP = f"""
+SELECT {UTC_DAY} AS date, symbol,
+       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum(num_trades) AS BIGINT) AS num_trades,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+       false AS provisional
+FROM bars_1m WHERE {VALID}
+GROUP BY 1, 2
+"""
+
+DAILY_BARS_UPSERT_SQL = f"""
+WITH fresh AS (
+  SELECT * FROM ({_DAILY_ROLLUP}) WHERE date BETWEEN DATE '2025-05-16' AND DATE '2025-05-29'),
+old AS (
+  SELECT DISTINCT date, symbol, open, high, low, close, volume, quote_volume, num_trades, vwap,
+         coalesce(provisional, false) AS provisional
+  FROM daily_store)
+SELECT * FROM old
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.date = old.date AND f.symbol = old.symbol)
+UNION ALL
+SELECT * FROM fresh
+"""
+
+_COINS = """
+SELECT DISTINCT upper(trim(c)) AS coin
+FROM coin_lists, unnest(regexp_split_to_array(body, '[,\\s]+')) AS t(c)
+WHERE trim(c) <> ''
+"""
+
+_LISTED = """
+SELECT DISTINCT symbol FROM instruments
+WHERE quote_asset = 'USDT' AND status = 'TRADING' AND contract_type = 'PERPETUAL'
+  AND regexp_full_match(symbol, '[A-Za-z0-9]+')
+"""
+
+SYMBOL_MAP_SQL = f"""
+WITH coins AS ({_COINS}),
+cand AS (
+  SELECT coin, 0 AS pos, '1000' || substr(coin, 2) || 'USDT' AS symbol FROM coins
+  WHERE coin LIKE 'K%' AND length(coin) > 1
+  UNION ALL
+  SELECT coin, 1 AS pos, coin || 'USDT' AS symbol FROM coins),
+hit AS (SELECT coin, arg_min(symbol, pos) AS symbol FROM cand WHERE symbol IN ({_LISTED}) GROUP BY coin),
+rev AS (SELECT symbol, max(coin) AS reverse_coin FROM hit GROUP BY symbol)
+SELECT c.coin, h.symbol, h.symbol IS NOT NULL AS matched, r.reverse_coin
+FROM coins c LEFT JOIN hit h ON h.coin = c.coin LEFT JOIN rev r ON r.symbol = h.symbol
+"""
+
+TRANSLATE_SYMBOLS_SQL = f"""
+WITH m AS ({SYMBOL_MAP_SQL}),
+names AS (SELECT DISTINCT symbol FROM live_bars),
+r AS (SELECT DISTINCT symbol, reverse_coin FROM m WHERE matched)
+SELECT n.symbol, r.reverse_coin AS coin, f.symbol AS back
+FROM names n LEFT JOIN r ON r.symbol = n.symbol LEFT JOIN m f ON f.coin = r.reverse_coin
+"""
+
+RETURN_CORRELATION_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL}),
+p AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.ret AS ra, b.ret AS rb
+  FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
+  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL)
+SELECT symbol_a, symbol_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(ra) > 1e-24 AND var_samp(rb) > 1e-24
+            THEN round_even(corr(ra, rb), 2) END AS corr
+FROM p GROUP BY symbol_a, symbol_b
+"""
+
+
+def universe_sql(as_of: str, size: int = 10, buffer_days: int = 5, lookback: int = 20) -> str:
+    """The liquid universe as of one date, with or without the entry buffer."""
+    pool = int(size * 1.5)
+    first = f"DATE '{as_of}' - INTERVAL {lookback + buffer_days + 5} DAY"
+    start = f"DATE '{as_of}' - INTERVAL {lookback} DAY"
+    survivors = "SELECT symbol FROM cand"
+    if buffer_days > 1:
+        survivors = f"""
+  SELECT c.symbol FROM cand c
+  WHERE (SELECT count(*) FROM recent r JOIN ranks k ON k.date = r.date AND k.symbol = c.symbol AND k.rk <= {pool})
+        = (SELECT count(*) FROM recent)"""
+    return f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+data AS (SELECT * FROM d WHERE date BETWEEN {first} AND DATE '{as_of}'),
+win AS (SELECT * FROM data WHERE date >= {start}),
+cal AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev FROM (SELECT DISTINCT date FROM win)),
+lr AS (
+  SELECT a.symbol, CASE WHEN b.close <> 0 AND a.close / b.close > 0 THEN ln(a.close / b.close) END AS r
+  FROM win a JOIN cal c ON a.date = c.date JOIN win b ON b.symbol = a.symbol AND b.date = c.prev),
+vol AS (SELECT symbol FROM lr GROUP BY symbol HAVING count(r) >= 2 AND stddev_samp(r) * sqrt(365) >= 0.20),
+tot AS (SELECT symbol, sum(dollar_volume) AS total_dv FROM win GROUP BY symbol),
+cand AS (
+  SELECT symbol, total_dv FROM tot WHERE symbol IN (SELECT symbol FROM vol)
+  QUALIFY row_number() OVER (ORDER BY total_dv DESC, symbol) <= {pool}),
+recent AS (SELECT date FROM (SELECT DISTINCT date FROM data) ORDER BY date DESC LIMIT {max(buffer_days, 1)}),
+ranks AS (SELECT date, symbol, row_number() OVER (PARTITION BY date ORDER BY dollar_volume DESC, symbol) AS rk
+          FROM data),
+ok AS ({survivors})
+SELECT symbol, total_dv, CAST(row_number() OVER (ORDER BY total_dv DESC, symbol) AS INTEGER) AS rank
+FROM cand WHERE symbol IN (SELECT symbol FROM ok)
+QUALIFY rank <= {size}
+"""
+
+
+BUILD_UNIVERSE_SQL = f"SELECT DATE '2025-05-29' AS as_of, symbol, total_dv FROM ({universe_sql('2025-05-29')})"
+UNIVERSE_TOP_N_SQL = f"SELECT rank, symbol, total_dv FROM ({universe_sql('2025-05-29', buffer_days=1)})"
+
+PROVISIONAL_CLOSE_SQL = f"""
+WITH v AS ({LIVE_VIEW_SQL}),
+day AS (SELECT * FROM v WHERE {UTC_DAY} = DATE '2025-05-30'),
+g AS (
+  SELECT (SELECT count(*) FROM day) > 0
+     AND coalesce(epoch_us(TIMESTAMPTZ '2025-05-30 23:52:00+00') - (SELECT epoch_us(max(open_time)) FROM day)
+                  <= 600000000, false)
+     AND NOT EXISTS (SELECT 1 FROM daily_store WHERE date = DATE '2025-05-30' AND NOT coalesce(provisional, false))
+     AS ok),
+rows AS (
+  SELECT true AS written, DATE '2025-05-30' AS date, symbol,
+         arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+         max(high) AS high, min(low) AS low,
+         arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+         sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum(num_trades) AS BIGINT) AS num_trades,
+         CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+         max(open_time) AS last_bar, true AS provisional
+  FROM day GROUP BY symbol)
+SELECT * FROM rows WHERE (SELECT ok FROM g)
+UNION ALL
+SELECT false, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM g WHERE NOT ok
+"""
