@@ -72,3 +72,62 @@ def test_universe_history_equals_single_dates(spark):
         as_of = dt.date(2025, 5, day)
         single = {r.symbol for r in analytics.build_universe(spark, tables_dir, as_of=as_of).collect()}
         assert {r.symbol for r in hist if r.as_of == as_of} == single
+
+
+def brute_signal(daily, as_of, size=20):
+    members = [s for s, _ in brute_universe(daily, as_of, size=size)]
+    panel = daily[(daily.symbol.isin(members)) & (daily.date >= as_of - dt.timedelta(days=24)) & (daily.date <= as_of)]
+    dates = sorted(panel.date.unique(), reverse=True)
+    liq = daily[(daily.date >= as_of - dt.timedelta(days=20)) & (daily.date <= as_of)].groupby("symbol")["dv"].sum() / 20.0
+    rows = []
+    for s in members:
+        m = None
+        if len(dates) >= 21:
+            closes = panel[panel.symbol == s].set_index("date")["close"]
+            c_last, c_base = closes.get(dates[0], np.nan), closes.get(dates[20], np.nan)
+            if pd.notna(c_last) and pd.notna(c_base) and c_base != 0:
+                m = c_last / c_base - 1
+        if m is not None and s in liq.index:
+            rows.append((s, m, liq[s]))
+    sig = pd.DataFrame(rows, columns=["symbol", "m", "dv"])
+    n = len(sig)
+    if n == 0:
+        return sig
+    sig["rank"] = sig["m"].rank(method="average")
+    cut = int(n * 0.3)
+    sig["position"] = np.where(sig["rank"] > n - cut, 1.0, np.where(sig["rank"] <= cut, -1.0, 0.0))
+    sig["weight"] = 0.0
+    for side in (1.0, -1.0):
+        sel = sig.position == side
+        if sel.any():
+            sig.loc[sel, "weight"] = side * sig.loc[sel, "dv"] / sig.loc[sel, "dv"].sum()
+    return sig
+
+
+def test_momentum_signal_and_backtest_match_brute_force(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    daily = daily_table(tables_dir)
+    as_of = dt.date(2025, 5, 29)
+    want = brute_signal(daily, as_of).set_index("symbol")
+    got = {r.symbol: r for r in analytics.momentum_signal(spark, tables_dir, as_of=as_of).collect()}
+    assert set(got) == set(want.index)
+    for s, r in got.items():
+        assert math.isclose(r.momentum_20d, want.loc[s, "m"], rel_tol=1e-9)
+        assert r.rank == want.loc[s, "rank"] and r.position == want.loc[s, "position"]
+        assert math.isclose(r.weight, want.loc[s, "weight"], rel_tol=1e-9, abs_tol=1e-12)
+
+    closes = daily.set_index(["symbol", "date"])["close"]
+    back = {r.formation_date: r for r in analytics.momentum_backtest(spark, tables_dir, first="2025-05-20", last="2025-05-24").collect()}
+    assert len(back) == 5
+    for day in range(20, 25):
+        f = dt.date(2025, 5, day)
+        sig = brute_signal(daily, f)
+        pnl, n = 0.0, 0
+        for _, row in sig.iterrows():
+            c0, c1 = closes.get((row.symbol, f), np.nan), closes.get((row.symbol, f + dt.timedelta(days=1)), np.nan)
+            if pd.notna(c0) and pd.notna(c1) and c0 != 0:
+                pnl += row.weight * (c1 / c0 - 1)
+                n += 1
+        assert back[f].symbols == n
+        assert math.isclose(back[f].pnl, pnl, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(back[f].gross, float(sig["weight"].abs().sum()) if len(sig) else 0.0, rel_tol=1e-9, abs_tol=1e-12)
