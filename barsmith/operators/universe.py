@@ -92,19 +92,25 @@ def build_universes(
             .distinct()
             .withColumn("_age", F.row_number().over(Window.partitionBy("as_of").orderBy(F.col("date").desc())))
             .where(F.col("_age") <= min_consecutive_days)
-            .select("as_of", "date")
         )
-        needed = recent.groupBy("as_of").agg(F.count(F.lit(1)).alias("_needed"))
+        # The number of recent days travels with each (as_of, date) row, so
+        # candidates are read once and survivors keep their totals.
+        recent = recent.select(
+            "as_of", "date", F.count(F.lit(1)).over(Window.partitionBy("as_of")).alias("_needed")
+        )
         ranks = daily_volume_rank(liquidity).select("date", "symbol", "rank")
-        checks = (
-            candidates.select("as_of", "symbol")
+        candidates = (
+            candidates.select("as_of", "symbol", "total_dv")
             .join(recent, "as_of")
             .join(ranks, ["date", "symbol"], "left")
-            .groupBy("as_of", "symbol")
-            .agg(F.count_if(F.coalesce(F.col("rank") <= pool, F.lit(False))).alias("_ok"))
+            .groupBy("as_of", "symbol", "total_dv")
+            .agg(
+                F.count_if(F.coalesce(F.col("rank") <= pool, F.lit(False))).alias("_ok"),
+                F.max("_needed").alias("_needed"),
+            )
+            .where(F.col("_ok") == F.col("_needed"))
+            .select("as_of", "symbol", "total_dv")
         )
-        survivors = checks.join(needed, "as_of").where(F.col("_ok") == F.col("_needed")).select("as_of", "symbol")
-        candidates = candidates.join(survivors, ["as_of", "symbol"], "left_semi")
 
     ranked = candidates.withColumn("rank", F.row_number().over(by_total))
     return ranked.where(F.col("rank") <= size).select("as_of", "symbol", "total_dv", "rank")

@@ -13,6 +13,7 @@ from barsmith.operators import liquidity as liq
 from barsmith.operators import momentum as mom
 from barsmith.operators import quality, ranking, returns, stats
 from barsmith.operators import universe as uni
+from barsmith.session import stage
 from barsmith.sources import tables
 
 AS_OF = SNAPSHOT_CLOCK.yesterday
@@ -31,8 +32,12 @@ def _since(history: DataFrame, moment: dt.datetime) -> DataFrame:
     )
 
 
-def _liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return liq.daily_liquidity(_history(spark, tables_dir))
+def _liquidity(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """Per symbol-day liquidity. Jobs that read it many times (universes,
+    signals, calendar returns) materialise this small ``symbols x days`` table
+    once in the shared folder instead of re-aggregating minute bars per use."""
+    table = liq.daily_liquidity(_history(spark, tables_dir))
+    return stage(table, "daily_liquidity") if materialize else table
 
 
 # ---------------------------------------------------------------- bar level
@@ -184,7 +189,7 @@ def wide_matrix(
 
 def _window_liquidity(spark, tables_dir, as_of, days):
     as_of = as_date(as_of)
-    return liq.between_dates(_liquidity(spark, tables_dir), as_of - dt.timedelta(days=days - 1), as_of)
+    return liq.between_dates(_liquidity(spark, tables_dir, True), as_of - dt.timedelta(days=days - 1), as_of)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
@@ -216,7 +221,7 @@ def volatility_filter(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days: int = 20, min_vol: float = 0.20
 ) -> DataFrame:
     """Annualised daily log-return volatility and whether it reaches the minimum."""
-    return liq.volatility_filter(_liquidity(spark, tables_dir), as_date(as_of), lookback_days, min_vol)
+    return liq.volatility_filter(_liquidity(spark, tables_dir, True), as_date(as_of), lookback_days, min_vol)
 
 
 def liquidity_stats(spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days: int = 20) -> DataFrame:
@@ -239,7 +244,7 @@ def universes(
 ) -> DataFrame:
     """Universe members for each as-of date, computed in one job."""
     return uni.build_universes(
-        _liquidity(spark, tables_dir),
+        _liquidity(spark, tables_dir, True),
         uni.as_of_frame(spark, [as_date(d) for d in as_of_dates]),
         lookback_days,
         size,
@@ -299,9 +304,9 @@ def universe_coverage(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
 
 
 def _signals(spark, tables_dir, formation_dates, size):
-    liquidity = _liquidity(spark, tables_dir)
+    liquidity = _liquidity(spark, tables_dir, True)
     as_of = uni.as_of_frame(spark, formation_dates)
-    members = uni.build_universes(liquidity, as_of, size=size)
+    members = stage(uni.build_universes(liquidity, as_of, size=size), "universe_members")
     scores = mom.momentum(liquidity, members)
     stats_by_date = (
         uni.fan_out(liquidity.select("symbol", "date", "dollar_volume", "volume"), as_of, 20)
