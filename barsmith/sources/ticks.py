@@ -21,37 +21,33 @@ SNAPSHOT_COLUMNS = [
     "num_trades", "taker_buy_base_volume", "taker_buy_quote_volume", "is_closed",
 ]
 
-_MAP = "map<string,string>"
 # The message shape: an optional "data" wrapper around the event, and the
-# running bar "k" as a case-sensitive map.
-_MESSAGE = "struct<data: struct<k: map<string,string>>, k: map<string,string>>"
+# running bar "k" as a case-sensitive map. Text that is not JSON fills
+# "_corrupt_record" instead.
+_MESSAGE = "struct<data: struct<k: map<string,string>>, k: map<string,string>, _corrupt_record: string>"
 
 
 def _number(c: Column) -> Column:
     return F.trim(c).try_cast("double")
 
 
-def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload: bool = True) -> DataFrame:
     """Adds the typed snapshot columns and ``reject_reason`` (null when the
     message parsed): 'invalid_json', 'no_kline' or 'missing_field'.
 
     Each payload is parsed once, inside a generator: a generator's output is a
     plan boundary, so later filters read the parsed map instead of having the
-    JSON parse inlined into every reference.
+    JSON parse inlined into every reference. With ``keep_payload=False`` the
+    raw text is kept only for rejected messages.
     """
-    once = F.inline(
-        F.array(
-            F.struct(
-                F.from_json(F.col(payload), _MESSAGE).alias("_m"),
-                F.json_object_keys(F.col(payload)).isNull().alias("_invalid"),
-            )
-        )
-    )
-    staged = messages.select("*", once)
+    parsed = F.from_json(F.col(payload), _MESSAGE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    staged = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_m")))))
     k = F.coalesce(F.col("_m.data.k"), F.col("_m.k"))
-    present = F.map_keys(F.map_filter(k, lambda _, v: v.isNotNull()))
-    complete = F.size(F.array_except(F.array(*[F.lit(x) for x in KLINE_KEYS]), present)) == 0
-    reason = F.when(F.col("_invalid"), "invalid_json").when(k.isNull(), "no_kline").when(~complete, "missing_field")
+    complete = F.lit(True)
+    for key in KLINE_KEYS:
+        complete = complete & k.getItem(key).isNotNull()
+    invalid = F.col(payload).isNull() | F.col("_m").isNull() | F.col("_m._corrupt_record").isNotNull()
+    reason = F.when(invalid, "invalid_json").when(k.isNull(), "no_kline").when(~complete, "missing_field")
     typed = [
         k.getItem("s").alias("symbol"),
         epoch_to_timestamp(parse_epoch(k.getItem("t"))).alias("open_time"),
@@ -67,7 +63,11 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
         _number(k.getItem("Q")).alias("taker_buy_quote_volume"),
         F.lower(F.trim(k.getItem("x"))).try_cast("boolean").alias("is_closed"),
     ]
-    return staged.select(*messages.columns, *typed, reason.alias("reject_reason"))
+    carried = [
+        F.when(reason.isNotNull(), F.col(c)).alias(c) if (c == payload and not keep_payload) else F.col(c)
+        for c in messages.columns
+    ]
+    return staged.select(*carried, *typed, reason.alias("reject_reason"))
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:

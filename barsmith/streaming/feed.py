@@ -65,7 +65,7 @@ class FeedWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Parse the micro-batch once; the quarantine, the current bar and the
         # closed bars all read the cached result.
-        parsed = tick_parser.parse_messages(batch).persist()
+        parsed = tick_parser.parse_messages(batch, keep_payload=False).persist()
         try:
             if self.quarantine_path:
                 rejects = parsed.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
