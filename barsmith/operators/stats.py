@@ -2,34 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
 
-def _long(history: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per (column name, value), nulls dropped."""
-    return history.unpivot([], columns, "column", "value").where(F.col("value").isNotNull())
+def _long(history: DataFrame, columns: list[str], salt: list[str] | None = None) -> DataFrame:
+    """One row per (column name, value), nulls dropped; ``_salt`` is a hash of
+    the row's key columns when given."""
+    ids = [F.xxhash64(*[F.col(c) for c in salt]).alias("_salt")] if salt else []
+    wide = history.select(*ids, *columns)
+    keep = ["_salt"] if salt else []
+    return wide.unpivot(keep, columns, "column", "value").where(F.col("value").isNotNull())
 
 
-def describe(history: DataFrame, columns: list[str] = OHLCV) -> DataFrame:
+def exact_quantiles(long: DataFrame, probs: list[float]) -> DataFrame:
+    """Exact quantiles per ``column`` with linear interpolation between the
+    order statistics at ``q * (count - 1)``; one row per column, ``q<i>``
+    columns in the order of ``probs``.
+
+    Values are range-partitioned on (column, value, salt) and sorted inside
+    each partition, so no task holds more than its share of rows even when
+    one value repeats a third of the time. A per-partition count table (one
+    row per partition and column) turns each row's position in its partition
+    into its global rank; only the ranks needed are kept.
+    """
+    order = ["column", "value", "_salt"]
+    ranged = (
+        long.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    parts = ranged.groupBy("column", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "column", "_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("column")).alias("_count"),
+    )
+    wanted = []
+    for i, q in enumerate(probs):
+        pos = (F.col("_count") - 1) * F.lit(float(q))
+        wanted.append(F.struct(F.lit(i).alias("i"), F.floor(pos).cast("bigint").alias("r"), (pos - F.floor(pos)).alias("f")))
+        wanted.append(F.struct(F.lit(i).alias("i"), F.ceil(pos).cast("bigint").alias("r"), (pos - F.floor(pos)).alias("f")))
+    needed = offsets.select("column", "_pid", "_first", "_offset", F.explode(F.array(*wanted)).alias("_t"))
+    ranked = ranged.join(F.broadcast(offsets.select("column", "_pid", "_first", "_offset")), ["column", "_pid"])
+    ranked = ranked.select("column", "_pid", "value", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("_rank"))
+    picks = needed.select("column", "_pid", F.col("_t.i").alias("i"), F.col("_t.r").alias("_rank"), F.col("_t.f").alias("f"))
+    hit = ranked.join(F.broadcast(picks), ["column", "_pid", "_rank"])
+    per_q = hit.groupBy("column", "i").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.first("f").alias("f")
+    ).select("column", "i", (F.col("lo") + F.col("f") * (F.col("hi") - F.col("lo"))).alias("q"))
+    return per_q.groupBy("column").pivot("i", list(range(len(probs)))).agg(F.first("q")).select(
+        "column", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]
+    )
+
+
+def describe(history: DataFrame, columns: list[str] = OHLCV, key: tuple[str, ...] = ("symbol", "open_time")) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max.
 
-    Quartiles are exact (``percentile`` interpolates between order
-    statistics at ``q * (count - 1)``).
+    Quartiles are exact (see ``exact_quantiles``); the moments are ordinary
+    partial aggregates.
     """
-    long = _long(history, columns)
-    return long.groupBy("column").agg(
+    long = _long(history, columns, list(key))
+    moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("p25"),
-        F.percentile("value", 0.5).alias("p50"),
-        F.percentile("value", 0.75).alias("p75"),
         F.max("value").alias("max"),
     )
+    quartiles = exact_quantiles(long, [0.25, 0.5, 0.75])
+    return moments.join(quartiles, "column", "left").select(
+        "column", "count", "mean", "std", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
+    )
 
 
 def approx_describe(history: DataFrame, columns: list[str] = OHLCV, accuracy: int = 10_000) -> DataFrame:

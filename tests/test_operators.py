@@ -210,3 +210,19 @@ def test_calendar_returns_leave_holes_null(spark):
     got = {(r.date.day, r.symbol): r.ret for r in returns.daily_returns(df).collect()}
     assert math.isclose(got[(2, "A")], 0.1) and math.isclose(got[(3, "A")], 0.1)
     assert got[(2, "B")] is None and got[(3, "B")] is None
+
+
+def test_exact_quantiles_with_a_dominant_value_match_numpy(spark):
+    import numpy as np
+
+    from barsmith.operators import stats
+
+    rng = np.random.default_rng(3)
+    values = np.concatenate([np.zeros(400), rng.normal(5, 2, 600)])
+    rows = [("S", i, float(v)) for i, v in enumerate(values)] + [("S", 10_000, None)]
+    df = spark.createDataFrame(rows, "symbol string, open_time long, volume double")
+    got = stats.describe(df, ["volume"]).first()
+    clean = values[~np.isnan(values)]
+    assert got["count"] == 1000
+    for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        assert math.isclose(got[name], float(np.quantile(clean, q)), rel_tol=1e-12, abs_tol=1e-12)
