@@ -37,7 +37,7 @@ def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload:
 
     Each payload is parsed once, inside a generator: a generator's output is a
     plan boundary, so later filters read the parsed map instead of having the
-    JSON parse inlined into every reference. With ``keep_payload=False`` the
+    JSON parse inlined into every use of it. With ``keep_payload=False`` the
     raw text is kept only for rejected messages.
     """
     parsed = F.from_json(F.col(payload), _MESSAGE, {"columnNameOfCorruptRecord": "_corrupt_record"})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.plans import ingest
-from barsmith.streaming import reference_sql as ref
+from barsmith.streaming import expected_sql as ref
 from barsmith.streaming import services
 
 from conftest import assert_same_rows, duck
