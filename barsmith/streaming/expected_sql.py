@@ -139,3 +139,30 @@ b AS (
 SELECT {_BAR} FROM b
 WHERE NOT EXISTS (SELECT 1 FROM ({CLOSED_BARS_SQL}) c WHERE c.symbol = b.symbol AND c.open_time = b.open_time)
 """
+
+STREAM_PROVISIONAL_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({_SNAPSHOTS})
+  WHERE CAST(open_time AS DATE) = DATE '2025-05-30' AND received_at < TIMESTAMPTZ '2025-05-30 23:58:00+00'),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                                 ORDER BY is_closed DESC NULLS LAST, num_trades DESC NULLS LAST,
+                                          quote_volume DESC NULLS LAST) AS rn
+    FROM s) WHERE rn = 1),
+g AS (
+  SELECT (SELECT count(*) FROM b) > 0
+     AND coalesce(epoch_us(TIMESTAMP '2025-05-30 23:58:00') - (SELECT epoch_us(max(open_time)) FROM b)
+                  <= 600000000, false)
+     AND NOT EXISTS (SELECT 1 FROM daily_store WHERE date = DATE '2025-05-30' AND NOT coalesce(provisional, false))
+     AS ok)
+SELECT DATE '2025-05-30' AS date, symbol,
+       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum(num_trades) AS BIGINT) AS num_trades,
+       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
+       max(open_time) AS last_bar, true AS provisional
+FROM b WHERE (SELECT ok FROM g)
+GROUP BY symbol
+"""

@@ -65,3 +65,30 @@ def test_stream_over_several_files_and_a_restart(spark, sf_dir, tmp_path):
     second = feed.tick_stream(spark, str(landing), "*-[0-4].parquet", files_per_batch=2)
     store = services.ingest_feed(spark, second, subscribed, root)
     compare(store.closed().select(*services.CLOSED_COLUMNS), ref.CLOSED_BARS_SQL, sf_dir)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_stream_provisional_close(spark, which):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    compare(services.stream_provisional_close(spark, tables_dir), ref.STREAM_PROVISIONAL_SQL, tables_dir)
+
+
+def test_provisional_close_writes_when_fresh(spark, tmp_path):
+    """With a clock just after the newest live bar the day is published."""
+    import datetime as dt
+
+    from barsmith.plans import daily
+    from barsmith.sources.store import read_or_empty
+    from barsmith import schemas
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    live = daily.live_rows(spark, tables_dir)
+    newest = live.agg(F.max("open_time")).first()[0].replace(tzinfo=dt.timezone.utc)
+    path = daily.seed_daily_table(spark, tables_dir, "provisional_test")
+    rows = daily.publish_provisional(live, path, newest.date(), newest + dt.timedelta(minutes=5))
+    got = rows.collect()
+    assert got and all(r.written and r.provisional for r in got)
+    table = read_or_empty(spark, path, schemas.DAILY).where(F.col("date") == F.lit(newest.date()))
+    assert table.count() == len(got) and table.where("provisional").count() == len(got)
+    skipped = daily.publish_provisional(live, path, newest.date(), newest + dt.timedelta(minutes=11)).collect()
+    assert len(skipped) == 1 and skipped[0].written is False
