@@ -337,3 +337,10 @@ def momentum_backtest(
     dates = uni.date_range(as_date(first), as_date(last))
     weights, liquidity, as_of = _signals(spark, tables_dir, dates, size)
     return mom.next_day_pnl(weights, liquidity, as_of)
+
+
+def momentum(spark: SparkSession, tables_dir: str, as_of=AS_OF, size: int = 20) -> DataFrame:
+    """Raw 20-day momentum of each universe member, nulls included."""
+    liquidity = _liquidity(spark, tables_dir, True)
+    members = stage(uni.build_universes(liquidity, uni.as_of_frame(spark, [as_date(as_of)]), size=size), "members")
+    return mom.momentum(liquidity, members)

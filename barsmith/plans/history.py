@@ -287,3 +287,10 @@ def scan_path_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "path_layout")
     write_path_layout(_history(spark, tables_dir), root)
     return read_path_layout(spark, root)
+
+
+def filter_valid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose open time has a year in 1900..9999."""
+    from barsmith.operators.rollups import valid_bars
+
+    return valid_bars(_history(spark, tables_dir))

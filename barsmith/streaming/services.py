@@ -398,3 +398,19 @@ def approx_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     snaps = parse_ticks(tables.read_table(spark, tables_dir, tables.TICKS))
     return active_symbols(tables.read_history(spark, tables_dir), snaps)
+
+
+def stream_ticks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The continuous table of parsed snapshots of subscribed symbols, appended
+    by a checkpointed stream (a stream-static semi join on the listings)."""
+    root = root or run_folder(spark, "ticks")
+    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), _subscribed(spark, tables_dir))
+    (
+        snaps.writeStream.format("parquet")
+        .option("path", f"{root}/snapshots")
+        .option("checkpointLocation", f"{root}/_checkpoints/ticks")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.schema(snaps.schema).parquet(f"{root}/snapshots")
