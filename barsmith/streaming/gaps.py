@@ -97,22 +97,49 @@ def gap_stream(closed: DataFrame) -> DataFrame:
 
 
 class GapTable:
-    """``foreachBatch`` sink: each emitted symbol's gaps replace its gaps from
-    the horizon on; older gaps stay."""
+    """``foreachBatch`` sink for the emitted gaps.
+
+    Active gaps (those from each symbol's state horizon on, which may still
+    change) are kept as one small version per batch; batch N reads the newest
+    version before N and writes version N. When a symbol's horizon moves past
+    a gap, the gap is final and is written to the final table under the batch
+    id. A replayed batch therefore reads the same input and rewrites the same
+    two folders.
+    """
+
+    _VERSIONED = T.StructType([*GAP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+
+    @property
+    def active_path(self) -> str:
+        return f"{self.path}/active"
+
+    @property
+    def final_path(self) -> str:
+        return f"{self.path}/final"
+
+    def _active_before(self, batch_id: int | None) -> DataFrame:
+        versions = read_or_empty(self.spark, self.active_path, self._VERSIONED)
+        if batch_id is not None:
+            versions = versions.where(F.col("batch_id") < batch_id)
+        latest = versions.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return self.spark.createDataFrame([], GAP_SCHEMA)
+        return versions.where(F.col("batch_id") == latest).select(*GAP_SCHEMA.fieldNames())
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, GAP_SCHEMA)
+        final = read_or_empty(self.spark, self.final_path, self._VERSIONED).select(*GAP_SCHEMA.fieldNames())
+        return self._active_before(None).unionByName(final).dropDuplicates(["symbol", "gap_start_ms"])
 
     def __call__(self, emitted: DataFrame, batch_id: int) -> None:
+        emitted = stage(emitted, "gap_emits")
         horizons = emitted.select("symbol", "horizon_ms").distinct()
-        old = self.read().join(horizons, "symbol", "left")
-        kept = old.where(F.col("horizon_ms").isNull() | (F.col("gap_start_ms") < F.col("horizon_ms"))).drop(
-            "horizon_ms"
-        )
-        merged = kept.unionByName(emitted.where(F.col("gap_start_ms").isNotNull()).drop("horizon_ms"))
-        merged = stage(merged)
-        merged.write.mode("overwrite").parquet(self.path)
+        old = self._active_before(batch_id).join(horizons, "symbol", "left")
+        settled = old.where(F.col("horizon_ms").isNotNull() & (F.col("gap_start_ms") < F.col("horizon_ms")))
+        untouched = old.where(F.col("horizon_ms").isNull()).drop("horizon_ms")
+        settled.drop("horizon_ms").write.mode("overwrite").parquet(f"{self.final_path}/batch_id={batch_id}")
+        active = untouched.unionByName(emitted.where(F.col("gap_start_ms").isNotNull()).drop("horizon_ms"))
+        active.write.mode("overwrite").parquet(f"{self.active_path}/batch_id={batch_id}")

@@ -92,3 +92,19 @@ def test_provisional_close_writes_when_fresh(spark, tmp_path):
     assert table.count() == len(got) and table.where("provisional").count() == len(got)
     skipped = daily.publish_provisional(live, path, newest.date(), newest + dt.timedelta(minutes=11)).collect()
     assert len(skipped) == 1 and skipped[0].written is False
+
+
+def test_gap_table_settles_gaps_behind_the_horizon(spark, tmp_path):
+    from barsmith.streaming.gaps import EMIT_SCHEMA, GapTable
+
+    table = GapTable(spark, str(tmp_path / "gaps"))
+    first = spark.createDataFrame(
+        [("A", 100, 200, 1, 50), ("A", 300, 400, 1, 50), ("B", 10, 20, 1, 5)], EMIT_SCHEMA
+    )
+    table(first, 0)
+    # A's horizon moves past its first gap; its second gap was filled by a late bar.
+    second = spark.createDataFrame([("A", 500, 600, 1, 250)], EMIT_SCHEMA)
+    table(second, 1)
+    table(second, 1)  # a replayed batch changes nothing
+    got = sorted((r.symbol, r.gap_start_ms) for r in table.read().collect())
+    assert got == [("A", 100), ("A", 500), ("B", 10)]
