@@ -69,7 +69,8 @@ class FeedWriter:
         try:
             if self.quarantine_path:
                 rejects = parsed.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
-                rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.quarantine_path)
+                # One folder per batch: a replayed batch rewrites its own rejects.
+                rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
             good = parsed.where(F.col("reject_reason").isNull()).select(
                 "msg_id", "received_at", *tick_parser.SNAPSHOT_COLUMNS
             )
