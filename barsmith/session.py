@@ -98,3 +98,14 @@ def stage(df, label: str = "stage"):
     path = f"{shared_dir(spark)}/barsmith-stage/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df):
+    """Spread rows over the cluster before CPU-heavy per-row work (JSON or ZIP
+    decoding) when the input arrived in fewer partitions than there are task
+    slots, as with a few large landed files. Inputs already split finer are
+    left alone, so many-file landings pay no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.session import spread
 from barsmith.sources import ticks as tick_parser
 from barsmith.streaming.live_store import LiveStore, bar_preference, best_per_key
 
@@ -65,7 +66,7 @@ class FeedWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Parse the micro-batch once; the quarantine, the current bar and the
         # closed bars all read the cached result.
-        parsed = tick_parser.parse_messages(batch, keep_payload=False).persist()
+        parsed = tick_parser.parse_messages(spread(batch), keep_payload=False).persist()
         try:
             if self.quarantine_path:
                 rejects = parsed.where(F.col("reject_reason").isNotNull()).select(*batch.columns, "reject_reason")
