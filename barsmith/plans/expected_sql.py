@@ -526,3 +526,90 @@ SELECT * FROM rows WHERE (SELECT ok FROM g)
 UNION ALL
 SELECT false, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM g WHERE NOT ok
 """
+
+
+def _members(as_of: str, size: int = 10) -> str:
+    return f"SELECT symbol, total_dv, rank FROM ({universe_sql(as_of, size=size)})"
+
+
+UNIVERSE_TURNOVER_SQL = f"""
+WITH o AS ({_members('2025-05-15')}), n AS ({_members('2025-05-29')})
+SELECT symbol, 'added' AS change FROM n WHERE symbol NOT IN (SELECT symbol FROM o)
+UNION ALL
+SELECT symbol, 'removed' AS change FROM o WHERE symbol NOT IN (SELECT symbol FROM n)
+"""
+
+UNIVERSE_COVERAGE_SQL = f"""
+SELECT u.symbol, min(b.date) AS first_date, max(b.date) AS last_date, count(DISTINCT b.date) AS stored_days
+FROM ({_members('2025-05-29')}) u LEFT JOIN bars_1m b ON b.symbol = u.symbol
+GROUP BY u.symbol
+"""
+
+
+def _date_list(first: str, last: str) -> list[str]:
+    import datetime as _dt
+
+    a, b = _dt.date.fromisoformat(first), _dt.date.fromisoformat(last)
+    return [(a + _dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
+
+
+UNIVERSE_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS as_of, symbol, total_dv, rank FROM ({_members(d)})"
+    for d in _date_list("2025-05-01", "2025-05-29")
+)
+
+
+def momentum_sql(as_of: str, size: int = 20) -> str:
+    """Momentum, ranks, z-scores and long/short weights as of one date."""
+    return f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+members AS (SELECT symbol FROM ({universe_sql(as_of, size=size)})),
+panel AS (SELECT * FROM d WHERE symbol IN (SELECT symbol FROM members)
+          AND date BETWEEN DATE '{as_of}' - INTERVAL 24 DAY AND DATE '{as_of}'),
+dates AS (SELECT date, row_number() OVER (ORDER BY date DESC) AS age FROM (SELECT DISTINCT date FROM panel)),
+m AS (
+  SELECT s.symbol,
+         CASE WHEN b.close <> 0 THEN l.close / b.close - 1 END AS m
+  FROM members s
+  LEFT JOIN panel l ON l.symbol = s.symbol AND l.date = (SELECT date FROM dates WHERE age = 1)
+  LEFT JOIN panel b ON b.symbol = s.symbol AND b.date = (SELECT date FROM dates WHERE age = 21)),
+liq AS (SELECT symbol, sum(dollar_volume) / 20.0 AS adv FROM d
+        WHERE date BETWEEN DATE '{as_of}' - INTERVAL 20 DAY AND DATE '{as_of}' GROUP BY symbol),
+j AS (SELECT m.symbol, m.m AS momentum_20d, liq.adv AS avg_daily_dv FROM m JOIN liq ON liq.symbol = m.symbol
+      WHERE m.m IS NOT NULL AND liq.adv IS NOT NULL),
+r AS (SELECT *, rank() OVER (ORDER BY momentum_20d) + (count(*) OVER (PARTITION BY momentum_20d) - 1) / 2.0 AS rk,
+             count(*) OVER () AS n, avg(momentum_20d) OVER () AS mu, stddev_samp(momentum_20d) OVER () AS sd
+      FROM j),
+p AS (SELECT *, CASE WHEN rk > n - floor(n * 0.3) THEN 1.0 WHEN rk <= floor(n * 0.3) THEN -1.0 ELSE 0.0 END AS position
+      FROM r)
+SELECT symbol, momentum_20d, avg_daily_dv, CAST(rk AS DOUBLE) AS rank,
+       CASE WHEN sd > 0 THEN (momentum_20d - mu) / sd END AS z_score, position,
+       CASE WHEN position = 0 THEN 0.0
+            ELSE position * avg_daily_dv / sum(avg_daily_dv) OVER (PARTITION BY position) END AS weight
+FROM p
+"""
+
+
+MOMENTUM_SIGNAL_SQL = momentum_sql("2025-05-29")
+
+PORTFOLIO_EXPOSURE_SQL = f"""
+SELECT coalesce(sum(abs(weight)), 0) AS gross, coalesce(sum(weight), 0) AS net, count(*) AS symbols,
+       count(*) FILTER (WHERE position = 1) AS longs, count(*) FILTER (WHERE position = -1) AS shorts
+FROM ({MOMENTUM_SIGNAL_SQL})
+"""
+
+
+def _backtest_day(f: str) -> str:
+    return f"""
+SELECT DATE '{f}' AS formation_date,
+       coalesce(sum(CASE WHEN c0.close <> 0 AND c1.close IS NOT NULL
+                         THEN s.weight * (c1.close / c0.close - 1) END), 0) AS pnl,
+       coalesce(sum(abs(s.weight)), 0) AS gross,
+       count(*) FILTER (WHERE c0.close <> 0 AND c1.close IS NOT NULL) AS symbols
+FROM ({momentum_sql(f)}) s
+LEFT JOIN ({DAILY_DOLLAR_VOLUME_SQL}) c0 ON c0.symbol = s.symbol AND c0.date = DATE '{f}'
+LEFT JOIN ({DAILY_DOLLAR_VOLUME_SQL}) c1 ON c1.symbol = s.symbol AND c1.date = DATE '{f}' + INTERVAL 1 DAY
+"""
+
+
+MOMENTUM_BACKTEST_SQL = "\nUNION ALL\n".join(_backtest_day(f) for f in _date_list("2025-05-05", "2025-05-28"))
