@@ -613,3 +613,29 @@ LEFT JOIN ({DAILY_DOLLAR_VOLUME_SQL}) c1 ON c1.symbol = s.symbol AND c1.date = D
 
 
 MOMENTUM_BACKTEST_SQL = "\nUNION ALL\n".join(_backtest_day(f) for f in _date_list("2025-05-05", "2025-05-28"))
+
+FILTER_VALID_DATES_SQL = f"SELECT * FROM bars_1m WHERE {VALID}"
+
+NORMALIZE_SYMBOLS_SQL = _COINS
+
+VERIFY_CHECKSUMS_SQL = """
+SELECT archive_id, symbol, trade_date, file_name, sha256(content) AS checksum,
+       lower(regexp_extract(checksum_text, '^\\s*(\\S*)', 1)) AS sidecar_digest,
+       CASE WHEN checksum_text IS NOT NULL
+                 AND lower(regexp_extract(checksum_text, '^\\s*(\\S*)', 1)) <> sha256(content)
+            THEN 'bad_checksum' ELSE 'ok' END AS status
+FROM archives
+"""
+
+MOMENTUM_SQL = f"""
+WITH d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+members AS (SELECT symbol FROM ({universe_sql('2025-05-29', size=20)})),
+panel AS (SELECT * FROM d WHERE symbol IN (SELECT symbol FROM members)
+          AND date BETWEEN DATE '2025-05-29' - INTERVAL 24 DAY AND DATE '2025-05-29'),
+dates AS (SELECT date, row_number() OVER (ORDER BY date DESC) AS age FROM (SELECT DISTINCT date FROM panel))
+SELECT DATE '2025-05-29' AS as_of, s.symbol,
+       CASE WHEN b.close <> 0 THEN l.close / b.close - 1 END AS momentum_20d
+FROM members s
+LEFT JOIN panel l ON l.symbol = s.symbol AND l.date = (SELECT date FROM dates WHERE age = 1)
+LEFT JOIN panel b ON b.symbol = s.symbol AND b.date = (SELECT date FROM dates WHERE age = 21)
+"""

@@ -166,3 +166,39 @@ SELECT DATE '2025-05-30' AS date, symbol,
 FROM b WHERE (SELECT ok FROM g)
 GROUP BY symbol
 """
+
+STREAM_TICKS_SQL = f"""
+SELECT symbol, msg_id, received_at, open_time, close_time, open, high, low, close, volume, quote_volume,
+       num_trades, taker_buy_base_volume, taker_buy_quote_volume, is_closed
+FROM ({_SNAPSHOTS})
+"""
+
+ACTIVE_SYMBOLS_SQL = f"""
+SELECT date, count(*) AS symbols FROM (
+  SELECT DISTINCT CAST(open_time AT TIME ZONE 'UTC' AS DATE) AS date, symbol FROM bars_1m
+  WHERE year(open_time AT TIME ZONE 'UTC') BETWEEN 1900 AND 9999
+  UNION
+  SELECT DISTINCT CAST(open_time AS DATE) AS date, symbol FROM ({PARSED_TICKS_SQL}) WHERE open_time IS NOT NULL)
+GROUP BY date
+"""
+
+REST_PAGES_SQL = """
+WITH p AS (
+  SELECT page_id, symbol, start_ms, end_ms, fetched_at, unnest(json_transform(payload, '[["VARCHAR"]]')) AS r
+  FROM rest_pages WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'),
+t AS (
+  SELECT *, TRY_CAST(trim(r[1]) AS BIGINT) AS o_ms, TRY_CAST(trim(r[7]) AS BIGINT) AS c_ms FROM p WHERE len(r) >= 11),
+n AS (
+  SELECT *, CASE WHEN o_ms > 5000000000000 THEN o_ms // 1000 ELSE o_ms END AS o2,
+            CASE WHEN c_ms > 5000000000000 THEN c_ms // 1000 ELSE c_ms END AS c2
+  FROM t)
+SELECT page_id, symbol, start_ms, end_ms, fetched_at,
+       TRY_CAST(trim(r[2]) AS DOUBLE) AS open, TRY_CAST(trim(r[3]) AS DOUBLE) AS high,
+       TRY_CAST(trim(r[4]) AS DOUBLE) AS low, TRY_CAST(trim(r[5]) AS DOUBLE) AS close,
+       TRY_CAST(trim(r[6]) AS DOUBLE) AS volume, TRY_CAST(trim(r[8]) AS DOUBLE) AS quote_volume,
+       TRY_CAST(TRY_CAST(trim(r[9]) AS DOUBLE) AS BIGINT) AS num_trades,
+       TRY_CAST(trim(r[10]) AS DOUBLE) AS taker_buy_base_volume,
+       TRY_CAST(trim(r[11]) AS DOUBLE) AS taker_buy_quote_volume,
+       make_timestamp(o2 * 1000) AS open_time, make_timestamp(c2 * 1000) AS close_time
+FROM n WHERE o2 IS NOT NULL AND c2 IS NOT NULL AND o2 >= start_ms AND c2 < end_ms
+"""

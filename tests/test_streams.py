@@ -35,6 +35,9 @@ CASES = [
     ("stream_daily_bars", services.stream_daily_bars, ref.DAILY_FROM_CLOSED_SQL),
     ("stream_feed_health", services.stream_feed_health, ref.FEED_FRESHNESS_SQL),
     ("gap_backfill", services.gap_backfill, ref.BACKFILLED_BARS_SQL),
+    ("stream_ticks", services.stream_ticks, ref.STREAM_TICKS_SQL),
+    ("approx_active_symbols", services.approx_active_symbols, ref.ACTIVE_SYMBOLS_SQL),
+    ("parse_rest_pages", ingest.parse_rest_pages, ref.REST_PAGES_SQL),
 ]
 
 
