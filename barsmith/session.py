@@ -62,14 +62,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/barsmith-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
-    root = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/barsmith-checkpoints")
-    return root
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
@@ -78,15 +70,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def stage(df, label: str = "stage"):
     """Materialise ``df`` as Parquet under the shared folder and read it back.
 
