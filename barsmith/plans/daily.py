@@ -54,8 +54,13 @@ def upsert_daily_table(
 ) -> None:
     """Re-aggregate the window ending ``yesterday`` and replace those
     (date, symbol) rows; only the dates with fresh rows are rewritten, by
-    dynamic partition overwrite, so a rerun gives the same table."""
+    dynamic partition overwrite, so a rerun gives the same table. Without a
+    table at ``daily_path`` this is a full build."""
     spark = history.sparkSession
+    if not path_exists(spark, daily_path):
+        # No table yet: the first run is a full build.
+        build_daily_table(history, daily_path)
+        return
     first, last = upsert.window_dates(yesterday, backfill_days)
     window = history.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
     fresh = rollups.daily_bars(window).where(F.col("date").between(F.lit(first), F.lit(last)))

@@ -96,3 +96,11 @@ def test_path_layout_round_trip(spark, sf_dir, tmp_path):
     assert_same_rows(back.withColumns(as_us).collect(), bars.withColumns(as_us).collect(), rel=0)
     files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
     assert files
+
+
+def test_upsert_without_a_table_is_a_full_build(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "daily")
+    bars = tables.read_history(spark, sf_dir)
+    daily.upsert_daily_table(bars, path, SNAPSHOT_CLOCK.yesterday, 14)
+    got = read_or_empty(spark, path, schemas.DAILY).collect()
+    assert_same_rows(got, rollups.daily_bars(bars).collect(), rel=0)
