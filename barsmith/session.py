@@ -70,16 +70,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def stage(df, label: str = "stage"):
-    """Materialise ``df`` as Parquet under the shared folder and read it back.
+def stage(df, label: str = "stage", path: str | None = None):
+    """Materialise ``df`` as Parquet and read it back.
 
     Cuts the lineage (for instance before overwriting the files a plan reads)
     while computing the plan once; executors that are lost afterwards do not
-    force a recomputation.
+    force a recomputation. Without ``path`` a new folder under the shared
+    folder is used; long-running services pass a fixed ``path`` of their own,
+    which each call overwrites, so scratch does not grow with every batch.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/barsmith-stage/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    if path is None:
+        path = f"{shared_dir(spark)}/barsmith-stage/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -135,7 +135,7 @@ class GapTable:
         return self._active_before(None).unionByName(final).dropDuplicates(["symbol", "gap_start_ms"])
 
     def __call__(self, emitted: DataFrame, batch_id: int) -> None:
-        emitted = stage(emitted, "gap_emits")
+        emitted = stage(emitted, path=f"{self.path}/_staging/emitted")
         horizons = emitted.select("symbol", "horizon_ms").distinct()
         old = self._active_before(batch_id).join(horizons, "symbol", "left")
         settled = old.where(F.col("horizon_ms").isNotNull() & (F.col("gap_start_ms") < F.col("horizon_ms")))

@@ -71,7 +71,7 @@ class LiveStore:
             ["symbol", "open_time"],
             [*bar_preference(), F.col("_src").asc()],
         )
-        merged = stage(merged)
+        merged = stage(merged, path=f"{self.root}/_staging/closed")
         write_partitioned(
             merged.drop("_src"), self.closed_path, mode="overwrite", dynamic=True, sort_by=("symbol", "open_time")
         )
@@ -82,5 +82,5 @@ class LiveStore:
         quote_volume) snapshot seen so far; independent of arrival order."""
         cols = [*schemas.LIVE_BAR_COLUMNS, "is_closed"]
         merged = best_per_key(self.current().unionByName(snapshots.select(*cols)), ["symbol"], snapshot_preference())
-        merged = stage(merged)
+        merged = stage(merged, path=f"{self.root}/_staging/current")
         merged.write.mode("overwrite").parquet(self.current_path)

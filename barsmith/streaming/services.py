@@ -79,7 +79,7 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
         rows = batch.select("symbol", "bar.*")
         old = read_or_empty(spark, table, feed_current_schema())
         merged = best_per_key(old.unionByName(rows), ["symbol"], snapshot_preference())
-        stage(merged).write.mode("overwrite").parquet(table)
+        stage(merged, path=f"{root}/_staging/current").write.mode("overwrite").parquet(table)
 
     query = (
         latest.writeStream.outputMode("update")
@@ -184,7 +184,7 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str, root: str | None = N
         days = changed.select(utc_date("open_time").alias("date")).distinct()
         closed = store_ref[0].closed().join(days, "date", "left_semi")
         fresh = live_daily(closed)
-        write_partitioned(stage(fresh), daily_path, mode="overwrite", dynamic=True)
+        write_partitioned(stage(fresh, path=f"{root}/_staging/daily"), daily_path, mode="overwrite", dynamic=True)
 
     store_ref = [LiveStore(spark, root)]
     ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, after_batch=refresh)
@@ -211,7 +211,7 @@ def stream_feed_health(spark: SparkSession, tables_dir: str, clock: Clock = SNAP
         merged = read_or_empty(spark, table, schema).unionByName(batch).groupBy("symbol").agg(
             F.max("last_message").alias("last_message"), F.max("last_open_time").alias("last_open_time")
         )
-        stage(merged).write.mode("overwrite").parquet(table)
+        stage(merged, path=f"{root}/_staging/freshness").write.mode("overwrite").parquet(table)
 
     (
         fresh.writeStream.outputMode("update")
@@ -272,7 +272,7 @@ class ProvisionalCloser:
         ).select(*CLOSED_COLUMNS, "is_closed")
         pref = [F.col("is_closed").desc_nulls_last(), *bar_preference()]
         merged = best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref)
-        stage(merged).write.mode("overwrite").parquet(self.snapshot_path)
+        stage(merged, path=f"{self.root}/_staging/provisional").write.mode("overwrite").parquet(self.snapshot_path)
         clock = snaps.agg(F.max("received_at")).first()[0]
         if clock is not None and clock.replace(tzinfo=dt.timezone.utc) >= self.cutoff:
             self.fire(self.cutoff)
