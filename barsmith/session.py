@@ -70,6 +70,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller created itself earlier in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def stage(df, label: str = "stage", path: str | None = None):
     """Materialise ``df`` as Parquet and read it back.
 

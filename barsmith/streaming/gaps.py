@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barsmith.session import stage
+from barsmith.session import delete_own_folder, stage
 from barsmith.sources.store import read_or_empty
 
 MINUTE_MS = 60_000
@@ -112,6 +112,7 @@ class GapTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     @property
     def active_path(self) -> str:
@@ -143,3 +144,10 @@ class GapTable:
         settled.drop("horizon_ms").write.mode("overwrite").parquet(f"{self.final_path}/batch_id={batch_id}")
         active = untouched.unionByName(emitted.where(F.col("gap_start_ms").isNotNull()).drop("horizon_ms"))
         active.write.mode("overwrite").parquet(f"{self.active_path}/batch_id={batch_id}")
+        # A replay of this batch needs the version before it; older versions
+        # that this sink wrote in this run are no longer read.
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        for old_id in [b for b in self._written if b < batch_id - 1]:
+            delete_own_folder(self.spark, f"{self.active_path}/batch_id={old_id}")
+            self._written.remove(old_id)

@@ -111,3 +111,14 @@ def test_gap_table_settles_gaps_behind_the_horizon(spark, tmp_path):
     table(second, 1)  # a replayed batch changes nothing
     got = sorted((r.symbol, r.gap_start_ms) for r in table.read().collect())
     assert got == [("A", 100), ("A", 500), ("B", 10)]
+
+
+def test_gap_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
+    from barsmith.streaming.gaps import EMIT_SCHEMA, GapTable
+
+    table = GapTable(spark, str(tmp_path / "gaps"))
+    for batch in range(5):
+        table(spark.createDataFrame([("A", 100 + batch, 200 + batch, 1, 50)], EMIT_SCHEMA), batch)
+    versions = sorted(p.name for p in (tmp_path / "gaps" / "active").iterdir() if p.name.startswith("batch_id="))
+    assert versions == ["batch_id=3", "batch_id=4"]
+    assert [(r.symbol, r.gap_start_ms) for r in table.read().collect()] == [("A", 104)]
