@@ -43,6 +43,6 @@ class Clock:
         return self.today - dt.timedelta(days=1)
 
 
-# The moment the bundled sample store was captured; jobs run against that store
-# default to it so that their results do not depend on the wall clock.
+# The capture time of the sample tables the jobs are tested on; jobs default to
+# it so that their results do not depend on the wall clock. Pass your own.
 SNAPSHOT_CLOCK = Clock.at("2025-05-30T23:52:00+00:00")

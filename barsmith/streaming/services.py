@@ -377,18 +377,22 @@ def stream_hooks(spark: SparkSession, tables_dir: str, root: str | None = None)
     return hooks.read()
 
 
-def active_symbols(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+def active_symbols(history: DataFrame, snapshots: DataFrame, rsd: float | None = None) -> DataFrame:
     """Distinct symbols trading each UTC day, from history and live snapshots.
 
-    The (date, symbol) pairs are few (symbols x days), so the count is exact:
-    a partial aggregation on the pairs followed by a count per date costs no
-    more than a sketch here.
+    By default the count is exact: the (date, symbol) pairs are few (symbols
+    x days), so a partial aggregation on the pairs followed by a count per
+    date costs no more than a sketch. With ``rsd`` a HyperLogLog++ sketch of
+    that relative error is used instead, for keys of much higher cardinality.
     """
     from barsmith.functions.bars import valid_time
 
     days = history.where(valid_time("open_time")).select(utc_date("open_time").alias("date"), "symbol")
     live = snapshots.select(utc_date("open_time").alias("date"), "symbol").where(F.col("date").isNotNull())
-    pairs = days.unionByName(live).distinct()
+    both = days.unionByName(live)
+    if rsd is not None:
+        return both.groupBy("date").agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
+    pairs = both.distinct()
     return pairs.groupBy("date").agg(F.count(F.lit(1)).alias("symbols"))
 
 
