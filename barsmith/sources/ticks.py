@@ -24,7 +24,7 @@ SNAPSHOT_COLUMNS = [
 # The message shape: an optional "data" wrapper around the event, and the
 # running bar "k" as a case-sensitive map. Text that is not JSON fills
 # "_corrupt_record" instead.
-_MESSAGE = "struct<data: struct<k: map<string,string>>, k: map<string,string>, _corrupt_record: string>"
+MESSAGE_SCHEMA = "struct<data: struct<k: map<string,string>>, k: map<string,string>, _corrupt_record: string>"
 
 
 def _number(c: Column) -> Column:
@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload:
     JSON parse inlined into every use of it. With ``keep_payload=False`` the
     raw text is kept only for rejected messages.
     """
-    parsed = F.from_json(F.col(payload), _MESSAGE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_json(F.col(payload), MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     staged = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_m")))))
     k = F.coalesce(F.col("_m.data.k"), F.col("_m.k"))
     complete = F.lit(True)

@@ -202,3 +202,19 @@ SELECT page_id, symbol, start_ms, end_ms, fetched_at,
        make_timestamp(o2 * 1000) AS open_time, make_timestamp(c2 * 1000) AS close_time
 FROM n WHERE o2 IS NOT NULL AND c2 IS NOT NULL AND o2 >= start_ms AND c2 < end_ms
 """
+
+NORMALIZED_EPOCHS_SQL = """
+WITH t AS (
+  SELECT 'tick' AS source, msg_id AS row_id,
+         TRY_CAST(json_extract_string(coalesce(json_extract(payload, '$.data.k'), json_extract(payload, '$.k')), '$.t')
+                  AS BIGINT) AS epoch
+  FROM ticks WHERE json_valid(payload)),
+p AS (
+  SELECT 'backfill' AS source, page_id AS row_id, TRY_CAST(trim(r[1]) AS BIGINT) AS epoch
+  FROM (SELECT page_id, unnest(json_transform(payload, '[["VARCHAR"]]')) AS r
+        FROM rest_pages WHERE json_valid(payload) AND json_type(payload) = 'ARRAY')),
+u AS (SELECT * FROM t UNION ALL SELECT * FROM p)
+SELECT source, row_id, epoch, CASE WHEN epoch > 5000000000000 THEN 'us' ELSE 'ms' END AS unit,
+       make_timestamp(CASE WHEN epoch > 5000000000000 THEN epoch // 1000 ELSE epoch END * 1000) AS utc_time
+FROM u WHERE epoch IS NOT NULL
+"""

@@ -38,6 +38,7 @@ CASES = [
     ("stream_ticks", services.stream_ticks, ref.STREAM_TICKS_SQL),
     ("approx_active_symbols", services.approx_active_symbols, ref.ACTIVE_SYMBOLS_SQL),
     ("parse_rest_pages", ingest.parse_rest_pages, ref.REST_PAGES_SQL),
+    ("normalize_epochs", ingest.normalize_epochs, ref.NORMALIZED_EPOCHS_SQL),
 ]
 
 
