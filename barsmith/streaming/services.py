@@ -179,14 +179,14 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str, root: str | None = N
     """
     root = root or run_folder(spark, "stream_daily")
     daily_path = f"{root}/daily"
+    store = LiveStore(spark, root)
 
     def refresh(snaps: DataFrame, changed: DataFrame, batch_id: int) -> None:
         days = changed.select(utc_date("open_time").alias("date")).distinct()
-        closed = store_ref[0].closed().join(days, "date", "left_semi")
-        fresh = live_daily(closed)
-        write_partitioned(stage(fresh, path=f"{root}/_staging/daily"), daily_path, mode="overwrite", dynamic=True)
+        closed = store.closed().join(days, "date", "left_semi")
+        fresh = stage(live_daily(closed), path=f"{root}/_staging/daily")
+        write_partitioned(fresh, daily_path, mode="overwrite", dynamic=True)
 
-    store_ref = [LiveStore(spark, root)]
     ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, after_batch=refresh)
     return read_or_empty(spark, daily_path, DAILY_STREAM)
 
