@@ -74,14 +74,13 @@ def track_gaps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     keep = open_ms >= open_ms[-1] - HORIZON_MS
     open_ms, close_ms = open_ms[keep], close_ms[keep]
     state.update((open_ms.tobytes(), close_ms.tobytes()))
-    out = gaps_between(symbol, open_ms, close_ms).astype(
-        {"gap_start_ms": "Int64", "gap_end_ms": "Int64", "missing_bars": "Int64"}
-    )
+    out = gaps_between(symbol, open_ms, close_ms)
     if out.empty:
-        # A row without a gap still tells the sink to clear the symbol's horizon.
-        out = pd.DataFrame(
-            {"symbol": [symbol], "gap_start_ms": [pd.NA], "gap_end_ms": [pd.NA], "missing_bars": [pd.NA]}
-        ).astype({"gap_start_ms": "Int64", "gap_end_ms": "Int64", "missing_bars": "Int64"})
+        # A row without a gap (start -1) still tells the sink to clear the
+        # symbol's horizon.
+        out = pd.DataFrame({"symbol": [symbol], "gap_start_ms": [-1], "gap_end_ms": [-1], "missing_bars": [0]}).astype(
+            {"gap_start_ms": "int64", "gap_end_ms": "int64", "missing_bars": "int64"}
+        )
     out["horizon_ms"] = np.int64(open_ms[0])
     yield out
 
@@ -142,7 +141,7 @@ class GapTable:
         settled = old.where(F.col("horizon_ms").isNotNull() & (F.col("gap_start_ms") < F.col("horizon_ms")))
         untouched = old.where(F.col("horizon_ms").isNull()).drop("horizon_ms")
         settled.drop("horizon_ms").write.mode("overwrite").parquet(f"{self.final_path}/batch_id={batch_id}")
-        active = untouched.unionByName(emitted.where(F.col("gap_start_ms").isNotNull()).drop("horizon_ms"))
+        active = untouched.unionByName(emitted.where(F.col("gap_start_ms") >= 0).drop("horizon_ms"))
         active.write.mode("overwrite").parquet(f"{self.active_path}/batch_id={batch_id}")
         # A replay of this batch needs the version before it; older versions
         # that this sink wrote in this run are no longer read.
