@@ -125,17 +125,18 @@ def publish_provisional(
         return spark.createDataFrame([(False,) + (None,) * 12], upsert.PROVISIONAL_COLUMNS)
     stored = read_or_empty(spark, daily_path, schemas.DAILY)
     now_us = F.unix_micros(F.lit(now))
-    day_stats = day_rows.agg(
-        (now_us - F.unix_micros(F.max("open_time"))).alias("age_us"),
-        F.count_distinct("symbol").alias("symbols_today"),
+    on_day = utc_date("open_time") == F.lit(day)
+    day_stats = live.agg(
+        (now_us - F.unix_micros(F.max(F.when(on_day, F.col("open_time"))))).alias("age_us"),
+        F.count_distinct(F.when(on_day, F.col("symbol"))).alias("symbols_today"),
+        F.count_distinct("symbol").alias("live_symbols"),
     ).first()
-    live_symbols = live.agg(F.count_distinct("symbol")).first()[0]
     official = (
         stored.where(F.col("date") == F.lit(day))
         .agg(F.count_if(~F.coalesce(F.col("provisional"), F.lit(False))))
         .first()[0]
     )
-    guard = {**day_stats.asDict(), "live_symbols": live_symbols, "official": official}
+    guard = {**day_stats.asDict(), "official": official}
     age_us = guard["age_us"]
     stale = age_us is None or age_us > max_staleness_minutes * 60 * 1_000_000
     if guard["live_symbols"] and guard["symbols_today"] * 2 < guard["live_symbols"]:
