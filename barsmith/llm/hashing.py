@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -31,6 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def text_bytes(column: pa.Array) -> list[bytes]:
+    """The UTF-8 bytes of a column of texts; a null has none."""
+    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+
+
 def blocks(texts: list[bytes], limit: int = 2 << 20) -> Iterator[slice]:
     """Slices of ``texts`` of about ``limit`` bytes; one longer text stands alone."""
     start = size = 0

@@ -30,10 +30,6 @@ BAND_ROWS = 4
 BLOCK_SHINGLES = 4_000_000
 
 
-def _texts(column: pa.Array) -> list[bytes]:
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-
-
 def min_max_bands(flat: np.ndarray, starts: np.ndarray, permutations: int, band_rows: int) -> np.ndarray:
     """Band hashes (sets x bands) of the sets that begin at ``starts`` in ``flat``."""
     factors = hashing.mix(np.arange(1, permutations + 1, dtype=np.uint64)) | np.uint64(1)
@@ -51,7 +47,7 @@ def min_max_bands(flat: np.ndarray, starts: np.ndarray, permutations: int, band_
 
 def _signed(batches: Iterator[pa.RecordBatch], words: int, permutations: int, band_rows: int):
     for batch in batches:
-        ids, texts = batch.column(0), _texts(batch.column(1))
+        ids, texts = batch.column(0), hashing.text_bytes(batch.column(1))
         for part in hashing.blocks(texts):
             flat, starts = hashing.shingles(hashing.Words(texts[part]), words)
             sets = [np.unique(flat[a:b]) for a, b in zip(starts[:-1], starts[1:])]
@@ -71,7 +67,7 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, permutations: int, ba
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int):
     for batch in batches:
-        texts = _texts(batch.column("text"))
+        texts = hashing.text_bytes(batch.column("text"))
         rest = batch.select([c for c in batch.schema.names if c != "text"])
         for part in hashing.blocks(texts):
             flat, starts = hashing.shingles(hashing.Words(texts[part]), words)

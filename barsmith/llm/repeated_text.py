@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from barsmith.llm import hashing
 from barsmith.llm.scratch import read, written
+from barsmith.llm.suffixes import packed, suffix_order
 
 ANCHOR_BYTES = 32
 #: Bytes of text that are indexed together.
@@ -76,33 +77,6 @@ def pieces(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, ..
     return text, first - bounds[text], end - first, key, spans.hashes(first, end - 1 + length), np.array(again, bool)
 
 
-def packed(symbols: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` symbols of 9 bits from each place on, as one number."""
-    n = len(symbols)
-    padded = np.concatenate([symbols.astype(np.int64), np.zeros(count, np.int64)])
-    value = padded[:n].copy()
-    for k in range(1, count):
-        value = (value << 9) | padded[k : k + n]
-    return value
-
-
-def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Places of a text whose last symbol is its only 0, ordered by ``depth`` symbols or more."""
-    n, known = len(symbols), 7
-    value = packed(symbols, known)
-    while True:
-        order = np.argsort(value)
-        ranked = value[order]
-        rank = np.empty(n + known, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]))
-        if known >= depth or rank[order[-1]] == n:
-            return order
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - known)] = rank[known:n]
-        value = rank[:n] * (n + 1) + after
-        known *= 2
-
-
 def repeated_places(symbols: np.ndarray, length: int) -> np.ndarray:
     """Which places of a text begin ``length`` symbols that begin elsewhere in it too.
 
@@ -115,7 +89,7 @@ def repeated_places(symbols: np.ndarray, length: int) -> np.ndarray:
     step[np.argsort(before, kind="stable")] = np.arange(n)
     # The intervals of all strings of a few symbols; all shorter common prefixes end at their bounds.
     known = min(7, length)
-    prefix = packed(symbols, known)[order]
+    prefix = packed(symbols, known, 9)[order]
     differs = np.ones(n + 1, bool)
     differs[1:-1] = prefix[1:] != prefix[:-1]
     edges = np.flatnonzero(differs)
@@ -145,14 +119,10 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def _texts(column: pa.Array) -> list[bytes]:
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-
-
 def _cut_pieces(length: int, anchor: int):
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            ids, texts = batch.column(0), _texts(batch.column(1))
+            ids, texts = batch.column(0), hashing.text_bytes(batch.column(1))
             for part in hashing.blocks(texts):
                 text, first, n, key, content, again = pieces(texts[part], length, anchor)
                 yield pa.record_batch({
@@ -172,7 +142,7 @@ def _piece_texts(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            texts = _texts(batch.column("text"))
+            texts = hashing.text_bytes(batch.column("text"))
             found = []
             for text, asked in zip(texts, batch.column("asked").to_pylist()):
                 for p in asked:
@@ -237,7 +207,7 @@ def _search(length: int):
 def _keep(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         kept, removed, spans = [], [], []
-        for text, found in zip(_texts(batch.column("text")), batch.column("spans").to_pylist()):
+        for text, found in zip(hashing.text_bytes(batch.column("text")), batch.column("spans").to_pylist()):
             merged: list[list[int]] = []
             for low, high in sorted((s["low"], s["high"]) for s in found or []):
                 if merged and low <= merged[-1][1]:
