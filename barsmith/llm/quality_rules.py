@@ -78,11 +78,14 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.length(F.regexp_replace("_text", r"[\x20\x09-\x0D]+", "")).cast("bigint").alias("word_chars"),
         lines.alias("_lines"),
     )
-    docs = _repeated_windows(docs, "_words").select(
-        F.col("_id"), F.size("_words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
+    measures = F.struct(
+        F.size("_words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
         F.size("_lines").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"), "n_repeat_words",
     )
+    # As a generated row the measures are computed once. Otherwise a later filter on
+    # them would be pushed into the steps above and repeat those for every word.
+    docs = _repeated_windows(docs, "_words").select("_id", F.inline(F.array(measures)))
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:
@@ -90,11 +93,9 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col("_id").alias(id_col), *MEASURES, failed.alias("failed_rules"))
 
 
-def passes(failed: str | Column, rules: list[str]) -> Column:
-    """Whether a ledger row fails none of ``rules``."""
-    return F.col(failed).bitwiseAND(F.lit(policy_mask(rules))) == 0 if isinstance(failed, str) else failed.bitwiseAND(
-        F.lit(policy_mask(rules))
-    ) == 0
+def passes(failed: str, rules: list[str]) -> Column:
+    """Whether the ledger column ``failed`` has none of ``rules``."""
+    return F.col(failed).bitwiseAND(F.lit(policy_mask(rules))) == 0
 
 
 def ablation(ledger: DataFrame, rules: list[str]) -> DataFrame:
