@@ -16,7 +16,7 @@ def candidates(coins: DataFrame) -> DataFrame:
     contract ``1000<rest>USDT``; every coin then tries ``<coin>USDT``.
     """
     coin = F.col("coin")
-    multiplier = F.concat(F.lit(MULTIPLIER), F.substring(coin, 2, 1 << 20), F.lit(QUOTE))
+    multiplier = F.concat(F.lit(MULTIPLIER), F.substr(coin, F.lit(2)), F.lit(QUOTE))
     plain = F.concat(coin, F.lit(QUOTE))
     options = F.when(coin.startswith("K") & (F.length(coin) > 1), F.array(multiplier, plain)).otherwise(
         F.array(plain)

@@ -18,6 +18,8 @@ from barsmith.sources import tables
 
 AS_OF = SNAPSHOT_CLOCK.yesterday
 DEFAULT_SYMBOL = "VEXAUSDT"
+#: Days before a formation date that the universe (30) and the momentum panel (25) look at.
+SIGNAL_SPAN = dt.timedelta(days=30)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,11 +34,26 @@ def _since(history: DataFrame, moment: dt.datetime) -> DataFrame:
     )
 
 
-def _liquidity(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+def _liquidity(
+    spark: SparkSession,
+    tables_dir: str,
+    materialize: bool = False,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> DataFrame:
     """Per symbol-day liquidity. Jobs that read it many times (universes,
     signals, calendar returns) materialise this small ``symbols x days`` table
-    once in the shared folder instead of re-aggregating minute bars per use."""
-    table = liq.daily_liquidity(_history(spark, tables_dir))
+    once in the shared folder instead of re-aggregating minute bars per use.
+    ``first`` and ``last`` bound the days; they prune the date partitions, with a
+    day to spare for bars filed under a neighbouring day."""
+    history = _history(spark, tables_dir)
+    if first:
+        history = history.where(F.col("date") >= F.lit(first - dt.timedelta(days=1)))
+    if last:
+        history = history.where(F.col("date") <= F.lit(last + dt.timedelta(days=1)))
+    table = liq.daily_liquidity(history)
+    table = table.where(F.col("date") >= F.lit(first)) if first else table
+    table = table.where(F.col("date") <= F.lit(last)) if last else table
     return stage(table, "daily_liquidity") if materialize else table
 
 
@@ -189,7 +206,7 @@ def wide_matrix(
 
 def _window_liquidity(spark, tables_dir, as_of, days):
     as_of = as_date(as_of)
-    return liq.between_dates(_liquidity(spark, tables_dir, True), as_of - dt.timedelta(days=days - 1), as_of)
+    return _liquidity(spark, tables_dir, True, as_of - dt.timedelta(days=days - 1), as_of)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
@@ -221,12 +238,16 @@ def volatility_filter(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days: int = 20, min_vol: float = 0.20
 ) -> DataFrame:
     """Annualised daily log-return volatility and whether it reaches the minimum."""
-    return liq.volatility_filter(_liquidity(spark, tables_dir, True), as_date(as_of), lookback_days, min_vol)
+    day = as_date(as_of)
+    liquidity = _liquidity(spark, tables_dir, True, day - dt.timedelta(days=lookback_days), day)
+    return liq.volatility_filter(liquidity, day, lookback_days, min_vol)
 
 
 def liquidity_stats(spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days: int = 20) -> DataFrame:
     """Dollar volume, VWAP and average daily dollar volume over the lookback."""
-    return liq.liquidity_stats(_liquidity(spark, tables_dir), as_date(as_of), lookback_days)
+    day = as_date(as_of)
+    liquidity = _liquidity(spark, tables_dir, False, day - dt.timedelta(days=lookback_days), day)
+    return liq.liquidity_stats(liquidity, day, lookback_days)
 
 
 # ---------------------------------------------------------------- universes
@@ -243,9 +264,11 @@ def universes(
     entry_buffer: bool = True,
 ) -> DataFrame:
     """Universe members for each as-of date, computed in one job."""
+    days = [as_date(d) for d in as_of_dates]
+    span = dt.timedelta(days=lookback_days + min_consecutive_days + 5)
     return uni.build_universes(
-        _liquidity(spark, tables_dir, True),
-        uni.as_of_frame(spark, [as_date(d) for d in as_of_dates]),
+        _liquidity(spark, tables_dir, True, min(days) - span, max(days)),
+        uni.as_of_frame(spark, days),
         lookback_days,
         size,
         min_consecutive_days,
@@ -304,7 +327,7 @@ def universe_coverage(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
 
 
 def _signals(spark, tables_dir, formation_dates, size):
-    liquidity = _liquidity(spark, tables_dir, True)
+    liquidity = _liquidity(spark, tables_dir, True, min(formation_dates) - SIGNAL_SPAN)
     as_of = uni.as_of_frame(spark, formation_dates)
     members = stage(uni.build_universes(liquidity, as_of, size=size), "universe_members")
     scores = mom.momentum(liquidity, members)
@@ -341,6 +364,6 @@ def momentum_backtest(
 
 def momentum(spark: SparkSession, tables_dir: str, as_of=AS_OF, size: int = 20) -> DataFrame:
     """Raw 20-day momentum of each universe member, nulls included."""
-    liquidity = _liquidity(spark, tables_dir, True)
+    liquidity = _liquidity(spark, tables_dir, True, as_date(as_of) - SIGNAL_SPAN, as_date(as_of))
     members = stage(uni.build_universes(liquidity, uni.as_of_frame(spark, [as_date(as_of)]), size=size), "members")
     return mom.momentum(liquidity, members)

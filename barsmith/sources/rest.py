@@ -15,12 +15,14 @@ def _number(c: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per well-formed kline row of each page, kept when it lies in
     the page's request ``[start_ms, end_ms)``: ``start_ms <= open_time`` and
-    ``close_time < end_ms``. Non-array payloads and short rows are ignored.
+    ``close_time < end_ms``. Non-array payloads and short or
+    malformed rows are ignored; the other rows of their page count.
     """
     rows = pages.select(
         "page_id", "symbol", "start_ms", "end_ms", "fetched_at",
-        F.explode(F.from_json(F.col("payload"), "array<array<string>>")).alias("_r"),
+        F.explode(F.from_json(F.col("payload"), "array<string>")).alias("_row"),
     )
+    rows = rows.withColumn("_r", F.from_json("_row", "array<string>"))
     r = F.col("_r")
     open_ms = epoch_to_millis(parse_epoch(F.trim(F.get(r, 0))))
     close_ms = epoch_to_millis(parse_epoch(F.trim(F.get(r, 6))))

@@ -1,10 +1,9 @@
 """Gap tracking per symbol in checkpointed streaming state.
 
-The state of a symbol holds the open and close times (epoch ms) of its closed
-bars within a recent horizon. Every batch re-derives that symbol's gaps over
-the horizon, so the result does not depend on arrival order or on batch
-boundaries as long as a bar is less than a horizon late. Gaps that fall out
-of the horizon are final and stay in the gap table.
+The state of a symbol holds its runs of closed bars without a missing minute:
+where each begins and ends. New bars extend, join or add runs, so the gaps
+between them do not depend on arrival order, on batch boundaries or on how late
+a bar is, and the state grows with the number of gaps only.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from barsmith.session import delete_own_folder, stage
 from barsmith.sources.store import read_or_empty
 
 MINUTE_MS = 60_000
-HORIZON_MS = 3 * 24 * 60 * MINUTE_MS
 
 GAP_SCHEMA = T.StructType(
     [
@@ -32,57 +30,42 @@ GAP_SCHEMA = T.StructType(
         T.StructField("missing_bars", T.LongType()),
     ]
 )
-EMIT_SCHEMA = T.StructType([*GAP_SCHEMA.fields, T.StructField("horizon_ms", T.LongType())])
-STATE_SCHEMA = T.StructType(
-    [T.StructField("open_ms", T.BinaryType()), T.StructField("close_ms", T.BinaryType())]
-)
+STATE_SCHEMA = T.StructType([T.StructField(c, T.BinaryType()) for c in ("first_ms", "last_ms", "close_ms")])
+
 
+def join_runs(first_ms: np.ndarray, last_ms: np.ndarray, close_ms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs in order of time, those joined that touch or overlap.
 
-def gaps_between(symbol: str, open_ms: np.ndarray, close_ms: np.ndarray) -> pd.DataFrame:
-    """Gaps between consecutive bars (sorted by open time) more than a minute apart."""
-    step = np.diff(open_ms)
-    at = np.nonzero(step > MINUTE_MS)[0]
-    return pd.DataFrame(
-        {
-            "symbol": symbol,
-            "gap_start_ms": close_ms[at] + 1,
-            "gap_end_ms": open_ms[at + 1],
-            "missing_bars": (open_ms[at + 1] - open_ms[at]) // MINUTE_MS - 1,
-        }
-    ).astype({"gap_start_ms": "int64", "gap_end_ms": "int64", "missing_bars": "int64"})
+    A run has the open times of its first and last bar and the last close time.
+    """
+    order = np.argsort(first_ms, kind="stable")
+    first_ms, last_ms, close_ms = first_ms[order], last_ms[order], close_ms[order]
+    reached = np.maximum.accumulate(last_ms)
+    starts = np.flatnonzero(np.concatenate([[True], first_ms[1:] - reached[:-1] > MINUTE_MS]))
+    return first_ms[starts], np.maximum.reduceat(last_ms, starts), np.maximum.reduceat(close_ms, starts)
 
 
 def track_gaps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState body: fold new closed bars into the symbol's
-    horizon and emit its gaps over the horizon."""
-    (symbol,) = key
-    if state.exists:
-        old_open, old_close = state.get
-        opens = [np.frombuffer(old_open, dtype=np.int64)]
-        closes = [np.frombuffer(old_close, dtype=np.int64)]
-    else:
-        opens, closes = [], []
+    """applyInPandasWithState body: fold new closed bars into the symbol's runs
+    and emit the gaps between them."""
+    runs = tuple(np.frombuffer(part, dtype=np.int64) for part in state.get) if state.exists else (np.zeros(0, np.int64),) * 3
     for pdf in batches:
-        opens.append(pdf["open_ms"].to_numpy(dtype=np.int64))
-        closes.append(pdf["close_ms"].to_numpy(dtype=np.int64))
-    open_ms = np.concatenate(opens) if opens else np.array([], dtype=np.int64)
-    close_ms = np.concatenate(closes) if closes else np.array([], dtype=np.int64)
-    open_ms, first = np.unique(open_ms, return_index=True)
-    close_ms = close_ms[first]
-    if open_ms.size == 0:
+        opens, closes = pdf["open_ms"].to_numpy(dtype=np.int64), pdf["close_ms"].to_numpy(dtype=np.int64)
+        if len(opens):
+            runs = join_runs(*(np.concatenate(pair) for pair in zip(runs, (opens, opens, closes))))
+    first_ms, last_ms, close_ms = runs
+    if not len(first_ms):
         return
-    keep = open_ms >= open_ms[-1] - HORIZON_MS
-    open_ms, close_ms = open_ms[keep], close_ms[keep]
-    state.update((open_ms.tobytes(), close_ms.tobytes()))
-    out = gaps_between(symbol, open_ms, close_ms)
-    if out.empty:
-        # A row without a gap (start -1) still tells the sink to clear the
-        # symbol's horizon.
-        out = pd.DataFrame({"symbol": [symbol], "gap_start_ms": [-1], "gap_end_ms": [-1], "missing_bars": [0]}).astype(
-            {"gap_start_ms": "int64", "gap_end_ms": "int64", "missing_bars": "int64"}
-        )
-    out["horizon_ms"] = np.int64(open_ms[0])
-    yield out
+    state.update(tuple(part.tobytes() for part in runs))
+    out = {
+        "gap_start_ms": close_ms[:-1] + 1,
+        "gap_end_ms": first_ms[1:],
+        "missing_bars": (first_ms[1:] - last_ms[:-1]) // MINUTE_MS - 1,
+    }
+    if len(first_ms) == 1:
+        # A row without a gap (start -1) still tells the sink to clear the symbol.
+        out = {"gap_start_ms": [-1], "gap_end_ms": [-1], "missing_bars": [0]}
+    yield pd.DataFrame({"symbol": key[0], **out}).astype({c: "int64" for c in out})
 
 
 def gap_stream(closed: DataFrame) -> DataFrame:
@@ -91,19 +74,16 @@ def gap_stream(closed: DataFrame) -> DataFrame:
         "symbol", F.unix_millis("open_time").alias("open_ms"), F.unix_millis("close_time").alias("close_ms")
     )
     return bars.groupBy("symbol").applyInPandasWithState(
-        track_gaps, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        track_gaps, GAP_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
 class GapTable:
     """``foreachBatch`` sink for the emitted gaps.
 
-    Active gaps (those from each symbol's state horizon on, which may still
-    change) are kept as one small version per batch; batch N reads the newest
-    version before N and writes version N. When a symbol's horizon moves past
-    a gap, the gap is final and is written to the final table under the batch
-    id. A replayed batch therefore reads the same input and rewrites the same
-    two folders.
+    All gaps are kept as one small version per batch: batch N reads the newest
+    version before N, replaces the gaps of the symbols it heard of and writes
+    version N. A replayed batch reads the same input and rewrites the same folder.
     """
 
     _VERSIONED = T.StructType([*GAP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
@@ -117,10 +97,6 @@ class GapTable:
     def active_path(self) -> str:
         return f"{self.path}/active"
 
-    @property
-    def final_path(self) -> str:
-        return f"{self.path}/final"
-
     def _active_before(self, batch_id: int | None) -> DataFrame:
         versions = read_or_empty(self.spark, self.active_path, self._VERSIONED)
         if batch_id is not None:
@@ -131,17 +107,12 @@ class GapTable:
         return versions.where(F.col("batch_id") == latest).select(*GAP_SCHEMA.fieldNames())
 
     def read(self) -> DataFrame:
-        final = read_or_empty(self.spark, self.final_path, self._VERSIONED).select(*GAP_SCHEMA.fieldNames())
-        return self._active_before(None).unionByName(final).dropDuplicates(["symbol", "gap_start_ms"])
+        return self._active_before(None)
 
     def __call__(self, emitted: DataFrame, batch_id: int) -> None:
         emitted = stage(emitted, path=f"{self.path}/_staging/emitted")
-        horizons = emitted.select("symbol", "horizon_ms").distinct()
-        old = self._active_before(batch_id).join(horizons, "symbol", "left")
-        settled = old.where(F.col("horizon_ms").isNotNull() & (F.col("gap_start_ms") < F.col("horizon_ms")))
-        untouched = old.where(F.col("horizon_ms").isNull()).drop("horizon_ms")
-        settled.drop("horizon_ms").write.mode("overwrite").parquet(f"{self.final_path}/batch_id={batch_id}")
-        active = untouched.unionByName(emitted.where(F.col("gap_start_ms") >= 0).drop("horizon_ms"))
+        untouched = self._active_before(batch_id).join(emitted.select("symbol").distinct(), "symbol", "left_anti")
+        active = untouched.unionByName(emitted.where(F.col("gap_start_ms") >= 0))
         active.write.mode("overwrite").parquet(f"{self.active_path}/batch_id={batch_id}")
         # A replay of this batch needs the version before it; older versions
         # that this sink wrote in this run are no longer read.

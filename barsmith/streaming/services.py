@@ -19,7 +19,7 @@ from barsmith import schemas
 from barsmith.clock import SNAPSHOT_CLOCK, Clock
 from barsmith.functions.bars import ohlcv_aggregates, utc_date, vwap
 from barsmith.operators.sequence import latest_n
-from barsmith.session import path_exists, run_folder, stage
+from barsmith.session import is_folder, path_exists, run_folder, stage
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import read_or_empty, write_partitioned
 from barsmith.streaming import feed, gaps
@@ -35,6 +35,10 @@ def _subscribed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tick table as a stream, be it one file or a folder of files."""
+    path = tables.table_path(tables_dir, tables.TICKS)
+    if is_folder(spark, path):
+        return feed.tick_stream(spark, path)
     return feed.tick_stream(spark, tables_dir, f"{tables.TICKS}.parquet")
 
 
@@ -273,8 +277,8 @@ class ProvisionalCloser:
         pref = [F.col("is_closed").desc_nulls_last(), *bar_preference()]
         merged = best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref)
         stage(merged, path=f"{self.root}/_staging/provisional").write.mode("overwrite").parquet(self.snapshot_path)
-        clock = snaps.agg(F.max("received_at")).first()[0]
-        if clock is not None and clock.replace(tzinfo=dt.timezone.utc) >= self.cutoff:
+        clock = snaps.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if clock is not None and clock >= self.cutoff.timestamp() * 1_000_000:
             self.fire(self.cutoff)
 
     def fire(self, at: dt.datetime) -> bool:

@@ -77,3 +77,31 @@ def test_daily_history_update_totals(spark, sf_dir, tmp_path):
     daily_path = seed_daily_table(spark, sf_dir, "daily_update_test")
     row = ingest.daily_history_update_into(spark, sf_dir, str(tmp_path / "store"), daily_path).first()
     assert [row.downloaded, row.skipped, row.failed] == totals
+
+
+def test_good_rows_beside_malformed_ones_and_unreadable_archives(spark):
+    """Made-up pages and archives, corrupted on purpose."""
+    import io
+    import zipfile
+
+    from barsmith.sources.archives import decode_lines
+    from barsmith.sources.rest import parse_pages
+
+    row = '[60000,"1","2","0.5","1.5","10",119999,"15",3,"4","6","0"]'
+    pages = [(1, "A", 0, 10**6, f'[{row},"text",{{"a":1}},[1,2]]'), (2, "A", 0, 10**6, '{"code":-1}')]
+    got = parse_pages(spark.createDataFrame(pages, "page_id long, symbol string, start_ms long, end_ms long, payload string").selectExpr("*", "current_timestamp() fetched_at"))
+    assert [(r.page_id, r.close) for r in got.collect()] == [(1, 1.5)]
+
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.csv", "60000,1,2,0.5,1.5,10,119999,15,3,4,6,0\n" * 50)
+    good = held.getvalue()
+    encrypted, method, broken = bytearray(good), bytearray(good), bytearray(good)
+    at = good.index(b"PK\x01\x02")
+    encrypted[6] |= 1
+    encrypted[at + 8] |= 1
+    method[8] = method[at + 10] = 77
+    broken[40:60] = b"\xff" * 20
+    blobs = [good, bytes(encrypted), bytes(method), bytes(broken), good[:50], b"", None]
+    archives = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "archive_id int, content binary")
+    assert {r.archive_id for r in decode_lines(archives).collect()} == {0}

@@ -98,28 +98,69 @@ def test_provisional_close_writes_when_fresh(spark, tmp_path):
     assert len(skipped) == 1 and skipped[0].written is False
 
 
-def test_gap_table_settles_gaps_behind_the_horizon(spark, tmp_path):
-    from barsmith.streaming.gaps import EMIT_SCHEMA, GapTable
+def test_gap_table_replaces_the_gaps_of_the_symbols_it_hears_of(spark, tmp_path):
+    from barsmith.streaming.gaps import GAP_SCHEMA, GapTable
 
     table = GapTable(spark, str(tmp_path / "gaps"))
-    first = spark.createDataFrame(
-        [("A", 100, 200, 1, 50), ("A", 300, 400, 1, 50), ("B", 10, 20, 1, 5)], EMIT_SCHEMA
-    )
-    table(first, 0)
-    # A's horizon moves past its first gap; its second gap was filled by a late bar.
-    second = spark.createDataFrame([("A", 500, 600, 1, 250)], EMIT_SCHEMA)
+    table(spark.createDataFrame([("A", 100, 200, 1), ("A", 300, 400, 1), ("B", 10, 20, 1), ("C", 5, 6, 1)], GAP_SCHEMA), 0)
+    # A's second gap was filled by a late bar, and so was C's only one.
+    second = spark.createDataFrame([("A", 100, 200, 1), ("C", -1, -1, 0)], GAP_SCHEMA)
     table(second, 1)
     table(second, 1)  # a replayed batch changes nothing
-    got = sorted((r.symbol, r.gap_start_ms) for r in table.read().collect())
-    assert got == [("A", 100), ("A", 500), ("B", 10)]
+    assert sorted((r.symbol, r.gap_start_ms) for r in table.read().collect()) == [("A", 100), ("B", 10)]
 
 
 def test_gap_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
-    from barsmith.streaming.gaps import EMIT_SCHEMA, GapTable
+    from barsmith.streaming.gaps import GAP_SCHEMA, GapTable
 
     table = GapTable(spark, str(tmp_path / "gaps"))
     for batch in range(5):
-        table(spark.createDataFrame([("A", 100 + batch, 200 + batch, 1, 50)], EMIT_SCHEMA), batch)
+        table(spark.createDataFrame([("A", 100 + batch, 200 + batch, 1)], GAP_SCHEMA), batch)
     versions = sorted(p.name for p in (tmp_path / "gaps" / "active").iterdir() if p.name.startswith("batch_id="))
     assert versions == ["batch_id=3", "batch_id=4"]
     assert [(r.symbol, r.gap_start_ms) for r in table.read().collect()] == [("A", 104)]
+
+
+class HeldState:
+    """Stands in for the state that Spark keeps for a symbol."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@pytest.mark.parametrize("batches", [1, 2, 7])
+def test_gaps_of_any_length_are_found_in_any_order_and_batching(batches):
+    import numpy as np
+    import pandas as pd
+
+    from barsmith.streaming.gaps import track_gaps
+
+    minute, day = 60_000, 1440
+    # Bars, a gap of an hour, five days of bars, an outage of four days, more bars.
+    minutes = np.concatenate([np.arange(30), np.arange(90, 90 + 5 * day), np.arange(90 + 9 * day, 120 + 9 * day)])
+    order = np.random.default_rng(batches).permutation(np.append(minutes, minutes[:40]))
+    state = HeldState()
+    for part in np.array_split(order, batches):
+        bars = pd.DataFrame({"open_ms": part * minute, "close_ms": part * minute + minute - 1})
+        out = list(track_gaps(("A",), iter([bars]), state))[0]
+    assert out[["gap_start_ms", "gap_end_ms", "missing_bars"]].values.tolist() == [
+        [30 * minute, 90 * minute, 60], [(90 + 5 * day) * minute, (90 + 9 * day) * minute, 4 * day]
+    ]
+
+
+def test_tick_table_may_be_a_folder_of_files(spark, sf_dir, tmp_path):
+    """The feed reads the same messages from one file and from a folder of several."""
+    import pyarrow.parquet as pq
+
+    for name in ("instruments", "live_bars"):
+        shutil.copy(f"{sf_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    ticks = pq.read_table(f"{sf_dir}/ticks.parquet")
+    folder = tmp_path / "ticks.parquet"
+    folder.mkdir()
+    for k in range(3):
+        pq.write_table(ticks.slice(k * (len(ticks) // 3 + 1), len(ticks) // 3 + 1), folder / f"part-{k}.parquet")
+    got = services.live_feed_ingest(spark, str(tmp_path))
+    assert got.count() > 0
+    compare(got, ref.CLOSED_BARS_SQL, sf_dir)
