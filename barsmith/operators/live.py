@@ -46,10 +46,8 @@ def live_view(completed: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _since(days_back: int | None, today: dt.date) -> dt.date | None:
-    if days_back is None:
-        return None
-    return today - dt.timedelta(days=int(days_back))
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
 
 
 def stitch(
@@ -60,23 +58,39 @@ def stitch(
     lookback_days: int | None = None,
     symbols: list[str] | None = None,
 ) -> DataFrame:
-    """History plus live bars, one row per (symbol, open_time).
-
-    History covers ``[today - lookback_days, today)`` (all of it when
-    ``lookback_days`` is None, none when 0); live rows count from
-    ``today - lookback_days`` on. History beats a completed live bar, which
-    beats the current bar. Only live rows are checked against history: the
-    colliding history keys are found by a semi join restricted to the
-    symbol-days that the (small) live store holds, so history is never
-    shuffled for deduplication.
+    """History plus live bars of the last ``lookback_days`` (all when None), as ``stitch_between``.
+
+    With a lookback of 0 there are only live bars, from ``today`` on.
+    """
+    start = None if lookback_days is None else today - dt.timedelta(days=int(lookback_days))
+    return stitch_between(history, completed, current, today, start, None, symbols)
+
+
+def stitch_between(
+    history: DataFrame,
+    completed: DataFrame,
+    current: DataFrame,
+    today: dt.date,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    symbols: list[str] | None = None,
+) -> DataFrame:
+    """History plus live bars of the days in ``[start, end)``, one row per (symbol, open_time).
+
+    Absent bounds are open; history also ends before ``today``. History beats a
+    completed live bar, which beats the current bar. Only live rows are checked
+    against history: the colliding history keys are found by a semi join
+    restricted to the symbol-days that the (small) live store holds, so history
+    is never shuffled for deduplication.
     """
-    since = _since(lookback_days, today)
     hist = history.where(valid_time("open_time")).where(F.col("date") < F.lit(today))
-    if since is not None:
-        hist = hist.where(F.col("date") >= F.lit(since))
     live = live_view(completed, current)
-    if since is not None:
-        live = live.where(F.col("open_time") >= F.lit(dt.datetime.combine(since, dt.time(), dt.timezone.utc)))
+    if start is not None:
+        hist = hist.where(F.col("date") >= F.lit(start))
+        live = live.where(F.col("open_time") >= F.lit(_midnight(start)))
+    if end is not None:
+        hist = hist.where(F.col("date") < F.lit(end))
+        live = live.where(F.col("open_time") < F.lit(_midnight(end)))
     if symbols is not None:
         hist = hist.where(F.col("symbol").isin(list(symbols)))
         live = live.where(F.col("symbol").isin(list(symbols)))

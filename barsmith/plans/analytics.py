@@ -326,7 +326,10 @@ def universe_coverage(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     return members.join(ranges, "symbol", "left").select("symbol", "first_date", "last_date", "stored_days")
 
 
-def _signals(spark, tables_dir, formation_dates, size):
+def signals(
+    spark: SparkSession, tables_dir: str, formation_dates: list[dt.date], size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Momentum weights of each formation date, with the liquidity table and the dates they come from."""
     liquidity = _liquidity(spark, tables_dir, True, min(formation_dates) - SIGNAL_SPAN)
     as_of = uni.as_of_frame(spark, formation_dates)
     members = stage(uni.build_universes(liquidity, as_of, size=size), "universe_members")
@@ -344,7 +347,7 @@ def _signals(spark, tables_dir, formation_dates, size):
 
 def momentum_signal(spark: SparkSession, tables_dir: str, as_of=AS_OF, size: int = 20) -> DataFrame:
     """20-day momentum on the liquid universe with long/short weights."""
-    weights, _, _ = _signals(spark, tables_dir, [as_date(as_of)], size)
+    weights, _, _ = signals(spark, tables_dir, [as_date(as_of)], size)
     return weights.select("symbol", "momentum_20d", "avg_daily_dv", "rank", "z_score", "position", "weight")
 
 
@@ -358,7 +361,7 @@ def momentum_backtest(
 ) -> DataFrame:
     """Next-day profit of the momentum weights for each formation date."""
     dates = uni.date_range(as_date(first), as_date(last))
-    weights, liquidity, as_of = _signals(spark, tables_dir, dates, size)
+    weights, liquidity, as_of = signals(spark, tables_dir, dates, size)
     return mom.next_day_pnl(weights, liquidity, as_of)
 
 

@@ -266,16 +266,17 @@ _BAR_COLS = """symbol, open_time, close_time, open, high, low, close, volume, qu
        taker_buy_base_volume, taker_buy_quote_volume"""
 
 
-def stitched_sql(since: str, today: str, symbol_filter: str = "TRUE") -> str:
-    """History in [since, today) beats completed live bars, which beat the current bar."""
+def stitched_sql(since: str, today: str, symbol_filter: str = "TRUE", end: str = "9999-12-31") -> str:
+    """History in [since, today) beats completed live bars, which beat the current bar; all before ``end``."""
     return f"""
 WITH lv AS ({_LIVE_RANKED}),
 u AS (
   SELECT {_BAR_COLS}, 'history' AS source, 0 AS pri FROM bars_1m
-  WHERE {VALID} AND date >= DATE '{since}' AND date < DATE '{today}' AND {symbol_filter}
+  WHERE {VALID} AND date >= DATE '{since}' AND date < least(DATE '{today}', DATE '{end}') AND {symbol_filter}
   UNION ALL
   SELECT {_BAR_COLS}, CASE WHEN src = 0 THEN 'completed' ELSE 'current' END AS source, 1 + src AS pri FROM lv
-  WHERE open_time >= TIMESTAMPTZ '{since} 00:00:00+00' AND {symbol_filter})
+  WHERE open_time >= TIMESTAMPTZ '{since} 00:00:00+00' AND open_time < TIMESTAMPTZ '{end} 00:00:00+00'
+    AND {symbol_filter})
 SELECT {_BAR_COLS}, source FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, open_time ORDER BY pri) AS k FROM u)
 WHERE k = 1
@@ -284,6 +285,7 @@ WHERE k = 1
 
 STITCH_SYMBOL_SQL = stitched_sql("2025-05-27", "2025-05-30", "symbol = 'VEXAUSDT'")
 STITCH_CROSS_SECTION_SQL = stitched_sql("2025-05-25", "2025-05-30")
+STITCH_DATE_RANGE_SQL = stitched_sql("2025-05-26", "2025-05-30", end="2025-05-30")
 
 LATEST_ROWS_SQL = f"""
 SELECT symbol, open_time, close, volume, quote_volume, source, CAST(rn AS INTEGER) AS rn FROM (
@@ -639,3 +641,61 @@ FROM members s
 LEFT JOIN panel l ON l.symbol = s.symbol AND l.date = (SELECT date FROM dates WHERE age = 1)
 LEFT JOIN panel b ON b.symbol = s.symbol AND b.date = (SELECT date FROM dates WHERE age = 21)
 """
+
+UNIVERSE_SPELLS_SQL = f"""
+WITH m AS ({" UNION ALL ".join(f"SELECT DATE '{d}' AS as_of, symbol FROM ({universe_sql(d)})" for d in _date_list("2025-03-03", "2025-05-29"))}),
+n AS (SELECT *, as_of - CAST(row_number() OVER (PARTITION BY symbol ORDER BY as_of) AS INTEGER) AS spell FROM m)
+SELECT symbol, min(as_of) AS first_as_of, max(as_of) AS last_as_of, count(*) AS days FROM n GROUP BY symbol, spell
+"""
+
+_WEIGHTS = " UNION ALL ".join(
+    f"SELECT DATE '{d}' AS f, symbol, weight FROM ({momentum_sql(d)}) WHERE weight <> 0"
+    for d in _date_list("2025-05-05", "2025-05-29")
+)
+
+REBALANCE_TRADES_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+k AS (SELECT f, symbol FROM w UNION SELECT f + 1, symbol FROM w WHERE f < DATE '2025-05-29'),
+c AS (SELECT DISTINCT symbol, reverse_coin FROM ({SYMBOL_MAP_SQL}) WHERE matched),
+t AS (
+  SELECT k.f, k.symbol, coalesce(o.weight, 0) AS old_weight, coalesce(n.weight, 0) AS new_weight, p.close AS price
+  FROM k LEFT JOIN w n ON n.f = k.f AND n.symbol = k.symbol LEFT JOIN w o ON o.f = k.f - 1 AND o.symbol = k.symbol
+  LEFT JOIN ({DAILY_DOLLAR_VOLUME_SQL}) p ON p.symbol = k.symbol AND p.date = k.f)
+SELECT f AS formation_date, t.symbol, reverse_coin AS coin, old_weight, new_weight, new_weight - old_weight AS change,
+       price, CASE WHEN price <> 0 THEN 1000000 * (new_weight - old_weight) / price END AS quantity
+FROM t LEFT JOIN c ON c.symbol = t.symbol
+"""
+
+OPEN_VOLUME_SIGNALS_SQL = f"""
+WITH official AS (SELECT date, symbol, open, close, volume FROM ({_DAILY_ROLLUP})),
+d AS (
+  SELECT * FROM official
+  UNION ALL
+  SELECT date, symbol, open, close, volume FROM ({LIVE_DAILY_BARS_SQL}) l
+  WHERE NOT EXISTS (SELECT 1 FROM official o WHERE o.date = l.date AND o.symbol = l.symbol)),
+p AS (SELECT date, row_number() OVER (ORDER BY date) AS i FROM (SELECT DISTINCT date FROM d)),
+r AS (SELECT d.*, i FROM d JOIN p ON p.date = d.date),
+v AS (
+  SELECT a.date, a.symbol,
+         CASE WHEN count(b.open + b.volume) = 10 AND max(b.open) - min(b.open) > 1e-9 * max(b.open)
+                   AND max(b.volume) - min(b.volume) > 1e-9 * max(b.volume) THEN corr(b.open, b.volume) END AS corr
+  FROM r a JOIN r b ON b.symbol = a.symbol AND b.i BETWEEN a.i - 9 AND a.i GROUP BY 1, 2),
+g AS (
+  SELECT c0.date, c0.symbol, CASE WHEN c1.close <> 0 AND c4.close <> 0
+                                  THEN (c0.close / c1.close - 1) - (c3.close / c4.close - 1) END AS delta
+  FROM r c0 JOIN r c1 ON c1.symbol = c0.symbol AND c1.i = c0.i - 1 JOIN r c3 ON c3.symbol = c0.symbol AND c3.i = c0.i - 3
+  JOIN r c4 ON c4.symbol = c0.symbol AND c4.i = c0.i - 4),
+k AS (
+  SELECT date, symbol, (rank() OVER (PARTITION BY date ORDER BY delta)
+                        + (count(*) OVER (PARTITION BY date, delta) - 1) / 2.0) / count(*) OVER (PARTITION BY date) AS rk
+  FROM g WHERE delta IS NOT NULL)
+SELECT r.date, r.symbol, -corr AS a006, -rk * corr AS a014
+FROM r LEFT JOIN v ON v.date = r.date AND v.symbol = r.symbol LEFT JOIN k ON k.date = r.date AND k.symbol = r.symbol
+"""
+
+DAILY_FROM_RESAMPLED_SQL = f"""
+SELECT d.* EXCLUDE (provisional), b.buckets, true AS matches
+FROM ({_DAILY_ROLLUP}) d
+JOIN (SELECT {UTC_DAY} AS date, symbol, count(DISTINCT epoch_us(open_time) // 1800000000) AS buckets
+      FROM bars_1m WHERE {VALID} GROUP BY 1, 2) b ON b.date = d.date AND b.symbol = d.symbol
+"""

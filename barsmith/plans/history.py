@@ -146,6 +146,15 @@ def stitch_cross_section(
     return stitched_all(spark, tables_dir, today, lookback_days)
 
 
+def stitch_date_range(
+    spark: SparkSession, tables_dir: str, start="2025-05-26", end="2025-05-30", today=SNAPSHOT_CLOCK.today, symbols=None
+) -> DataFrame:
+    """History plus live bars of the days in ``[start, end)``; None leaves a side open."""
+    completed, current = _live_tables(spark, tables_dir)
+    first, last = (None if day is None else as_date(day) for day in (start, end))
+    return live_ops.stitch_between(_history(spark, tables_dir), completed, current, as_date(today), first, last, symbols)
+
+
 def latest_rows(spark: SparkSession, tables_dir: str, n: int = 5, today=SNAPSHOT_CLOCK.today, lookback_days: int = 5) -> DataFrame:
     """The newest ``n`` stitched bars per symbol."""
     bars = stitched_all(spark, tables_dir, today, lookback_days).withColumn("date", utc_date("open_time"))
