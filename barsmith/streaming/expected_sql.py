@@ -107,7 +107,7 @@ SELECT symbol, max(received_at) AS last_message, max(open_time) AS last_open_tim
 FROM ({_SNAPSHOTS}) GROUP BY symbol
 """
 
-BACKFILLED_BARS_SQL = f"""
+_PAGE_BARS = f"""
 WITH p AS (
   SELECT symbol, start_ms, end_ms, unnest(json_transform(payload, '[["VARCHAR"]]')) AS r
   FROM rest_pages WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'),
@@ -136,6 +136,10 @@ b AS (
     SELECT *, row_number() OVER (PARTITION BY symbol, open_time
                                  ORDER BY num_trades DESC NULLS LAST, quote_volume DESC NULLS LAST) AS rn
     FROM k) WHERE rn = 1)
+"""
+
+BACKFILLED_BARS_SQL = f"""
+{_PAGE_BARS}
 SELECT {_BAR} FROM b
 WHERE NOT EXISTS (SELECT 1 FROM ({CLOSED_BARS_SQL}) c WHERE c.symbol = b.symbol AND c.open_time = b.open_time)
 """
@@ -218,3 +222,29 @@ SELECT source, row_id, epoch, CASE WHEN epoch > 5000000000000 THEN 'us' ELSE 'ms
        make_timestamp(CASE WHEN epoch > 5000000000000 THEN epoch // 1000 ELSE epoch END * 1000) AS utc_time
 FROM u WHERE epoch IS NOT NULL
 """
+
+LIVE_SERVICE_SQL = f"""
+SELECT {_BAR}, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS age
+  FROM (SELECT *, 'feed' AS source FROM ({CLOSED_BARS_SQL}) UNION ALL
+        SELECT *, 'backfill' AS source FROM ({BACKFILLED_BARS_SQL}))) l
+WHERE age <= 1440
+  AND NOT (CAST(open_time AS DATE) < DATE '2025-05-30'
+           AND EXISTS (SELECT 1 FROM bars_1m h WHERE h.symbol = l.symbol AND h.date = CAST(l.open_time AS DATE)))
+"""
+
+FILLED_GAPS_SQL = f"""
+WITH g AS ({GAPS_SQL}),
+q AS (
+  SELECT g.symbol, g.gap_start_ms, count(DISTINCT page_id) AS pages
+  FROM g JOIN rest_pages p ON p.symbol = g.symbol AND p.start_ms < g.gap_end_ms AND p.end_ms > g.gap_start_ms
+  WHERE CASE WHEN json_valid(p.payload) THEN json_type(p.payload) = 'ARRAY' END GROUP BY 1, 2),
+f AS (
+  SELECT g.symbol, g.gap_start_ms, count(DISTINCT b.open_time) AS filled
+  FROM g JOIN ({BACKFILLED_BARS_SQL}) b
+    ON b.symbol = g.symbol AND epoch_ms(b.open_time) >= g.gap_start_ms AND epoch_ms(b.open_time) < g.gap_end_ms
+  GROUP BY 1, 2)
+SELECT g.*, coalesce(pages, 0) AS pages, coalesce(filled, 0) AS filled_bars, missing_bars - coalesce(filled, 0) AS still_missing
+FROM g LEFT JOIN q ON q.symbol = g.symbol AND q.gap_start_ms = g.gap_start_ms
+LEFT JOIN f ON f.symbol = g.symbol AND f.gap_start_ms = g.gap_start_ms
+"""

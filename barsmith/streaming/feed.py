@@ -45,7 +45,8 @@ def closed_bars(snapshots: DataFrame) -> DataFrame:
 class FeedWriter:
     """``foreachBatch`` body: quarantine rejects, merge closed bars, update
     the current bar, then run the user's hooks. Every step is a merge by key,
-    so replaying a batch after a failure changes nothing."""
+    so replaying a batch after a failure changes nothing; its hooks run again on
+    the same bars."""
 
     def __init__(
         self,
@@ -79,7 +80,7 @@ class FeedWriter:
             if self.on_tick:
                 self.on_tick(snaps, batch_id)
             self.store.merge_current(snaps)
-            changed = self.store.merge_closed(closed_bars(snaps))
+            changed = self.store.merge_closed(closed_bars(snaps), f"batch-{batch_id}")
             if self.on_bar:
                 self.on_bar(changed, batch_id)
             if self.after_batch:

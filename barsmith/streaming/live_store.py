@@ -1,19 +1,27 @@
-"""The live store: closed bars by date partition and the current bar per symbol."""
+"""The live store: a log of closed bars and the current bar per symbol."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith import schemas
 from barsmith.functions.bars import utc_date
-from barsmith.session import stage
-from barsmith.sources.store import read_or_empty, write_partitioned
+from barsmith.session import delete_own_folder
+from barsmith.sources.store import VersionedTable, newest_complete, read_or_empty
 
-LIVE_TABLE = T.StructType([*schemas.LIVE_BAR.fields, T.StructField("date", T.DateType())])
+LIVE_TABLE = T.StructType(
+    [*schemas.LIVE_BAR.fields, T.StructField("date", T.DateType()), T.StructField("source", T.StringType())]
+)
 CURRENT_TABLE = T.StructType([*schemas.LIVE_BAR.fields, T.StructField("is_closed", T.BooleanType())])
 
+#: Where a stored bar comes from. Of an expired bar only the time is kept.
+FEED, BACKFILL, EXPIRED = "feed", "backfill", "expired"
+
+
 def bar_preference() -> list:
     """Order of preference between two versions of the same closed bar."""
     return [F.col("num_trades").desc_nulls_last(), F.col("quote_volume").desc_nulls_last()]
@@ -36,51 +44,84 @@ def best_per_key(df: DataFrame, keys: list[str], preference: list) -> DataFrame:
 
 
 class LiveStore:
-    """Closed live bars (partitioned by date) and the current-bar table."""
+    """Closed live bars and the current bar of each symbol.
+
+    Closed bars form a log. Each micro-batch or backfill writes the bars that it
+    adds or improves as a part of its own, and reads take the preferred version of
+    each bar. A repeated batch compares itself with the other parts and writes its
+    own again, so it also reports the same bars again: nothing is lost between the
+    store and what follows it. ``trim`` rewrites the log as a new version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current = VersionedTable(spark, f"{self.root}/current_bar", CURRENT_TABLE)
+        self._written: list[int] = []
 
     @property
-    def closed_path(self) -> str:
+    def log_path(self) -> str:
         return f"{self.root}/live_bars"
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current_bar"
+    def _version(self) -> int:
+        return newest_complete(self.spark, self.log_path, "part=trimmed/_SUCCESS") or 0
+
+    def _log(self, without: str | None = None) -> DataFrame:
+        """The preferred version of every bar, expired ones included."""
+        schema = T.StructType([*LIVE_TABLE.fields, T.StructField("part", T.StringType())])
+        rows = read_or_empty(self.spark, f"{self.log_path}/version={self._version()}", schema)
+        if without:
+            rows = rows.where(F.col("part") != without)
+        return best_per_key(rows.drop("part"), ["symbol", "open_time"], self._preference())
+
+    @staticmethod
+    def _preference() -> list:
+        rank = F.when(F.col("source") == EXPIRED, 0).when(F.col("source") == FEED, 1).otherwise(2)
+        return [rank, *bar_preference()]
 
-    def closed(self) -> DataFrame:
-        return read_or_empty(self.spark, self.closed_path, LIVE_TABLE)
+    def closed(self, without: str | None = None) -> DataFrame:
+        """Closed bars, one per (symbol, open_time); ``without`` leaves out one part."""
+        return self._log(without).where(F.col("source") != EXPIRED)
 
     def current(self) -> DataFrame:
-        return read_or_empty(self.spark, self.current_path, CURRENT_TABLE)
-
-    def merge_closed(self, bars: DataFrame) -> DataFrame:
-        """Merge closed bars by (symbol, open_time), keeping the preferred
-        version; only the date partitions the bars touch are rewritten.
-        Returns the bars that were new or better than the stored version."""
-        incoming = best_per_key(
-            bars.select(*schemas.LIVE_BAR_COLUMNS).withColumn("date", utc_date("open_time")),
-            ["symbol", "open_time"],
-            bar_preference(),
-        )
-        stored = self.closed().join(incoming.select("date").distinct(), "date", "left_semi")
-        merged = best_per_key(
-            stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))),
-            ["symbol", "open_time"],
-            [*bar_preference(), F.col("_src").asc()],
-        )
-        merged = stage(merged, path=f"{self.root}/_staging/closed")
-        write_partitioned(
-            merged.drop("_src"), self.closed_path, mode="overwrite", dynamic=True, sort_by=("symbol", "open_time")
-        )
-        return merged.where(F.col("_src") == 1).drop("_src", "date")
+        return self._current.read()
+
+    def merge_closed(self, bars: DataFrame, part: str, source: str = FEED) -> DataFrame:
+        """Add closed bars as the part named ``part``; returns those that were new
+        or better than the stored version."""
+        incoming = bars.select(*schemas.LIVE_BAR_COLUMNS, utc_date("open_time").alias("date"), F.lit(source).alias("source"))
+        both = self._log(without=part).withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+        best = best_per_key(both, ["symbol", "open_time"], [*self._preference(), F.col("_new")])
+        path = f"{self.log_path}/version={self._version()}/part={part}"
+        best.where("_new").drop("_new").write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(LIVE_TABLE).parquet(path).select(*schemas.LIVE_BAR_COLUMNS)
 
     def merge_current(self, snapshots: DataFrame) -> None:
         """Keep, per symbol, the greatest (open_time, is_closed, num_trades,
         quote_volume) snapshot seen so far; independent of arrival order."""
-        cols = [*schemas.LIVE_BAR_COLUMNS, "is_closed"]
-        merged = best_per_key(self.current().unionByName(snapshots.select(*cols)), ["symbol"], snapshot_preference())
-        merged = stage(merged, path=f"{self.root}/_staging/current")
-        merged.write.mode("overwrite").parquet(self.current_path)
+        both = self.current().unionByName(snapshots.select(*CURRENT_TABLE.fieldNames()))
+        self._current.write(best_per_key(both, ["symbol"], snapshot_preference()))
+
+    def trim(self, buffer: int, history: DataFrame, today: dt.date) -> None:
+        """Keep the newest ``buffer`` bars of each symbol and drop those of days
+        before ``today`` that history holds.
+
+        Expired bars still count towards the buffer, so their times stay in the log;
+        a late bar then meets the same buffer as if it had come in time.
+        """
+        newest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("open_time").desc()))
+        kept = self._log().withColumn("_age", newest).where(F.col("_age") <= buffer).drop("_age")
+        old_days = kept.where(F.col("date") < F.lit(today)).select("symbol", "date").distinct()
+        held = history.where(F.col("date") < F.lit(today)).join(old_days, ["symbol", "date"], "left_semi")
+        marked = kept.join(held.select("symbol", "date").distinct().withColumn("_held", F.lit(True)), ["symbol", "date"], "left")
+        values = [c for c in schemas.LIVE_BAR_COLUMNS if c not in ("symbol", "open_time")]
+        rows = marked.select(
+            "symbol", "open_time", *[F.when(F.col("_held").isNull(), F.col(c)).alias(c) for c in values], "date",
+            F.when(F.col("_held"), EXPIRED).otherwise(F.col("source")).alias("source"),
+        ).select(*LIVE_TABLE.fieldNames())
+        version = self._version() + 1
+        rows.write.mode("overwrite").parquet(f"{self.log_path}/version={version}/part=trimmed")
+        self._written.append(version)
+        for old in self._written[:-2]:
+            delete_own_folder(self.spark, f"{self.log_path}/version={old}")
+        self._written = self._written[-2:]

@@ -21,9 +21,11 @@ from barsmith.functions.bars import ohlcv_aggregates, utc_date, vwap
 from barsmith.operators.sequence import latest_n
 from barsmith.session import is_folder, path_exists, run_folder, stage
 from barsmith.sources import listings, rest, tables
-from barsmith.sources.store import read_or_empty, write_partitioned
+from barsmith.sources.store import VersionedTable, read_or_empty, write_partitioned
 from barsmith.streaming import feed, gaps
-from barsmith.streaming.live_store import LiveStore, bar_preference, best_per_key, snapshot_preference
+from barsmith.streaming.live_store import (
+    BACKFILL, CURRENT_TABLE, LiveStore, bar_preference, best_per_key, snapshot_preference,
+)
 
 log = logging.getLogger(__name__)
 
@@ -77,13 +79,11 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
     order = F.struct("open_time", "is_closed", "num_trades", "quote_volume")
     value = F.struct(*[c for c in CLOSED_COLUMNS if c != "symbol"], "is_closed")
     latest = snaps.groupBy("symbol").agg(F.max_by(value, order).alias("bar"))
-    table = f"{root}/current_bar"
+    table = VersionedTable(spark, f"{root}/current_bar", CURRENT_TABLE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("symbol", "bar.*")
-        old = read_or_empty(spark, table, feed_current_schema())
-        merged = best_per_key(old.unionByName(rows), ["symbol"], snapshot_preference())
-        stage(merged, path=f"{root}/_staging/current").write.mode("overwrite").parquet(table)
+        table.write(best_per_key(table.read().unionByName(rows), ["symbol"], snapshot_preference()))
 
     query = (
         latest.writeStream.outputMode("update")
@@ -93,11 +93,7 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, table, feed_current_schema())
-
-
-def feed_current_schema() -> T.StructType:
-    return T.StructType([*schemas.LIVE_BAR.fields, T.StructField("is_closed", T.BooleanType())])
+    return table.read()
 
 
 def stream_rolling_buffer(spark: SparkSession, tables_dir: str, n: int = 1440, root: str | None = None) -> DataFrame:
@@ -135,22 +131,18 @@ def backfill_bars(pages: DataFrame, subscribed: DataFrame, closed: DataFrame) ->
     return best.join(closed.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
 
 
-def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None) -> DataFrame:
-    """Merge backfilled bars into the live store; the store's newest closed
-    bar per symbol (its last close) advances with them. Returns the added bars."""
-    added = backfill_bars(pages, subscribed, store.closed())
-    added = stage(added)
-    changed = store.merge_closed(added)
+def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None, name: str = "backfill") -> DataFrame:
+    """Merge the bars that backfill pages add into the live store and return them.
+
+    A fill that is repeated under the same ``name`` (after a failure) adds the same
+    bars and calls the hook again; later fills take names of their own.
+    """
+    added = store.merge_closed(backfill_bars(pages, subscribed, store.closed(without=name)), name, BACKFILL)
     if on_bar:
-        on_bar(changed, -1)
+        on_bar(added, -1)
     return added
 
 
-def last_closes(store: LiveStore) -> DataFrame:
-    """Each symbol's newest closed bar time in the live store."""
-    return store.closed().groupBy("symbol").agg(F.max("close_time").alias("last_close"))
-
-
 def gap_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Fill the outage from backfill pages; returns the bars the backfill adds."""
     root = root or run_folder(spark, "gap_fill")
@@ -209,13 +201,13 @@ def stream_feed_health(spark: SparkSession, tables_dir: str, clock: Clock = SNAP
             T.StructField("last_open_time", T.TimestampType()),
         ]
     )
-    table = f"{root}/freshness"
+    table = VersionedTable(spark, f"{root}/freshness", schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = read_or_empty(spark, table, schema).unionByName(batch).groupBy("symbol").agg(
+        merged = table.read().unionByName(batch).groupBy("symbol").agg(
             F.max("last_message").alias("last_message"), F.max("last_open_time").alias("last_open_time")
         )
-        stage(merged, path=f"{root}/_staging/freshness").write.mode("overwrite").parquet(table)
+        table.write(merged)
 
     (
         fresh.writeStream.outputMode("update")
@@ -226,7 +218,7 @@ def stream_feed_health(spark: SparkSession, tables_dir: str, clock: Clock = SNAP
         .awaitTermination()
     )
     age = F.floor((F.unix_micros(F.lit(clock.now)) - F.unix_micros("last_open_time")) / 1_000_000).cast("bigint")
-    return read_or_empty(spark, table, schema).select(
+    return table.read().select(
         "symbol", "last_message", "last_open_time", age.alias("age_seconds"), (age > 600).alias("stale")
     )
 
@@ -254,10 +246,7 @@ class ProvisionalCloser:
         self.day = day
         self.cutoff = cutoff
         self.max_staleness_minutes = max_staleness_minutes
-
-    @property
-    def snapshot_path(self) -> str:
-        return f"{self.root}/provisional_snapshots/{self.day.isoformat()}"
+        self._snapshots = VersionedTable(spark, f"{self.root}/provisional_snapshots/{day.isoformat()}", CURRENT_TABLE)
 
     @property
     def published_path(self) -> str:
@@ -268,15 +257,14 @@ class ProvisionalCloser:
         return f"{self.root}/provisional_fired/{self.day.isoformat()}"
 
     def snapshots(self) -> DataFrame:
-        return read_or_empty(self.spark, self.snapshot_path, feed_current_schema())
+        return self._snapshots.read()
 
     def on_batch(self, snaps: DataFrame, changed: DataFrame, batch_id: int) -> None:
         early = snaps.where(
             (F.col("received_at") < F.lit(self.cutoff)) & (utc_date("open_time") == F.lit(self.day))
         ).select(*CLOSED_COLUMNS, "is_closed")
         pref = [F.col("is_closed").desc_nulls_last(), *bar_preference()]
-        merged = best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref)
-        stage(merged, path=f"{self.root}/_staging/provisional").write.mode("overwrite").parquet(self.snapshot_path)
+        self._snapshots.write(best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref))
         clock = snaps.agg(F.unix_micros(F.max("received_at"))).first()[0]
         if clock is not None and clock >= self.cutoff.timestamp() * 1_000_000:
             self.fire(self.cutoff)
@@ -346,7 +334,9 @@ def stream_provisional_close(
 
 
 class HookRecorder:
-    """Example hooks: record what every tick and completed-bar call received."""
+    """Example hooks: record what every tick and completed-bar call received.
+
+    A call that is repeated after a failure replaces its own record."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -355,7 +345,7 @@ class HookRecorder:
     def _record(self, kind: str, rows: DataFrame, batch_id: int) -> None:
         rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")).select(
             F.lit(kind).alias("hook"), F.lit(batch_id).cast("bigint").alias("batch_id"), "rows", "symbols"
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("overwrite").parquet(f"{self.path}/call={kind}-{batch_id}")
 
     def on_tick(self, ticks: DataFrame, batch_id: int) -> None:
         self._record("tick", ticks, batch_id)
@@ -366,7 +356,7 @@ class HookRecorder:
     def read(self) -> DataFrame:
         schema = "hook string, batch_id bigint, rows bigint, symbols bigint"
         if path_exists(self.spark, self.path):
-            return self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(self.path).drop("call")
         return self.spark.createDataFrame([], schema)
 
 
@@ -422,3 +412,62 @@ def stream_ticks(spark: SparkSession, tables_dir: str, root: str | None = None)
         .awaitTermination()
     )
     return spark.read.schema(snaps.schema).parquet(f"{root}/snapshots")
+
+
+def live_store_service(
+    spark: SparkSession, tables_dir: str, today: dt.date = SNAPSHOT_CLOCK.today, buffer: int = 1440, root: str | None = None
+) -> DataFrame:
+    """Run the live store: append closed bars, fill outages, keep the newest
+    ``buffer`` bars of each symbol and expire days that history holds."""
+    root = root or run_folder(spark, "live_service")
+    subscribed = _subscribed(spark, tables_dir)
+    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root)
+    fill_gaps(store, tables.read_table(spark, tables_dir, tables.REST_PAGES), subscribed)
+    store.trim(buffer, tables.read_history(spark, tables_dir), today)
+    return store.closed().select(*CLOSED_COLUMNS, "source")
+
+
+FILLED_GAPS = T.StructType(
+    [*gaps.GAP_SCHEMA.fields, *[T.StructField(c, T.LongType()) for c in ("pages", "filled_bars", "still_missing")]]
+)
+
+
+def fill_detected_gaps(found: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars with which pages fill the gaps they were requested for, and each gap
+    with its pages, its filled minutes and what is still missing."""
+    key = ["symbol", "gap_start_ms"]
+    answered = pages.where(F.from_json("payload", "array<string>").isNotNull()).select(
+        F.col("symbol").alias("_symbol"), "page_id", "start_ms", "end_ms"
+    )
+    asked = (F.col("symbol") == F.col("_symbol")) & (F.col("start_ms") < F.col("gap_end_ms")) & (
+        F.col("end_ms") > F.col("gap_start_ms")
+    )
+    requests = found.join(answered, asked).groupBy(*key).agg(F.count_distinct("page_id").alias("pages"))
+
+    best = best_per_key(rest.parse_pages(pages).select(*CLOSED_COLUMNS), ["symbol", "open_time"], bar_preference())
+    bars = best.withColumnRenamed("symbol", "_symbol").withColumn("_open_ms", F.unix_millis("open_time"))
+    inside = (F.col("symbol") == F.col("_symbol")) & (F.col("_open_ms") >= F.col("gap_start_ms")) & (
+        F.col("_open_ms") < F.col("gap_end_ms")
+    )
+    filling = found.select(*key, "gap_end_ms").join(bars, inside)
+    filled = filling.groupBy(*key).agg(F.count(F.lit(1)).alias("filled_bars"))
+    record = found.join(requests, key, "left").join(filled, key, "left").na.fill(0, ["pages", "filled_bars"])
+    record = record.withColumn("still_missing", F.col("missing_bars") - F.col("filled_bars"))
+    return filling.select(*CLOSED_COLUMNS), record.select(*FILLED_GAPS.fieldNames())
+
+
+def stream_gap_fill_range(
+    spark: SparkSession, tables_dir: str, root: str | None = None, on_bar: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
+    """Fill each gap of the live feed from the pages requested for it; returns the
+    gap table with what is still missing."""
+    root = root or run_folder(spark, "gap_ranges")
+    found = stream_gap_detect(spark, tables_dir, root)
+    store = ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, on_bar=on_bar)
+    bars, record = fill_detected_gaps(found, tables.read_table(spark, tables_dir, tables.REST_PAGES))
+    added = store.merge_closed(bars, "gap-fill", BACKFILL)
+    table = VersionedTable(spark, f"{root}/filled_gaps", FILLED_GAPS)
+    table.write(record)
+    if on_bar:
+        on_bar(added, -1)
+    return table.read()

@@ -39,6 +39,8 @@ CASES = [
     ("approx_active_symbols", services.approx_active_symbols, ref.ACTIVE_SYMBOLS_SQL),
     ("parse_rest_pages", ingest.parse_rest_pages, ref.REST_PAGES_SQL),
     ("normalize_epochs", ingest.normalize_epochs, ref.NORMALIZED_EPOCHS_SQL),
+    ("live_store_service", services.live_store_service, ref.LIVE_SERVICE_SQL),
+    ("stream_gap_fill_range", services.stream_gap_fill_range, ref.FILLED_GAPS_SQL),
 ]
 
 
