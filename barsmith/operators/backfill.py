@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.operators.quality import missing_dates
+from barsmith.session import stage
 from barsmith.sources.archives import decode_lines, verify_archives
 
 # The first day archives exist for.
@@ -34,11 +35,12 @@ def plan_update(history: DataFrame, today: dt.date, backfill_days: int = 14) ->
 
 def pick_archives(plan: DataFrame, archives: DataFrame) -> DataFrame:
     """The archive to use for each planned symbol-day (one per day even when a
-    file landed twice): a verified one if any, else the newest landing."""
-    landed = archives.join(
+    file landed twice): a verified one if any, else the newest landing. Only its
+    id, state and checksum come back, so the choice moves no archive content."""
+    judged = verify_archives(archives).select("archive_id", "symbol", "trade_date", "landed_at", "status", "checksum")
+    verified = judged.join(
         plan.select("symbol", F.col("date").alias("trade_date")), ["symbol", "trade_date"], "left_semi"
     )
-    verified = verify_archives(landed)
     w = Window.partitionBy("symbol", "trade_date").orderBy(
         (F.col("status") == "ok").desc(), F.col("landed_at").desc(), F.col("archive_id").desc()
     )
@@ -56,7 +58,10 @@ def ingest(plan: DataFrame, archives: DataFrame, today: dt.date) -> tuple[DataFr
     """
     plan = plan.where(F.col("date") < F.lit(today))
     chosen = pick_archives(plan, archives)
-    decoded = decode_lines(chosen.where(F.col("status") == "ok")).where(F.col("open_time").isNotNull())
+    usable = chosen.where(F.col("status") == "ok").select("archive_id")
+    # Stored, so that outcomes and bars come from one pass over the archives.
+    decoded = stage(decode_lines(archives.join(usable, "archive_id", "left_semi")), "decoded_archives")
+    decoded = decoded.where(F.col("open_time").isNotNull())
     rows = decoded.groupBy("archive_id").agg(F.count(F.lit(1)).alias("rows"))
     judged = chosen.join(rows, "archive_id", "left").select(
         "symbol",

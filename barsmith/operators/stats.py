@@ -8,64 +8,70 @@ from pyspark.sql import functions as F
 OHLCV = ["open", "high", "low", "close", "volume"]
 
 
-def _long(history: DataFrame, columns: list[str], salt: list[str] | None = None) -> DataFrame:
-    """One row per (column name, value), nulls dropped; ``_salt`` is a hash of
-    the row's key columns when given."""
-    ids = [F.xxhash64(*[F.col(c) for c in salt]).alias("_salt")] if salt else []
-    wide = history.select(*ids, *columns)
-    keep = ["_salt"] if salt else []
-    return wide.unpivot(keep, columns, "column", "value").where(F.col("value").isNotNull())
-
-
-def exact_quantiles(long: DataFrame, probs: list[float]) -> DataFrame:
-    """Exact quantiles per ``column`` with linear interpolation between the
-    order statistics at ``q * (count - 1)``; one row per column, ``q<i>``
-    columns in the order of ``probs``.
-
-    Values are range-partitioned on (column, value, salt) and sorted inside
-    each partition, so no task holds more than its share of rows even when
-    one value repeats a third of the time. A per-partition count table (one
-    row per partition and column) turns each row's position in its partition
-    into its global rank; only the ranks needed are kept.
+def _long(history: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (column name, value), nulls dropped."""
+    return history.select(*columns).unpivot([], columns, "column", "value").where(F.col("value").isNotNull())
+
+
+def _every_column(stats: DataFrame, columns: list[str]) -> DataFrame:
+    """``stats`` with a row for each column, those without any value included."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(stats, "column", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
+
+
+def exact_quantiles(long: DataFrame, probs: list[float], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles per ``column``, ``q<i>`` for the i-th of the ascending ``probs``.
+
+    They interpolate linearly between the order statistics at ``q * (count - 1)``.
+    A mergeable sketch brackets each quantile; values outside the brackets are only
+    counted, and just the distinct values inside them (about a thousandth) are
+    sorted to find the ranks.
     """
-    order = ["column", "value", "_salt"]
-    ranged = (
-        long.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    margin = 5 / accuracy
+    edges = [min(max(q + d, 0.0), 1.0) for q in probs for d in (-margin, margin)]
+    sketch = long.groupBy("column").agg(
+        F.percentile_approx("value", edges, accuracy).alias("_edges"), F.count("value").alias("_count")
     )
-    parts = ranged.groupBy("column", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "column", "_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy("column")).alias("_count"),
+    value = F.col("value")
+
+    def point(at, outside: bool):
+        return F.struct(at.cast("double").alias("at"), F.lit(outside).alias("outside"))
+
+    place = F.when(value < F.col("_edges")[0], point(F.lit(None), True))
+    for i in range(len(probs)):
+        top = F.col("_edges")[2 * i + 1]
+        place = place.when(value <= top, point(value, False))
+        if i + 1 < len(probs):
+            place = place.when(value < F.col("_edges")[2 * i + 2], point(top, True))
+        else:
+            place = place.otherwise(point(top, True))
+
+    counted = long.join(F.broadcast(sketch), "column").groupBy("column", "_count", place.alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    wanted = []
+    upto = F.sum("_n").over(Window.partitionBy("column").orderBy(F.col("_p.at").asc_nulls_first(), "_p.outside"))
+    ranked = counted.withColumn("_upto", upto)
+
+    def at_rank(rank):
+        here = (rank >= F.col("_upto") - F.col("_n")) & (rank < F.col("_upto"))
+        missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+        return F.max(F.when(here & F.col("_p.outside"), missed).when(here, F.col("_p.at")))
+
+    out = []
     for i, q in enumerate(probs):
         pos = (F.col("_count") - 1) * F.lit(float(q))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.floor(pos).cast("bigint").alias("r"), (pos - F.floor(pos)).alias("f")))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.ceil(pos).cast("bigint").alias("r"), (pos - F.floor(pos)).alias("f")))
-    needed = offsets.select("column", "_pid", "_first", "_offset", F.explode(F.array(*wanted)).alias("_t"))
-    ranked = ranged.join(F.broadcast(offsets.select("column", "_pid", "_first", "_offset")), ["column", "_pid"])
-    ranked = ranked.select("column", "_pid", "value", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("_rank"))
-    picks = needed.select("column", "_pid", F.col("_t.i").alias("i"), F.col("_t.r").alias("_rank"), F.col("_t.f").alias("f"))
-    hit = ranked.join(F.broadcast(picks), ["column", "_pid", "_rank"])
-    per_q = hit.groupBy("column", "i").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.first("f").alias("f")
-    ).select("column", "i", (F.col("lo") + F.col("f") * (F.col("hi") - F.col("lo"))).alias("q"))
-    return per_q.groupBy("column").pivot("i", list(range(len(probs)))).agg(F.first("q")).select(
-        "column", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]
-    )
+        low, high = at_rank(F.floor(pos)), at_rank(F.ceil(pos))
+        out.append((low + F.max(pos - F.floor(pos)) * (high - low)).alias(f"q{i}"))
+    return ranked.groupBy("column").agg(*out)
 
 
-def describe(history: DataFrame, columns: list[str] = OHLCV, key: tuple[str, ...] = ("symbol", "open_time")) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max.
+def describe(history: DataFrame, columns: list[str] = OHLCV) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max, one row per column.
 
     Quartiles are exact (see ``exact_quantiles``); the moments are ordinary
     partial aggregates.
     """
-    long = _long(history, columns, list(key))
+    long = _long(history, columns)
     moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -73,8 +79,8 @@ def describe(history: DataFrame, columns: list[str] = OHLCV, key: tuple[str, ...
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, [0.25, 0.5, 0.75])
-    return moments.join(quartiles, "column", "left").select(
+    both = moments.join(exact_quantiles(long, [0.25, 0.5, 0.75]), "column", "left")
+    return _every_column(both, columns).select(
         "column", "count", "mean", "std", "min",
         F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
     )
@@ -85,14 +91,15 @@ def approx_describe(history: DataFrame, columns: list[str] = OHLCV, accuracy: in
     which merge map-side and need no sort of the column."""
     long = _long(history, columns)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return long.groupBy("column").agg(
+    stats = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         q.alias("_q"),
         F.max("value").alias("max"),
-    ).select(
+    )
+    return _every_column(stats, columns).select(
         "column", "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
     )

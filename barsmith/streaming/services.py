@@ -131,12 +131,18 @@ def backfill_bars(pages: DataFrame, subscribed: DataFrame, closed: DataFrame) ->
     return best.join(closed.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
 
 
-def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None, name: str = "backfill") -> DataFrame:
+def _fill_name(pages: DataFrame) -> str:
+    """A name for the fill from these pages: the same when it is repeated, another once pages come or go."""
+    seen = pages.agg(F.count("page_id").alias("n"), F.max("page_id").alias("last")).first()
+    return f"backfill-{seen.n}-{seen.last}"
+
+
+def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None) -> DataFrame:
     """Merge the bars that backfill pages add into the live store and return them.
 
-    A fill that is repeated under the same ``name`` (after a failure) adds the same
-    bars and calls the hook again; later fills take names of their own.
+    A fill that is repeated after a failure adds the same bars and calls the hook again.
     """
+    name = _fill_name(pages)
     added = store.merge_closed(backfill_bars(pages, subscribed, store.closed(without=name)), name, BACKFILL)
     if on_bar:
         on_bar(added, -1)
@@ -464,8 +470,9 @@ def stream_gap_fill_range(
     root = root or run_folder(spark, "gap_ranges")
     found = stream_gap_detect(spark, tables_dir, root)
     store = ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, on_bar=on_bar)
-    bars, record = fill_detected_gaps(found, tables.read_table(spark, tables_dir, tables.REST_PAGES))
-    added = store.merge_closed(bars, "gap-fill", BACKFILL)
+    pages = tables.read_table(spark, tables_dir, tables.REST_PAGES)
+    bars, record = fill_detected_gaps(found, pages)
+    added = store.merge_closed(bars, _fill_name(pages), BACKFILL)
     table = VersionedTable(spark, f"{root}/filled_gaps", FILLED_GAPS)
     table.write(record)
     if on_bar:

@@ -71,3 +71,18 @@ def analytics_active(spark, sf_dir):
 
 def test_history_scans_stay_unchanged(spark, sf_dir):
     assert history.filter_valid_dates(spark, sf_dir).count() == len(valid_bars(sf_dir))
+
+
+def test_quartiles_are_exact_and_every_column_has_a_row(spark):
+    import numpy as np
+
+    from barsmith.operators import stats
+
+    draw = np.random.default_rng(5)
+    skewed = np.where(draw.random(30_000) < 0.4, 7.0, np.round(draw.lognormal(2, 2, 30_000), 2))
+    rows = spark.createDataFrame([(float(v), None) for v in skewed], "price double, empty double")
+    got = {r["column"]: r for r in stats.describe(rows, ["price", "empty"]).collect()}
+    price = got["price"]
+    assert np.allclose([price.p25, price.p50, price.p75], np.quantile(skewed, [0.25, 0.5, 0.75]), rtol=1e-12)
+    assert got["empty"]["count"] == 0 and got["empty"].p50 is None
+    assert {r["column"] for r in stats.approx_describe(rows, ["price", "empty"]).collect()} == {"price", "empty"}

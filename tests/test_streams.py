@@ -166,3 +166,56 @@ def test_tick_table_may_be_a_folder_of_files(spark, sf_dir, tmp_path):
     got = services.live_feed_ingest(spark, str(tmp_path))
     assert got.count() > 0
     compare(got, ref.CLOSED_BARS_SQL, sf_dir)
+
+
+def live_bar(symbol, day, minute, trades=1):
+    import datetime as dt
+
+    at = dt.datetime(2025, 5, day, 0, minute, tzinfo=dt.timezone.utc)
+    return (symbol, at, at, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, trades, 1.0, 1.0)
+
+
+def test_hooks_see_every_bar_when_a_batch_dies_after_the_store_write(spark, sf_dir, tmp_path):
+    """The batch that failed is repeated, with the same bars for what follows the store."""
+    root = str(tmp_path / "store")
+    messages, subscribed = services._messages(spark, sf_dir), services._subscribed(spark, sf_dir)
+
+    def dies(bars, batch_id):
+        raise RuntimeError("made up for the test")
+
+    with pytest.raises(Exception, match="made up for the test"):
+        services.ingest_feed(spark, messages, subscribed, root, on_bar=dies)
+    seen = []
+    store = services.ingest_feed(spark, messages, subscribed, root, on_bar=lambda bars, _: seen.append(bars.count()))
+    assert sum(seen) == store.closed().count() > 0
+    compare(store.closed().select(*services.CLOSED_COLUMNS), ref.CLOSED_BARS_SQL, sf_dir)
+
+
+def test_trimmed_store_is_the_same_however_late_bars_come(spark, tmp_path):
+    import datetime as dt
+
+    from barsmith import schemas
+    from barsmith.streaming.live_store import LiveStore
+
+    held = spark.createDataFrame([("A", dt.date(2025, 5, 1))], "symbol string, date date")
+    bars = [live_bar("A", 1, 1), live_bar("A", 1, 2), live_bar("A", 2, 0), live_bar("A", 2, 1), live_bar("B", 1, 0)]
+    results = []
+    for name, parts in {"once": [bars], "late": [bars[1:4], [bars[0], bars[1]], bars[4:]]}.items():
+        store = LiveStore(spark, str(tmp_path / name))
+        for i, part in enumerate(parts):
+            store.merge_closed(spark.createDataFrame(part, schemas.LIVE_BAR), f"batch-{i}")
+            store.trim(3, held, dt.date(2025, 5, 3))
+        results.append(sorted((r.symbol, str(r.date), r.open_time.minute) for r in store.closed().collect()))
+    # A keeps its three newest bars, of which history holds one; B's day is not in history.
+    assert results[0] == results[1] == [("A", "2025-05-02", 0), ("A", "2025-05-02", 1), ("B", "2025-05-01", 0)]
+
+
+def test_unfinished_versions_are_not_read(spark, tmp_path):
+    from barsmith.sources.store import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "table"), spark.range(0).schema)
+    for n in (1, 2, 3, 4):
+        table.write(spark.range(n))
+    (tmp_path / "table" / "version=9").mkdir()
+    assert table.read().count() == 4
+    assert sorted(p.name for p in (tmp_path / "table").iterdir()) == ["version=2", "version=3", "version=9"]
