@@ -45,16 +45,6 @@ def merge_daily(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def replace_day(stored: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
-    """The stored table with every row of ``day`` replaced by ``day_rows``."""
-    kept = conform_daily(stored).where(F.col("date") != F.lit(day))
-    return kept.unionByName(conform_daily(day_rows))
-
-
-def empty_daily(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.DAILY)
-
-
 PROVISIONAL_COLUMNS = T.StructType(
     [T.StructField("written", T.BooleanType())]
     + schemas.DAILY.fields[:-1]

@@ -73,20 +73,29 @@ def upsert_daily_table(
     write_partitioned(merged, daily_path, mode="overwrite", dynamic=True)
 
 
-def seed_daily_table(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Copy the stored daily table into a new run folder and return its path."""
+def seed_daily_table(
+    spark: SparkSession, tables_dir: str, name: str, first: dt.date | None = None, last: dt.date | None = None
+) -> str:
+    """Copy the days of the stored daily table that a job may replace (all without
+    bounds) into a new run folder and return its path; the stored table stays as it is."""
     path = run_folder(spark, name)
-    write_partitioned(upsert.conform_daily(tables.read_daily(spark, tables_dir)), path)
+    stored = tables.read_daily(spark, tables_dir)
+    if first is not None and last is not None:
+        stored = stored.where(F.col("date").between(F.lit(first), F.lit(last)))
+    write_partitioned(upsert.conform_daily(stored), path)
     return path
 
 
 def daily_bars_upsert(
     spark: SparkSession, tables_dir: str, yesterday: dt.date | str = SNAPSHOT_CLOCK.yesterday, backfill_days: int = 14
 ) -> DataFrame:
-    """Refresh the trailing window of the daily table from history."""
-    path = seed_daily_table(spark, tables_dir, "daily_upsert")
+    """The daily table with its trailing window refreshed from history; only the
+    days of the window are written."""
+    first, last = upsert.window_dates(as_date(yesterday), backfill_days)
+    path = seed_daily_table(spark, tables_dir, "daily_upsert", first, last)
     upsert_daily_table(tables.read_history(spark, tables_dir), path, as_date(yesterday), backfill_days)
-    return read_or_empty(spark, path, schemas.DAILY)
+    untouched = tables.read_daily(spark, tables_dir).where(~F.col("date").between(F.lit(first), F.lit(last)))
+    return upsert.conform_daily(untouched).unionByName(read_or_empty(spark, path, schemas.DAILY))
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,5 +170,5 @@ def provisional_close(
 ) -> DataFrame:
     """Publish today's provisional daily bars unless the feed is stale or the
     day already has official rows."""
-    path = seed_daily_table(spark, tables_dir, "daily_provisional")
+    path = seed_daily_table(spark, tables_dir, "daily_provisional", clock.today, clock.today)
     return publish_provisional(live_rows(spark, tables_dir), path, clock.today, clock.now, max_staleness_minutes)

@@ -114,11 +114,9 @@ def stage(df, label: str = "stage", path: str | None = None):
 
 
 def spread(df):
-    """Spread rows over the cluster before CPU-heavy per-row work (JSON or ZIP
-    decoding) when the input arrived in fewer partitions than there are task
-    slots, as with a few large landed files. Inputs already split finer are
-    left alone, so many-file landings pay no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Spread raw messages over the cluster before they are parsed.
+
+    A landed file can hold all its rows in one row group, which one task would
+    then parse alone.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

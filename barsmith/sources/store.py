@@ -8,6 +8,7 @@ row groups. Files are zstd-compressed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.session import delete_own_folder, folder_names, path_exists
@@ -25,12 +26,11 @@ def write_partitioned(
     """Write ``df`` partitioned by ``partition_by``.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` (an upsert
-    of whole days); otherwise ``overwrite`` replaces the table. Rows are range
-    partitioned on the partition key then the sort key, which bounds the size
-    of each file even when one day or one symbol dominates.
+    of whole days); otherwise ``overwrite`` replaces the table. Rows are brought
+    together by the partition key; adaptive execution splits large days and joins
+    small ones, which bounds the size and the number of files.
     """
-    keys = [partition_by, *sort_by]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by, *sort_by)
     writer = (
         out.write.mode(mode)
         .option("compression", "zstd")

@@ -329,7 +329,7 @@ def stream_provisional_close(
     from barsmith.plans.daily import seed_daily_table
 
     root = root or run_folder(spark, "stream_provisional")
-    daily_path = seed_daily_table(spark, tables_dir, "daily_stream_provisional")
+    daily_path = seed_daily_table(spark, tables_dir, "daily_stream_provisional", day, day)
     cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc) - dt.timedelta(
         seconds=lead_seconds
     )

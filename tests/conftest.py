@@ -67,7 +67,7 @@ def _norm(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"
     return v
 
 

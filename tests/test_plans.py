@@ -6,6 +6,10 @@ import io
 import pytest
 
 from barsmith.plans import analytics, daily, history
+from barsmith.streaming import expected_sql as stream_sql
+from barsmith.streaming import services
+
+from conftest import assert_same_rows, duck
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -57,3 +61,29 @@ def test_projections_are_pruned(spark, sf_dir):
 def test_relational_jobs_run_without_python(spark, sf_dir, job):
     text = plan_text(job(spark, sf_dir))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_wide_matrix_holds_every_stored_cell(spark, sf_dir):
+    cells = {(r.date, s): v for r in analytics.wide_matrix(spark, sf_dir).collect() for s, v in r["values"].items()}
+    stored = duck(sf_dir).sql(
+        "SELECT date, symbol, close FROM daily_store WHERE date BETWEEN DATE '2025-05-01' AND DATE '2025-05-28'"
+    ).fetchall()
+    assert cells == {(day, symbol): close for day, symbol, close in stored} and cells
+
+
+def test_user_sql_reads_the_stored_tables(spark, sf_dir):
+    text = "SELECT symbol, count(*) AS n FROM live_bars WHERE num_trades >= :least GROUP BY symbol"
+    got = history.sql_query(spark, sf_dir, text, {"least": 2}).collect()
+    assert_same_rows(got, duck(sf_dir).sql(text.replace(":least", "2")).fetchall())
+    assert got
+
+
+def test_hooks_receive_all_ticks_closed_bars_and_backfilled_bars(spark, sf_dir):
+    calls = services.stream_hooks(spark, sf_dir).collect()
+
+    def count(sql: str) -> int:
+        return duck(sf_dir).sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+
+    assert sum(r.rows for r in calls if r.hook == "tick") == count(stream_sql.STREAM_TICKS_SQL)
+    assert sum(r.rows for r in calls if r.hook == "bar" and r.batch_id >= 0) == count(stream_sql.CLOSED_BARS_SQL)
+    assert sum(r.rows for r in calls if r.batch_id == -1) == count(stream_sql.BACKFILLED_BARS_SQL) > 0

@@ -90,7 +90,7 @@ def test_provisional_close_writes_when_fresh(spark, tmp_path):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     live = daily.live_rows(spark, tables_dir)
     newest = live.agg(F.max("open_time")).first()[0].replace(tzinfo=dt.timezone.utc)
-    path = daily.seed_daily_table(spark, tables_dir, "provisional_test")
+    path = daily.seed_daily_table(spark, tables_dir, "provisional_test", newest.date(), newest.date())
     rows = daily.publish_provisional(live, path, newest.date(), newest + dt.timedelta(minutes=5))
     got = rows.collect()
     assert got and all(r.written and r.provisional for r in got)
