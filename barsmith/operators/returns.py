@@ -128,56 +128,50 @@ _PAIR_SCHEMA = T.StructType(
 
 
 def _pair_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pairwise-complete sums for every symbol pair over one block of dates.
+    """Pairwise-complete sums over one block of dates, for the pairs of a symbol of
+    group ``i`` with one of group ``j``.
 
     With M the presence matrix (dates x symbols) and X the returns with zeros
-    where absent, the sums over the dates both symbols have are
-    n = M'M, sa = X'M, saa = (X*X)'M and sab = X'X.
+    where absent, the sums over the dates both symbols have are products of the
+    two groups' columns: n = M'M, sa = X'M, saa = (X*X)'M and sab = X'X.
     """
-    pdf = pdf.dropna(subset=["ret"])
-    if pdf.empty:
-        return pd.DataFrame({f.name: [] for f in _PAIR_SCHEMA.fields})
+    i, j = pdf["i"].iloc[0], pdf["j"].iloc[0]
     wide = pdf.pivot_table(index="date", columns="symbol", values="ret", aggfunc="first")
-    names = np.array(sorted(wide.columns))
-    wide = wide[names]
-    m = wide.notna().to_numpy(dtype=np.float64)
-    x = wide.fillna(0.0).to_numpy(dtype=np.float64)
-    n = m.T @ m
-    sa = x.T @ m
-    saa = (x * x).T @ m
-    sab = x.T @ x
-    ia, ib = np.triu_indices(len(names), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame(
-        {
-            "symbol_a": names[ia],
-            "symbol_b": names[ib],
-            "n": n[ia, ib].astype(np.int64),
-            "sa": sa[ia, ib],
-            "sb": sa[ib, ia],
-            "saa": saa[ia, ib],
-            "sbb": saa[ib, ia],
-            "sab": sab[ia, ib],
-        }
-    )
-
-
-def return_correlation(rets: DataFrame, dates_per_block: int = 64) -> DataFrame:
+    names = wide.columns.to_numpy()
+    own = pdf.drop_duplicates("symbol").set_index("symbol")["own"][names].to_numpy()
+    present = wide.notna().to_numpy(dtype=np.float64)
+    value = wide.fillna(0.0).to_numpy(dtype=np.float64)
+    (ma, xa, left), (mb, xb, right) = [(present[:, own == g], value[:, own == g], names[own == g]) for g in (i, j)]
+    n = ma.T @ mb
+    ordered = left[:, None] < right[None, :]
+    at = np.nonzero((n > 0) & (ordered | (i != j)))
+    ordered = ordered[at]
+    sums = {"sa": xa.T @ mb, "sb": ma.T @ xb, "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb)}
+    a, b = left[at[0]], right[at[1]]
+    out = {"symbol_a": np.where(ordered, a, b), "symbol_b": np.where(ordered, b, a), "n": n[at].astype(np.int64)}
+    for first, second in (("sa", "sb"), ("saa", "sbb")):
+        out[first] = np.where(ordered, sums[first][at], sums[second][at])
+        out[second] = np.where(ordered, sums[second][at], sums[first][at])
+    return pd.DataFrame(out | {"sab": (xa.T @ xb)[at]})[_PAIR_SCHEMA.fieldNames()]
+
+
+def return_correlation(rets: DataFrame, dates_per_block: int = 64, symbol_groups: int = 8) -> DataFrame:
     """Pearson correlation of every symbol pair over the dates both have a
     return, rounded half-even to 2 places; null under 2 dates or when either
     series is constant there.
 
-    Dates are cut into blocks; each block's pairwise sums come from two small
-    matrix products (Arrow-batched pandas), and the per-block sums are added by
-    a partial aggregation. No per-date self-join is made.
+    Dates are cut into blocks and symbols into groups. Each block and pair of
+    groups is a task, whose pairwise sums come from a few small matrix products
+    (Arrow-batched pandas); the sums of the blocks are added by a partial
+    aggregation. No per-date self-join is made.
     """
-    blocks = rets.where(F.col("ret").isNotNull()).withColumn(
-        "_block", F.floor(F.unix_date("date") / dates_per_block)
-    )
-    partial = blocks.groupBy("_block").applyInPandas(
-        lambda pdf: _pair_moments(pdf[["date", "symbol", "ret"]]), _PAIR_SCHEMA
+    own = F.pmod(F.xxhash64("symbol"), F.lit(symbol_groups)).cast("int")
+    placed = rets.where(F.col("ret").isNotNull() & ~F.isnan("ret")).select(
+        "date", "symbol", "ret", F.floor(F.unix_date("date") / dates_per_block).alias("block"), own.alias("own"),
+        F.explode(F.sequence(F.lit(0), F.lit(symbol_groups - 1))).alias("other"),
     )
+    tasks = placed.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    partial = tasks.groupBy("block", "i", "j").applyInPandas(lambda pdf: _pair_moments(pdf), _PAIR_SCHEMA)
     sums = partial.groupBy("symbol_a", "symbol_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
     )

@@ -8,24 +8,6 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions.bars import ohlcv_aggregates, utc_date, valid_time, vwap
 
-# Independent statement of the daily rollup, used to check the Spark plan.
-DAILY_BARS_SQL = """
-SELECT CAST(open_time AT TIME ZONE 'UTC' AS DATE) AS date,
-       symbol,
-       arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
-       max(high) AS high,
-       min(low) AS low,
-       arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
-       sum(volume) AS volume,
-       sum(quote_volume) AS quote_volume,
-       CAST(sum(num_trades) AS BIGINT) AS num_trades,
-       CASE WHEN sum(volume) > 0 THEN sum(quote_volume) / sum(volume) END AS vwap,
-       false AS provisional
-FROM bars_1m
-WHERE year(open_time AT TIME ZONE 'UTC') BETWEEN 1900 AND 9999
-GROUP BY 1, 2
-"""
-
 
 def valid_bars(bars: DataFrame) -> DataFrame:
     """Bars whose open_time has a year in 1900..9999."""

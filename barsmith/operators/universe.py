@@ -1,9 +1,8 @@
 """Liquid universes as of any set of dates, computed in one job.
 
-Every per-date quantity is keyed by ``as_of``: a daily liquidity row is
-copied to each as-of date whose window holds it (a bounded fan-out of
-``lookback + buffer`` copies of a small ``symbols x days`` table), so many
-universes come from the same shuffles instead of a loop of jobs.
+Every per-date quantity is keyed by ``as_of``: each requested date is expanded to
+the days of its window, and daily liquidity rows join those that hold them. Many
+universes so come from the same shuffles instead of a loop of jobs.
 """
 
 from __future__ import annotations
@@ -26,11 +25,12 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def fan_out(liquidity: DataFrame, as_of: DataFrame, span_days: int) -> DataFrame:
-    """Copies of each daily row for every as-of date in ``[date, date + span]``."""
-    copies = liquidity.withColumn(
-        "as_of", F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), span_days)))
-    )
-    return copies.join(F.broadcast(as_of), "as_of", "inner")
+    """The daily rows of ``[as_of - span, as_of]`` for every as-of date.
+
+    The broadcast side has ``span_days + 1`` rows for each date that was asked for.
+    """
+    windows = as_of.select("as_of", F.explode(F.sequence(F.date_sub("as_of", span_days), F.col("as_of"))).alias("date"))
+    return liquidity.join(F.broadcast(windows), "date")
 
 
 def _log_calendar_vol(window: DataFrame, periods_per_year: int) -> DataFrame:

@@ -14,7 +14,7 @@ from barsmith.clock import SNAPSHOT_CLOCK, Clock, as_date
 from barsmith.functions.bars import utc_date
 from barsmith.operators import rollups, upsert
 from barsmith.operators.live import live_view
-from barsmith.session import path_exists, run_folder, stage
+from barsmith.session import path_exists, run_folder, stage, temporary_tables
 from barsmith.sources import tables
 from barsmith.sources.store import read_or_empty, write_partitioned
 
@@ -69,8 +69,8 @@ def upsert_daily_table(
     stored_touched = stored.join(touched, "date", "left_semi")
     merged = upsert.merge_daily(stored_touched, fresh)
     # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = stage(merged)
-    write_partitioned(merged, daily_path, mode="overwrite", dynamic=True)
+    with temporary_tables(spark):
+        write_partitioned(stage(merged), daily_path, mode="overwrite", dynamic=True)
 
 
 def seed_daily_table(

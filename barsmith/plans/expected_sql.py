@@ -398,7 +398,7 @@ WHERE quote_asset = 'USDT' AND status = 'TRADING' AND contract_type = 'PERPETUAL
   AND regexp_full_match(symbol, '[A-Za-z0-9]+')
 """
 
-_DAILY_ROLLUP = f"""
+DAILY_BARS_SQL = f"""
 SELECT {UTC_DAY} AS date, symbol,
        arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
        max(high) AS high, min(low) AS low,
@@ -412,7 +412,7 @@ GROUP BY 1, 2
 
 DAILY_BARS_UPSERT_SQL = f"""
 WITH fresh AS (
-  SELECT * FROM ({_DAILY_ROLLUP}) WHERE date BETWEEN DATE '2025-05-16' AND DATE '2025-05-29'),
+  SELECT * FROM ({DAILY_BARS_SQL}) WHERE date BETWEEN DATE '2025-05-16' AND DATE '2025-05-29'),
 old AS (
   SELECT DISTINCT date, symbol, open, high, low, close, volume, quote_volume, num_trades, vwap,
          coalesce(provisional, false) AS provisional
@@ -667,7 +667,7 @@ FROM t LEFT JOIN c ON c.symbol = t.symbol
 """
 
 OPEN_VOLUME_SIGNALS_SQL = f"""
-WITH official AS (SELECT date, symbol, open, close, volume FROM ({_DAILY_ROLLUP})),
+WITH official AS (SELECT date, symbol, open, close, volume FROM ({DAILY_BARS_SQL})),
 d AS (
   SELECT * FROM official
   UNION ALL
@@ -695,7 +695,7 @@ FROM r LEFT JOIN v ON v.date = r.date AND v.symbol = r.symbol LEFT JOIN k ON k.d
 
 DAILY_FROM_RESAMPLED_SQL = f"""
 SELECT d.* EXCLUDE (provisional), b.buckets, true AS matches
-FROM ({_DAILY_ROLLUP}) d
+FROM ({DAILY_BARS_SQL}) d
 JOIN (SELECT {UTC_DAY} AS date, symbol, count(DISTINCT epoch_us(open_time) // 1800000000) AS buckets
       FROM bars_1m WHERE {VALID} GROUP BY 1, 2) b ON b.date = d.date AND b.symbol = d.symbol
 """

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _FALLBACK_DIR: dict[int, str] = {}
+#: Folders staged inside the current ``temporary_tables`` block; none outside of one.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def ship_code() -> None:
@@ -95,18 +100,39 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stage`` writes inside the block, without a path of its own, when the block ends.
+
+    Results that jobs return may still read those tables, so write them inside the
+    block too.
+    """
+    made: list[str] = []
+    token = _STAGED.set(made)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in made:
+            delete_own_folder(spark, path)
+
+
 def stage(df, label: str = "stage", path: str | None = None):
     """Materialise ``df`` as Parquet and read it back.
 
     Cuts the lineage (for instance before overwriting the files a plan reads)
     while computing the plan once; executors that are lost afterwards do not
     force a recomputation. Without ``path`` a new folder under the shared
-    folder is used; long-running services pass a fixed ``path`` of their own,
-    which each call overwrites, so scratch does not grow with every batch.
+    folder is used, which ``temporary_tables`` can remove; long-running services
+    pass a fixed ``path`` of their own, which each call overwrites, so scratch does
+    not grow with every batch.
     """
     spark = df.sparkSession
     if path is None:
         path = f"{shared_dir(spark)}/barsmith-stage/{label}-{uuid.uuid4().hex[:12]}"
+        made = _STAGED.get()
+        if made is not None:
+            made.append(path)
         df.write.mode("errorifexists").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)

@@ -19,7 +19,7 @@ from barsmith import schemas
 from barsmith.clock import SNAPSHOT_CLOCK, Clock
 from barsmith.functions.bars import ohlcv_aggregates, utc_date, vwap
 from barsmith.operators.sequence import latest_n
-from barsmith.session import is_folder, path_exists, run_folder, stage
+from barsmith.session import is_folder, path_exists, run_folder, stage, temporary_tables
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import VersionedTable, read_or_empty, write_partitioned
 from barsmith.streaming import feed, gaps
@@ -298,9 +298,10 @@ class ProvisionalCloser:
                 .withColumn("provisional", F.lit(True))
                 .select(*PROVISIONAL.fieldNames())
             )
-            rows = stage(rows)
-            rows.write.mode("overwrite").parquet(self.published_path)
-            write_partitioned(rows.drop("last_bar"), self.daily_path, mode="overwrite", dynamic=True)
+            with temporary_tables(self.spark):
+                rows = stage(rows)
+                rows.write.mode("overwrite").parquet(self.published_path)
+                write_partitioned(rows.drop("last_bar"), self.daily_path, mode="overwrite", dynamic=True)
         else:
             log.info("provisional close for %s skipped", self.day)
         self.spark.createDataFrame([(self.day, publish)], "date date, published boolean").write.mode(

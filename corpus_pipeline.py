@@ -3,7 +3,7 @@
 Each stage takes what the one before kept, does one job on all of it and hands on
 documents with the same columns; the last adds how often a document goes into
 the mix. Results are written between stages, so a lost executor costs at most
-the work of one.
+the work of one; they and a stage's own tables go once the next result is written.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import decontamination, line_dedup, mixing, near_duplicates, quality_rules
-from barsmith.llm.scratch import read, written
+from barsmith.llm.scratch import read
+from barsmith.session import delete_own_folder, run_folder, stage, temporary_tables
 
 
 def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -65,7 +66,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
-    docs = read(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), "corpus")
+    docs, before = read(spark, tables_dir, "documents"), None
+    for _, step in STAGES:
+        path = run_folder(spark, "corpus")
+        with temporary_tables(spark):
+            docs = stage(step(spark, docs, tables_dir), path=path)
+        if before:
+            delete_own_folder(spark, before)
+        before = path
     return docs

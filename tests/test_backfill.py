@@ -105,3 +105,29 @@ def test_good_rows_beside_malformed_ones_and_unreadable_archives(spark):
     blobs = [good, bytes(encrypted), bytes(method), bytes(broken), good[:50], b"", None]
     archives = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "archive_id int, content binary")
     assert {r.archive_id for r in decode_lines(archives).collect()} == {0}
+
+
+def test_decoding_keeps_every_line_and_writes_each_verdict(spark, tmp_path):
+    """Made-up archives: one with a line without a readable time, one that fails its checksum."""
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as z:
+        z.writestr("a.csv", "60000,1,2,0.5,1.5,10,119999,15,3,4,6,0\nlater,1,2,0.5,1.5,10,119999,15,3,4,6,0\n")
+    day = dt.date(2025, 5, 1)
+    rows = [(1, "A", day, "a.zip", held.getvalue(), None), (2, "B", day, "b.zip", held.getvalue(), "00  b.zip")]
+    spark.createDataFrame(
+        rows, "archive_id long, symbol string, trade_date date, file_name string, content binary, checksum_text string"
+    ).selectExpr("*", "current_timestamp() landed_at").write.parquet(str(tmp_path / "archives.parquet"))
+    got = ingest.decode_archives(spark, str(tmp_path), str(tmp_path / "status")).collect()
+    assert [r.archive_id for r in got] == [1, 1] and sum(r.open_time is None for r in got) == 1
+    status = {r.archive_id: r.status for r in spark.read.parquet(str(tmp_path / "status")).collect()}
+    assert status == {1: "ok", 2: "bad_checksum"}
+
+
+def test_staged_tables_go_when_their_block_ends(spark):
+    from barsmith.session import folder_names, shared_dir, stage, temporary_tables
+
+    staged = lambda: {n for n in folder_names(spark, f"{shared_dir(spark)}/barsmith-stage") if n.startswith("block-")}
+    kept = stage(spark.range(3), "block-kept")
+    with temporary_tables(spark):
+        assert stage(spark.range(5), "block-gone").count() == 5 and len(staged()) == 2
+    assert len(staged()) == 1 and kept.count() == 3

@@ -201,6 +201,18 @@ def test_correlation_matches_pandas_pairwise(spark):
     assert got[("A", "FLAT")][1] is None
 
 
+def test_correlation_does_not_depend_on_the_grouping_of_symbols(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    days = [dt.date(2025, 5, 1) + dt.timedelta(days=d) for d in range(20)]
+    rows = [(d, f"S{k}", float(rng.normal())) for d in days for k in range(15) if rng.random() < 0.8]
+    df = spark.createDataFrame(rows, "date date, symbol string, ret double")
+    whole = sorted(returns.return_correlation(df, symbol_groups=1).collect())
+    assert len(whole) == 15 * 14 // 2 and all(r.symbol_a < r.symbol_b for r in whole)
+    assert sorted(returns.return_correlation(df, dates_per_block=7, symbol_groups=4).collect()) == whole
+
+
 def test_calendar_returns_leave_holes_null(spark):
     rows = [
         ("A", dt.date(2025, 5, 1), 10.0), ("A", dt.date(2025, 5, 2), 11.0), ("A", dt.date(2025, 5, 3), 12.1),
