@@ -34,6 +34,12 @@ def utc_date(c: str | Column = "open_time") -> Column:
     return F.to_date(col(c))
 
 
+def parse_number(text: Column) -> Column:
+    """Text as a double; null unless it is a finite number."""
+    value = F.trim(text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, null when either is null or den is zero; never NaN or infinite."""
     d = col(den)

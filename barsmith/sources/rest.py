@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.bars import parse_number
 from barsmith.functions.epochs import epoch_to_millis, parse_epoch
 
 
-def _number(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per well-formed kline row of each page, kept when it lies in
     the page's request ``[start_ms, end_ms)``: ``start_ms <= open_time`` and
@@ -30,15 +27,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "page_id", "symbol", "start_ms", "end_ms", "fetched_at",
         open_ms.alias("_open_ms"),
         close_ms.alias("_close_ms"),
-        _number(F.get(r, 1)).alias("open"),
-        _number(F.get(r, 2)).alias("high"),
-        _number(F.get(r, 3)).alias("low"),
-        _number(F.get(r, 4)).alias("close"),
-        _number(F.get(r, 5)).alias("volume"),
-        _number(F.get(r, 7)).alias("quote_volume"),
-        _number(F.get(r, 8)).try_cast("bigint").alias("num_trades"),
-        _number(F.get(r, 9)).alias("taker_buy_base_volume"),
-        _number(F.get(r, 10)).alias("taker_buy_quote_volume"),
+        parse_number(F.get(r, 1)).alias("open"),
+        parse_number(F.get(r, 2)).alias("high"),
+        parse_number(F.get(r, 3)).alias("low"),
+        parse_number(F.get(r, 4)).alias("close"),
+        parse_number(F.get(r, 5)).alias("volume"),
+        parse_number(F.get(r, 7)).alias("quote_volume"),
+        parse_number(F.get(r, 8)).try_cast("bigint").alias("num_trades"),
+        parse_number(F.get(r, 9)).alias("taker_buy_base_volume"),
+        parse_number(F.get(r, 10)).alias("taker_buy_quote_volume"),
     )
     inside = (F.col("_open_ms") >= F.col("start_ms")) & (F.col("_close_ms") < F.col("end_ms"))
     return (

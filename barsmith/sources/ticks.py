@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.bars import parse_number
 from barsmith.functions.epochs import epoch_to_timestamp, parse_epoch
 
 KLINE_KEYS = ["t", "T", "s", "o", "h", "l", "c", "v", "q", "n", "V", "Q", "x"]
@@ -22,13 +23,18 @@ SNAPSHOT_COLUMNS = [
 ]
 
 # The message shape: an optional "data" wrapper around the event, and the
-# running bar "k" as a case-sensitive map. Text that is not JSON fills
-# "_corrupt_record" instead.
-MESSAGE_SCHEMA = "struct<data: struct<k: map<string,string>>, k: map<string,string>, _corrupt_record: string>"
+# running bar "k" as a case-sensitive map.
+MESSAGE_SCHEMA = "struct<data: struct<k: map<string,string>>, k: map<string,string>>"
 
 
-def _number(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
+def read_message(payload: Column) -> Column:
+    """The parsed ``message`` of a payload and ``whole``, which is null unless all of the text is JSON.
+
+    The JSON reader ignores what follows a value. So the payload is read as one
+    field of an object, and the text is whole if the next field is found too.
+    """
+    text = F.concat(F.lit('{"message":'), payload, F.lit(',"whole":1}'))
+    return F.from_json(text, f"struct<message: {MESSAGE_SCHEMA}, whole: int>")
 
 
 def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload: bool = True) -> DataFrame:
@@ -40,27 +46,26 @@ def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload:
     JSON parse inlined into every use of it. With ``keep_payload=False`` the
     raw text is kept only for rejected messages.
     """
-    parsed = F.from_json(F.col(payload), MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_m")))))
-    k = F.coalesce(F.col("_m.data.k"), F.col("_m.k"))
+    staged = messages.select("*", F.inline(F.array(F.struct(read_message(F.col(payload)).alias("_m")))))
+    k = F.coalesce(F.col("_m.message.data.k"), F.col("_m.message.k"))
     complete = F.lit(True)
     for key in KLINE_KEYS:
         complete = complete & k.getItem(key).isNotNull()
-    invalid = F.col(payload).isNull() | F.col("_m").isNull() | F.col("_m._corrupt_record").isNotNull()
+    invalid = F.col("_m.message").isNull() | F.col("_m.whole").isNull()
     reason = F.when(invalid, "invalid_json").when(k.isNull(), "no_kline").when(~complete, "missing_field")
     typed = [
         k.getItem("s").alias("symbol"),
         epoch_to_timestamp(parse_epoch(k.getItem("t"))).alias("open_time"),
         epoch_to_timestamp(parse_epoch(k.getItem("T"))).alias("close_time"),
-        _number(k.getItem("o")).alias("open"),
-        _number(k.getItem("h")).alias("high"),
-        _number(k.getItem("l")).alias("low"),
-        _number(k.getItem("c")).alias("close"),
-        _number(k.getItem("v")).alias("volume"),
-        _number(k.getItem("q")).alias("quote_volume"),
-        _number(k.getItem("n")).try_cast("bigint").alias("num_trades"),
-        _number(k.getItem("V")).alias("taker_buy_base_volume"),
-        _number(k.getItem("Q")).alias("taker_buy_quote_volume"),
+        parse_number(k.getItem("o")).alias("open"),
+        parse_number(k.getItem("h")).alias("high"),
+        parse_number(k.getItem("l")).alias("low"),
+        parse_number(k.getItem("c")).alias("close"),
+        parse_number(k.getItem("v")).alias("volume"),
+        parse_number(k.getItem("q")).alias("quote_volume"),
+        parse_number(k.getItem("n")).try_cast("bigint").alias("num_trades"),
+        parse_number(k.getItem("V")).alias("taker_buy_base_volume"),
+        parse_number(k.getItem("Q")).alias("taker_buy_quote_volume"),
         F.lower(F.trim(k.getItem("x"))).try_cast("boolean").alias("is_closed"),
     ]
     carried = [

@@ -238,3 +238,16 @@ def test_exact_quantiles_with_a_dominant_value_match_numpy(spark):
     assert got["count"] == 1000
     for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
         assert math.isclose(got[name], float(np.quantile(clean, q)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_messages_count_only_if_all_their_text_is_json(spark):
+    """Made-up messages, damaged on purpose."""
+    from barsmith.sources import ticks
+
+    k = '{"t":60000,"T":119999,"s":"A","o":"NaN","h":"2","l":"1","c":"1.5","v":"1","q":"2","n":3,"V":"1","Q":"1","x":true}'
+    good = [f'{{"k":{k}}}', f'{{"data":{{"k":{k}}}}}', f'{{"data":5,"k":{k}}}', f'{{"data":null,"k":{k}}} ']
+    bad = [f"{good[0]}{rest}" for rest in (" trailing", "{}", "}", "]", ",5")] + [good[0][:-1], f"[{good[0]}]", "", "5", None]
+    messages = spark.createDataFrame(list(enumerate([*good, *bad, "{}"])), "msg_id long, payload string")
+    got = {r.msg_id: r for r in ticks.parse_messages(messages).collect()}
+    assert all(got[i].reject_reason is None and got[i].close == 1.5 and got[i].open is None for i in range(4))
+    assert [got[i].reject_reason for i in range(4, len(got))] == ["invalid_json"] * len(bad) + ["no_kline"]
