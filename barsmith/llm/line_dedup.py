@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.scratch import read, written
 
 SKETCH_BITS = 12
+HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -36,23 +37,22 @@ def without_shared_lines(
 ) -> DataFrame:
     """Every document without the lines that ``min_sites`` sites or more share.
 
-    Where such lines make up more than half of a text, the text is itself a copy
-    and not a page with boilerplate: it stays whole, for document deduplication
-    to judge. Lines without a word stay. Returns ``id_col, clean_text, n_lines,
+    A text without any line of its own is itself a copy and not a page with
+    boilerplate: it stays whole, for document deduplication to judge. Lines
+    without a word stay and do not count as its own. Returns ``id_col, clean_text, n_lines,
     n_removed``; null texts stay null, with no lines. A null site counts as one
     site of its own. Ids are unique and not null; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(site_col).alias("_site"))
     site = F.coalesce(F.concat(F.lit("="), F.col("_site").cast("string")), F.lit(""))
     split = texts.select("_id", site.alias("site"), F.posexplode(F.split("_text", "\n")).alias("at", "content"))
-    split = split.where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
-    lines = split.select("_id", "site", "at", F.xxhash64("content").alias("line"), F.length("content").alias("size"))
+    split = split.where(F.col("content").rlike(HAS_WORD))
+    lines = split.select("_id", "site", "at", F.xxhash64("content").alias("line"))
     shared = shared_lines(lines.select("line", "site"), min_sites)
-    found = lines.join(shared, "line").groupBy("_id").agg(
-        F.collect_list("at").alias("_at"), F.sum("size").alias("_size")
-    )
+    found = lines.join(shared, "line").groupBy("_id").agg(F.collect_list("at").alias("_at"))
     joined = texts.join(found, "_id", "left")
-    joined = joined.select("_id", "_text", F.when(2 * F.col("_size") <= F.length("_text"), F.col("_at")).alias("_drop"))
+    n_worded = F.size(F.filter(F.split("_text", "\n"), lambda line: line.rlike(HAS_WORD)))
+    joined = joined.select("_id", "_text", F.when(F.size("_at") < n_worded, F.col("_at")).alias("_drop"))
     rest = F.filter(F.split("_text", "\n"), lambda line, i: ~F.array_contains("_drop", i))
     return joined.select(
         F.col("_id").alias(id_col),

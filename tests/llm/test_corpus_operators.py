@@ -117,6 +117,14 @@ def test_shared_lines_go_and_copied_documents_stay(spark):
     assert few.where("n_removed > 0").count() == 0
 
 
+def test_shared_lines_go_from_short_pages_too(spark):
+    shared = ["All rights reserved by the owners of this site.", "Subscribe to our newsletter for more."]
+    texts = ["\n".join([f"Own {i}", "", *shared]) for i in range(12)] + ["\n".join([shared[0], " ", shared[1]])]
+    rows = {r.doc_id: r for r in line_dedup.without_shared_lines(table(spark, texts, source=[f"s{i}" for i in range(13)])).collect()}
+    assert all(rows[i].clean_text == f"Own {i}\n" and rows[i].n_removed == 2 for i in range(12))
+    assert rows[12].clean_text == texts[12] and rows[12].n_removed == 0
+
+
 def test_subset_sums_are_exact():
     for seed in range(30):
         r = random.Random(seed)
