@@ -12,6 +12,9 @@ without sending the text itself:
    strings of one length give, extended backwards by a byte, those of the next,
    and so common-prefix lengths in increasing order. The search stops at
    ``length``: rows without a value by then share at least that much.
+3. An anchor of very many different pieces would make a shard too large. Their
+   windows are hashed where the texts are and only counted, so that no task needs
+   the text around a common passage from all documents.
 """
 
 from __future__ import annotations
@@ -31,9 +34,9 @@ from barsmith.llm.suffixes import packed, suffix_order
 ANCHOR_BYTES = 32
 #: Bytes of text that are indexed together.
 SHARD_BYTES = 2 << 20
-#: Different pieces with one anchor beyond which they are dealt out by more of their bytes.
+#: Different pieces with one anchor, or windows in as many lengths of a window, beyond which windows are counted by hash.
 COMMON_ANCHOR = 10_000
-#: Windows that stay together when they are dealt out so.
+#: Windows of such pieces that stay together at most, until they prove to have an equal elsewhere.
 SPLIT_WINDOWS = 32
 
 
@@ -138,33 +141,67 @@ def _cut_pieces(length: int, anchor: int):
 
 
 def _piece_texts(length: int):
-    """The bytes of the pieces asked for of each text, in rows that hold all windows with equal ``deal``."""
+    """The bytes of the pieces asked for of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             texts = hashing.text_bytes(batch.column("text"))
-            found = []
-            for text, asked in zip(texts, batch.column("asked").to_pylist()):
-                for p in asked:
-                    own = text[p["first"] : p["first"] + p["n"] - 1 + length]
-                    if p["common"]:
-                        _, first, n, deal, _, _ = pieces([own], length, length - SPLIT_WINDOWS + 1)
-                        for a, k, d in zip(first.tolist(), n.tolist(), deal.view(np.int64).tolist()):
-                            found.append((d, p, a, own[a : a + k - 1 + length]))
-                    else:
-                        found.append((p["key"], p, 0, own))
+            found = [
+                (p, text[p["first"] : p["first"] + p["n"] - 1 + length])
+                for text, asked in zip(texts, batch.column("asked").to_pylist()) for p in asked
+            ]
             yield pa.record_batch({
-                "deal": pa.array([d for d, _, _, _ in found], pa.int64()),
-                **{c: pa.array([p[c] for _, p, _, _ in found], pa.int64()) for c in ("key", "content", "n")},
-                "at": pa.array([at for _, _, at, _ in found], pa.int64()),
-                "bytes": pa.array([b for _, _, _, b in found], pa.binary()),
+                **{c: pa.array([p[c] for p, _ in found], pa.int64()) for c in ("key", "content", "n")},
+                "bytes": pa.array([b for _, b in found], pa.binary()),
             })
 
     return run
 
 
+def _window_hashes(length: int):
+    """The pieces asked for of each text, cut into runs of windows that share nearly all bytes, with a hash of each window."""
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            texts, asked = hashing.text_bytes(batch.column("text")), batch.column("asked")
+            for part in hashing.blocks(texts):
+                found = []
+                for text, wanted in zip(texts[part], asked[part.start : part.stop].to_pylist()):
+                    for p in wanted:
+                        own = text[p["first"] : p["first"] + p["n"] - 1 + length]
+                        _, at, _, deal, same, again = pieces([own], length, length - SPLIT_WINDOWS + 1)
+                        begin = np.arange(p["n"])
+                        windows = hashing.Spans(np.frombuffer(own, np.uint8)).hashes(begin, begin + length).view(np.int64)
+                        runs = zip(at.tolist(), deal.view(np.int64).tolist(), same.view(np.int64).tolist(), again.tolist(), np.split(windows, at[1:]))
+                        found += [(p["key"], p["content"], p["n"], *r) for r in runs]
+                names = ["key", "content", "n", "at", "deal", "same", "again", "windows"]
+                kinds = [*[pa.int64()] * 6, pa.bool_(), pa.list_(pa.int64())]
+                yield pa.record_batch([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
+
+    return run
+
+
+def counted_repeats(runs: DataFrame) -> DataFrame:
+    """Repeated windows ``key, content, n, low, high`` of the rows of ``_window_hashes``.
+
+    Equal windows are in runs of one ``deal``. If all runs of it are equal, they
+    are repeated throughout; otherwise their windows are counted one by one.
+    """
+    deals = runs.groupBy("deal").agg(
+        F.count("*").alias("copies"), F.max("again").alias("inside"), (F.min("same") == F.max("same")).alias("equal")
+    )
+    deals = deals.where("copies > 1 or inside").select("deal", (F.col("equal") & (F.col("copies") > 1)).alias("whole"))
+    known = runs.join(deals, "deal")
+    piece = ["key", "content", "n"]
+    whole = known.where("whole").select(*piece, F.col("at").alias("low"), (F.col("at") + F.size("windows")).alias("high"))
+    windows = known.where("not whole").select(*piece, "at", F.posexplode("windows").alias("i", "window"))
+    repeated = windows.groupBy("window").agg(F.count("*").alias("copies")).where("copies > 1").select("window")
+    low = F.col("at") + F.col("i")
+    return whole.union(windows.join(repeated, "window").select(*piece, low.alias("low"), (low + 1).alias("high")))
+
+
 def _search(length: int):
-    """Repeated windows of the pieces of each shard; batches come in order of ``deal``."""
+    """Repeated windows of the pieces of each shard; batches come in order of ``key``."""
 
     def shard(rows: list[pa.RecordBatch]):
         table = pa.Table.from_batches(rows)
@@ -181,23 +218,22 @@ def _search(length: int):
         windows[begins[:-1] + sizes - length + 1] -= 1
         low, high = _runs(found & (np.cumsum(windows)[:-1] > 0))
         owner = np.searchsorted(begins, low, side="right") - 1
-        shift = table.column("at").to_numpy()[owner] - begins[owner]
         rows = table.select(["key", "content", "n"]).take(pa.array(owner))
-        rows = rows.append_column("low", pa.array(low + shift)).append_column("high", pa.array(high + shift))
+        rows = rows.append_column("low", pa.array(low - begins[owner])).append_column("high", pa.array(high - begins[owner]))
         return rows.combine_chunks().to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]):
         held, size, last = [], 0, None
         for batch in batches:
-            deal = batch.column("deal").to_numpy()
+            key = batch.column("key").to_numpy()
             ends = np.concatenate([[0], np.cumsum([len(b) for b in batch.column("bytes").to_pylist()])])
-            starts = [0, *(np.flatnonzero(deal[1:] != deal[:-1]) + 1).tolist(), len(deal)]
+            starts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
             for a, b in zip(starts, starts[1:]):
-                if size >= SHARD_BYTES and deal[a] != last:
+                if size >= SHARD_BYTES and key[a] != last:
                     yield from shard(held)
                     held, size = [], 0
                 held.append(batch.slice(a, b - a))
-                size, last = size + ends[b] - ends[a], deal[a]
+                size, last = size + ends[b] - ends[a], key[a]
         if held:
             yield from shard(held)
 
@@ -249,20 +285,24 @@ def without_repeats(
     distinct = found.groupBy(*same).agg(
         F.count("*").alias("copies"), F.min_by("first", F.struct("id", "first")).alias("first"), F.min("id").alias("id"), F.max("again").alias("again")
     )
-    distinct = distinct.withColumn("variants", F.count("*").over(Window.partitionBy("key")))
-    shared = written(distinct.where("copies > 1 or variants > 1 or again"), "shared")
+    by_key = Window.partitionBy("key")
+    distinct = distinct.withColumns({"variants": F.count("*").over(by_key), "windows": F.sum("n").over(by_key)})
+    is_common = (F.col("variants") > COMMON_ANCHOR) | (F.col("windows") > COMMON_ANCHOR * length)
+    shared = written(distinct.where("copies > 1 or variants > 1 or again").withColumn("common", is_common), "shared")
 
-    wanted = shared.where("variants > 1 or again").select(
-        "id", F.struct("first", "n", "key", "content", (F.col("variants") > COMMON_ANCHOR).alias("common")).alias("piece")
-    )
-    asked = wanted.groupBy("id").agg(F.collect_list("piece").alias("asked"))
-    cut = texts.join(asked, "id").select("text", "asked").mapInArrow(
-        _piece_texts(length), "deal bigint, key bigint, content bigint, n bigint, at bigint, bytes binary"
-    )
+    def cut(wanted: DataFrame, run, columns: str) -> DataFrame:
+        asked = wanted.groupBy("id").agg(F.collect_list(F.struct("first", "n", "key", "content")).alias("asked"))
+        return texts.join(asked, "id").select("text", "asked").mapInArrow(run, f"key bigint, content bigint, n bigint, {columns}")
+
+    wanted = shared.where("variants > 1 or again")
     partly = (
-        cut.repartition("deal").sortWithinPartitions("deal")
+        cut(wanted.where("not common"), _piece_texts(length), "bytes binary").repartition("key").sortWithinPartitions("key")
         .mapInArrow(_search(length), "key bigint, content bigint, n bigint, low bigint, high bigint")
     )
+    common = wanted.where("common")
+    if not common.isEmpty():
+        runs = cut(common, _window_hashes(length), "at bigint, deal bigint, same bigint, again boolean, windows array<bigint>")
+        partly = partly.union(counted_repeats(written(runs, "runs")))
     whole = shared.where("copies > 1").select(*same, F.lit(0).cast("bigint").alias("low"), F.col("n").alias("high"))
     repeated = whole.union(partly.join(whole, same, "left_anti"))
     spans = found.join(repeated, same).groupBy("id").agg(

@@ -64,15 +64,9 @@ def test_links_across_blocks_of_a_large_cluster(spark, edited, monkeypatch):
     assert sorted(near_duplicates.near_duplicates(table(spark, edited), percent=85).collect()) == sorted(whole)
 
 
-@pytest.mark.parametrize("common", [10_000, 1])
-def test_repeated_bytes_match_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr(repeated_text, "COMMON_ANCHOR", common)
-    passage = " ".join(words(30, 1))
-    texts = [f"{' '.join(words(20, i + 50))} {passage[i:]} é{i}" for i in range(6)] + ["ab" * 200, passage, passage, "", None, "kurz"]
-    length = 60
+def assert_repeats_are_cut(rows, texts, length):
     raw = [(t or "").encode() for t in texts]
     count = collections.Counter(b[i : i + length] for b in raw for i in range(len(b) - length + 1))
-    rows = repeated_text.without_repeats(table(spark, texts), length=length, anchor=16).collect()
     assert len(rows) == len(texts)
     for r in rows:
         b = raw[r.doc_id]
@@ -80,6 +74,37 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, common):
         assert bytes(r.kept) == bytes(x for k, x in enumerate(b) if k not in gone) and r.n_removed == len(gone)
 
 
+@pytest.mark.parametrize("common", [10_000, 1])
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_text, "COMMON_ANCHOR", common)
+    passage = " ".join(words(30, 1))
+    texts = [f"{' '.join(words(20, i + 50))} {passage[i:]} é{i}" for i in range(6)] + ["ab" * 200, passage, passage, "", None, "kurz"]
+    assert_repeats_are_cut(repeated_text.without_repeats(table(spark, texts), length=60, anchor=16).collect(), texts, 60)
+
+
+def test_no_task_indexes_all_texts_around_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "COMMON_ANCHOR", 20)
+    search = repeated_text._search
+
+    def bounded(length):
+        run = search(length)
+
+        def checked(batches):
+            pieces = collections.Counter()
+            for batch in batches:
+                pieces.update(batch.column("key").to_pylist())
+                assert max(pieces.values(), default=0) <= 20
+                yield from run(iter([batch]))
+
+        return checked
+
+    monkeypatch.setattr(repeated_text, "_search", bounded)
+    passage = "x".join(words(20, 1))[:70]
+    texts = [f"{' '.join(words(20, i + 50, 10**6))} {i} {passage} {i} {' '.join(words(20, i + 500, 10**6))}" for i in range(100, 200)]
+    rows = repeated_text.without_repeats(table(spark, texts), length=60, anchor=16).collect()
+    assert_repeats_are_cut(rows, texts, 60)
+
+
 def test_benchmark_passages_and_their_removal(spark):
     item = words(25, 777)
     texts = [" ".join(words(30, i) + item[i : i + 12] + words(5, i + 90)) for i in range(10)]
