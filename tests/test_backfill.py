@@ -131,3 +131,14 @@ def test_staged_tables_go_when_their_block_ends(spark):
     with temporary_tables(spark):
         assert stage(spark.range(5), "block-gone").count() == 5 and len(staged()) == 2
     assert len(staged()) == 1 and kept.count() == 3
+
+
+def test_epochs_of_good_rows_beside_bad_ones(spark, tmp_path):
+    """The pages are made up; two of their rows are no arrays."""
+    from barsmith.plans.ingest import normalize_epochs
+
+    pages = [(1, '[[1748563200000,"1"],"oops",{"a":1},["1748563260000","2"]]'), (2, "not json"), (3, None)]
+    spark.createDataFrame(pages, "page_id long, payload string").write.parquet(f"{tmp_path}/rest_pages.parquet")
+    spark.createDataFrame([], "msg_id long, payload string").write.parquet(f"{tmp_path}/ticks.parquet")
+    got = sorted((r.row_id, r.epoch) for r in normalize_epochs(spark, str(tmp_path)).collect())
+    assert got == [(1, 1748563200000), (1, 1748563260000)]
