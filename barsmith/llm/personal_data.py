@@ -2,15 +2,17 @@
 
 The strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; what they find always counts. Wide patterns propose further spans, such
-as credentials and numbers that miss a strict format. Boosted trees score those
-by their format and the characters before them. They learn from the corpus
-itself: spans that pass a check of their kind are positive, the others negative.
-The score from which spans count is the lowest that keeps the precision on rows
-the trees did not see.
+as credentials and numbers that miss a strict format. Those that pass a check of
+their kind, by their format or the words before them, count as well. Boosted trees
+score the others. They learn from the corpus itself: proposals that pass their
+check are positive, the others negative. The score from which a kind counts is the
+lowest that keeps the precision over all its proposals.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,16 +32,22 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BASE_KINDS = list(PATTERNS)
-#: Wide patterns for further spans.
+#: Phone and identity numbers that their grouping gives away.
+_GROUPED = (
+    r"(?:\([0-9]{3}\)\x20?[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})"
+    r"(?![0-9]|[.-][0-9])"
+)
+#: Wide patterns for further spans. A number ends where a grouped one follows.
 PROPOSALS = {
     "secret": r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}+",
-    "number": r"(?<![0-9+.])[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
+    "number": rf"(?<![0-9+.])(?:{_GROUPED}|[(]?[0-9](?:(?!\x20{_GROUPED})[\x20().-]{{0,2}}[0-9]){{6,}}+)",
 }
 KINDS = [*BASE_KINDS, *PROPOSALS]
 _PART = "0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 _NAMED_SECRET = r"(?i)(?:pass(?:word|wd)?|secret|token|key)[\x20:=\"']{1,5}$"
-CONTEXT = 16
-FEATURES = ["size", "digits", "capitals", "smalls", "marks", "changes", "assigned", "quoted", "after_word"]
+_NAMED_NUMBER = r"(?i)\b(?:tel(?:ephone)?|phone|mobile|fax|call|ssn|social security)(?:\x20(?:no|number))?[\x20.:#=\"']{1,5}$"
+CONTEXT = 24
+FEATURES = ["kind", "size", "digits", "capitals", "smalls", "marks", "changes", "assigned", "quoted", "after_word"]
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -73,6 +81,8 @@ def _valid(kind: str, value: Column, before: Column) -> Column:
         return n.between(10, 15)
     if kind == "secret":
         return before.rlike(_NAMED_SECRET) | value.rlike("^(?:AKIA|ASIA)[A-Z0-9]{16}$")
+    if kind == "number":
+        return value.rlike(f"^{_GROUPED}$") | n.between(7, 15) & before.rlike(_NAMED_NUMBER)
     return F.lit(kind == "email")
 
 
@@ -102,30 +112,31 @@ def candidates(texts: DataFrame) -> DataFrame:
 
 
 def accepted(proposed: DataFrame, sample_rows: int, precision: float, seed: int) -> DataFrame:
-    """Rows ``id, kind, start, end`` of the spans that the trees accept.
+    """Rows ``id, kind, start, end`` of the proposals that pass their check or that the trees accept.
 
-    They are fitted on at most ``sample_rows`` spans, drawn by a seeded hash; half
-    as many others set the score. Without both valid and other spans in the
-    sample nothing is accepted.
+    The trees are fitted on at most ``sample_rows`` proposals, drawn by a seeded
+    hash in equal shares for each kind and outcome of its check. Without both
+    outcomes they accept nothing.
     """
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    drawn = F.xxhash64(F.lit(seed), "id", "start", "kind")
-    sample = proposed.withColumn("drawn", drawn).orderBy("drawn", "id", "start").limit(sample_rows)
-    sample = written(sample.select(*FEATURES, F.col("valid").cast("double").alias("label"), (F.pmod("drawn", F.lit(3)) == 0).alias("unseen")), "sample")
-    nothing = proposed.select("id", "kind", "start", "end").limit(0)
-    if sample.where("not unseen").select("label").distinct().count() < 2:
-        return nothing
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=seed).fit(vectors.transform(sample.where("not unseen")))
-    score = lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
-    steps = score(sample.where("unseen")).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")
-    )
-    above = Window.orderBy(F.desc("step"))
-    steps = steps.select("step", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"))
-    least = steps.where(F.col("precision") >= precision).agg(F.min("step")).first()[0]
-    if least is None:
-        return nothing
-    return score(proposed).where(F.floor(F.col("score") * 100) >= least).select("id", "kind", "start", "end")
+    drawn = proposed.withColumn("drawn", F.xxhash64(F.lit(seed), "id", "start", "kind"))
+    share = -(-sample_rows // (2 * len(PROPOSALS)))
+    parts = [
+        drawn.where((F.col("kind") == KINDS.index(kind)) & (F.col("valid") == valid)).orderBy("drawn", "id", "start").limit(share)
+        for kind in PROPOSALS for valid in (True, False)
+    ]
+    sample = written(reduce(DataFrame.union, parts).select(*FEATURES, F.col("valid").cast("double").alias("label")), "sample")
+    place = ["id", "kind", "start", "end"]
+    if sample.select("label").distinct().count() < 2:
+        return proposed.where("valid").select(*place)
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=seed).fit(vectors.transform(sample))
+    step = F.floor(vector_to_array("probability")[1] * 100)
+    scored = written(trees.transform(vectors.transform(proposed)).select(*place, "valid", step.alias("step")), "scores")
+    steps = scored.groupBy("kind", "step").agg(F.count_if("valid").alias("right"), F.count("*").alias("n"))
+    above = Window.partitionBy("kind").orderBy(F.desc("step"))
+    steps = steps.select("kind", "step", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"))
+    least = steps.where(F.col("precision") >= precision).groupBy("kind").agg(F.min("step").alias("least"))
+    return scored.join(F.broadcast(least), "kind", "left").where("valid or step >= least").select(*place)
 
 
 def personal_data(
@@ -141,18 +152,18 @@ def personal_data(
     are unique and not null; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = written(candidates(texts), "spans")
-    is_base = F.col("kind") < len(BASE_KINDS)
-    base = spans.where(is_base & F.col("valid")).select("id", "kind", "start", "end", F.lit(True).alias("base"))
-    more = accepted(spans, sample_rows, precision, seed).where(~is_base).withColumn("base", F.lit(False))
-    both = base.union(more)
     by_start = Window.partitionBy("id").orderBy("start", F.desc("base"), F.desc("end"), "kind")
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
     after = by_start.rowsBetween(1, Window.unboundedFollowing)
-    clear = (F.coalesce(F.max("end").over(before), F.lit(0)) <= F.col("start")) & (
+    spans = candidates(texts).withColumn("base", F.col("kind") < len(BASE_KINDS)).where("valid or not base")
+    clear = (F.coalesce(F.max(F.when(F.col("base"), F.col("end"))).over(before), F.lit(0)) <= F.col("start")) & (
         F.coalesce(F.min(F.when(F.col("base"), F.col("start"))).over(after), F.col("end")) >= F.col("end")
     )
-    chosen = both.withColumn("clear", clear).where("base or clear")
+    spans = written(spans.withColumn("clear", clear).where("base or clear").drop("clear"), "spans")
+    more = accepted(spans.where("not base"), sample_rows, precision, seed).withColumn("base", F.lit(False))
+    both = spans.where("base").select("id", "kind", "start", "end", "base").union(more)
+    first = F.coalesce(F.max("end").over(before), F.lit(0)) <= F.col("start")
+    chosen = both.withColumn("first", first).where("base or first")
     found = chosen.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "base"))).alias("found"))
     return texts.select("id").join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found")

@@ -188,6 +188,21 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean == "Mail [email] or [phone]."
 
 
+def test_numbers_are_found_by_grouping_or_name(spark):
+    """The numbers are made up."""
+    texts = ["In 2020 555-010-0199 rang", "(555) 010-0199, 123-45-6789.", "Telephone number: 5550100", "Part 5550100 of 100 200 3000", "+1 (555) 555-0100"]
+    rows = personal_data.personal_data(table(spark, texts)).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.found if personal_data.KINDS[s.kind] == "number"] for r in rows}
+    assert found == {0: ["555-010-0199"], 1: ["(555) 010-0199", "123-45-6789"], 2: ["5550100"], 3: [], 4: []}
+
+
+def test_rare_named_secrets_are_found_among_many_paths(spark):
+    """The password and the paths are made up."""
+    texts = [f"see /usr/share/{'/'.join(words(4, i))} or mail a{i}@example.com" for i in range(300)] + ["password = Made-Up-Horse-Battery-1"]
+    rows = personal_data.personal_data(table(spark, texts), sample_rows=40).where("doc_id = 300").collect()
+    assert [(personal_data.KINDS[s.kind], s.start, s.end) for s in rows[0].found] == [("secret", 11, 34)]
+
+
 def test_line_model_separates_held_out_texts():
     def text(i):
         own = [" ".join(words(12, 10 * i + k, 10**5)) for k in range(3)]
