@@ -3,13 +3,15 @@
 A page is cut into blocks at block-level tags. The first pass decides blocks by
 link density, length and the share of stop words; short ones stay undecided. The
 second pass gives those the label of the nearest decided block. Elements that
-never hold main text, such as menus, forms and comments, are left out before.
+never hold main text, such as menus, forms and comments, are left out before,
+unless they turn out to wrap the article or most of the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ STOP_WORDS = frozenset(
     "al como con de del el en es esta ha la las lo los más no para pero por que se sin su sus un una y".split()
 )
 DROPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|head)\b.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^\"'>]|\"[^\"]*\"|'[^']*')*(?<=/)>|"
+    r"<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)",
     re.I | re.S,
 )
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
@@ -38,42 +41,85 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIDE_ELEMENTS = frozenset("nav footer aside form header dialog menu".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_TALK = "comments?|disqus|replies|respond"
+_SIDE = (
+    rf"(?:{_TALK}|ads?|advert[a-z0-9]*|banner|breadcrumbs?|consent|cookies?|footer|header|masthead|menu|modal|nav[a-z0-9]*|newsletter|notice|popup|"
+    r"promo[a-z0-9]*|related|share|sharing|sidebar|social|sponsor[a-z0-9]*|subscribe|toolbar|widget)"
 )
+_PLAIN = "(?:area|bar|bottom|box|buttons?|container|content|form|inner|left|links?|list|main|page|posts?|primary|right|section|site|top|wrap|wrapper|[0-9]+)"
+#: Whole names made of side words and words that say nothing else, such as site-footer but not has-sidebar.
+SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLAIN}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_PLAIN}))*(?!\S)", re.I)
+TALK_NAMES = re.compile(rf"(?<![^\s_-])(?:{_TALK})(?![^\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SHORT, LONG = 70, 200
 MANY_STOPS, FEW_STOPS, LINKED = 0.30, 0.15, 0.5
 
 
+class Element:
+    """An open or closed element: its parent, whether it looks like side matter or a discussion, and its text outside links."""
+
+    __slots__ = ("name", "parent", "side", "talk", "size", "in_article")
+
+    def __init__(self, name: str, parent: Element | None, side: bool = False, talk: bool = False):
+        self.name, self.parent, self.side, self.size = name, parent, side, 0
+        self.talk = talk or bool(parent and parent.talk)
+        self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
+
+
+def mark_side(elements: list[Element], found: list[tuple[str, int, Element]]) -> None:
+    """Settle ``side`` for all elements, given in the order in which they open.
+
+    An element that holds the main element, the article or most of the page's
+    text is no side matter. The article is the longest one outside discussions,
+    if no more text than it has lies outside all that looks like side matter.
+    """
+    looks = {}
+    for e in elements:
+        looks[e] = e.side or bool(e.parent and looks[e.parent])
+    rest = 0
+    for text, linked, e in found:
+        e.size += max(0, len(text) - linked)
+        rest += 0 if looks[e] else max(0, len(text) - linked)
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    articles = [e for e in elements if e.name == "article" and not e.talk]
+    longest = max(articles, key=lambda e: e.size, default=None)
+    held = [e for e in elements if e.name == "main"] or ([longest] if longest and looks[longest] and longest.size >= rest else [])
+    wraps = set()
+    for e in held:
+        while e and e not in wraps:
+            wraps.add(e)
+            e = e.parent
+    for e in elements:
+        most = not e.talk and 2 * e.size > elements[0].size
+        e.side = e.side and e not in wraps and not most or bool(e.parent and e.parent.side)
+
+
 def blocks(page: str) -> list[tuple[str, int, bool]]:
     """Text, characters inside links and whether in an article, for each block with text outside side elements."""
     page = DROPPED.sub(" ", page)
-    found: list[tuple[str, int, bool]] = []
+    found: list[tuple[str, int, Element]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []
-    linked = at = side = article = 0
+    elements = [Element("", None)]
+    open_tags = elements[:]
+    opened = Counter()
+    linked = at = 0
     in_link = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, linked, article > 0))
+            found.append((text, linked, open_tags[-1]))
         parts.clear()
         linked = 0
 
     def leave() -> None:
-        nonlocal side, article
-        name, is_side = open_tags.pop()
-        side -= is_side
-        article -= name in ("article", "main")
+        opened[open_tags.pop().name] -= 1
 
     for tag in [*TAG.finditer(page), None]:
         text = page[at : tag.start() if tag else len(page)]
-        if not side and text:
+        if text:
             parts.append(text)
             linked += len(text.strip()) if in_link else 0
         if not tag:
@@ -88,28 +134,36 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
         if name in VOID:
             continue
         if tag[1]:
-            if any(name == x for x, _ in open_tags):
-                while open_tags[-1][0] != name:
+            if opened[name]:
+                while open_tags[-1].name != name:
                     leave()
                 leave()
             continue
-        if open_tags and open_tags[-1][0] == "p":
+        if open_tags[-1].name == "p":
             leave()
         named = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3]))
-        is_side = name in SIDE_ELEMENTS and not (name == "header" and article) or name not in ("html", "body") and bool(SIDE_NAMES.search(named))
-        open_tags.append((name, is_side))
-        side += is_side
-        article += name in ("article", "main")
+        by_name = name not in ("html", "body") and bool(SIDE_NAMES.search(named))
+        parent = open_tags[-1]
+        is_side = name in SIDE_ELEMENTS and not (name == "header" and parent.in_article) or by_name
+        open_tags.append(Element(name, parent, is_side, by_name and bool(TALK_NAMES.search(named))))
+        elements.append(open_tags[-1])
+        opened[name] += 1
     close()
-    return found
+    mark_side(elements, found)
+    return [(text, linked, e.in_article) for text, linked, e in found if not e.side]
+
+
+def stop_share(text: str) -> float:
+    """Share of a text's words that are known stop words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
 
 
 def first_pass(text: str, linked: int, in_article: bool) -> bool | None:
     """Whether a block is main text, or None if it is too short to tell."""
     if linked > LINKED * len(text):
         return False
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    stops = stop_share(text)
     if len(text) >= SHORT and (stops >= MANY_STOPS or stops >= FEW_STOPS and len(text) >= LONG):
         return True
     return None if in_article or len(text) < SHORT or stops >= FEW_STOPS else False

@@ -250,6 +250,21 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "<<<", "<!-- x")] == [""] * 5
 
 
+BODY = "This is the story of a town and of the people who lived in it for a hundred years."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><p>{}</p></div>",
+    "<article class='post category-social'><p>{}</p></article><div class=site-footer>All the rights are with the owner of this page</div>",
+    "<body><form id=aspnetForm><nav><a href=x>Home</a></nav><article><p>{}</p></article></form><section id=comments><article>So it is</article></section>",
+    "<body><form><div><p>{}</p></div></form>",
+    "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p>",
+    "<svg class='a/b' /><p>{}</p><svg><text>x</text></svg>",
+])
+def test_wrappers_and_open_tags_lose_no_text(page):
+    assert html_text.main_text(page.format(BODY)) == BODY
+
+
 OPERATORS = {
     "near": near_duplicates.near_duplicates,
     "repeats": repeated_text.without_repeats,
