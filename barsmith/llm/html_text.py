@@ -52,7 +52,7 @@ SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLAIN}[_-]+)*{_SIDE}(?:[_-]+(?:{_SIDE}|{_
 TALK_NAMES = re.compile(rf"(?<![^\s_-])(?:{_TALK})(?![^\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SHORT, LONG = 70, 200
-MANY_STOPS, FEW_STOPS, LINKED = 0.30, 0.15, 0.5
+MANY_STOPS, FEW_STOPS, HARDLY_ANY, LINKED = 0.30, 0.15, 0.10, 0.5
 
 
 class Element:
@@ -159,10 +159,15 @@ def stop_share(text: str) -> float:
     return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
 
 
-def first_pass(text: str, linked: int, in_article: bool) -> bool | None:
-    """Whether a block is main text, or None if it is too short to tell."""
+def first_pass(text: str, linked: int, in_article: bool, known: bool = True) -> bool | None:
+    """Whether a block is main text, or None if it is too short to tell.
+
+    Stop words only count if the page's language is ``known``.
+    """
     if linked > LINKED * len(text):
         return False
+    if not known:
+        return True if len(text) >= SHORT else None
     stops = stop_share(text)
     if len(text) >= SHORT and (stops >= MANY_STOPS or stops >= FEW_STOPS and len(text) >= LONG):
         return True
@@ -174,12 +179,16 @@ def main_text(page: str | None) -> str:
 
     If a page marks its article, only that counts. An undecided block takes the
     label of the nearest decided one, of two equally near ones the main text's;
-    an article without a decided block is main text throughout.
+    an article without a block that is surely main text keeps all undecided ones.
+    Where hardly any word is a known stop word, length and links alone decide.
     """
     found = blocks(page or "")
     if any(inside for _, _, inside in found):
         found = [b for b in found if b[2]]
-    labels = [first_pass(*b) for b in found]
+    known = stop_share(" ".join(text for text, linked, _ in found if linked <= LINKED * len(text))) >= HARDLY_ANY
+    labels = [first_pass(*b, known) for b in found]
+    if found and found[0][2] and True not in labels:
+        return " ".join(b[0] for b, label in zip(found, labels) if label is None)
     near: list[list[tuple[int, bool]]] = [[] for _ in labels]
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
         last = None

@@ -265,6 +265,12 @@ def test_wrappers_and_open_tags_lose_no_text(page):
     assert html_text.main_text(page.format(BODY)) == BODY
 
 
+def test_short_paragraphs_and_other_languages_are_main_text():
+    assert html_text.main_text("<article><h2><a href=x>A linked heading</a></h2><p>Who is there?</p><p>Nobody.</p></article>") == "Who is there? Nobody."
+    polish = "Miasto leży nad rzeką, która każdej wiosny zalewa okoliczne pola oraz drogi prowadzące do lasu."
+    assert html_text.main_text(f"<div><a href=x>Strona główna</a></div><div><p>{polish}</p></div>") == polish
+
+
 OPERATORS = {
     "near": near_duplicates.near_duplicates,
     "repeats": repeated_text.without_repeats,
