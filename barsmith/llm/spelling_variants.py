@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm import hashing
-from barsmith.llm.scratch import written
+from barsmith.llm.scratch import for_tasks, written
 from barsmith.session import spread
 
 #: Latin letters; code points in order. Of the capitals only A-Z are lowered.
@@ -110,7 +110,7 @@ def _known_edits(shared):
     """
 
     def run(batches: Iterator[pa.RecordBatch]):
-        filters, letter_values = shared.value, _values(LETTERS)
+        filters, letter_values = shared(), _values(LETTERS)
         for batch in batches:
             words = batch.column("word").to_pylist()
             own, other = [], []
@@ -150,7 +150,7 @@ def near_words(words: DataFrame) -> DataFrame:
     blocks = words.select("word").mapInArrow(_filter_bits(filters), "block bigint, bits bigint")
     filled = blocks.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
     filters.bits[filled.column("block").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
-    shared = words.sparkSession.sparkContext.broadcast(filters)
+    shared = for_tasks(words.sparkSession, filters)
     edits = spread(words.select("word")).mapInArrow(_known_edits(shared), "word string, other string")
     known = edits.join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other").join(words, "word")
     return known.select("word", F.inline(F.array(
