@@ -248,3 +248,19 @@ SELECT g.*, coalesce(pages, 0) AS pages, coalesce(filled, 0) AS filled_bars, mis
 FROM g LEFT JOIN q ON q.symbol = g.symbol AND q.gap_start_ms = g.gap_start_ms
 LEFT JOIN f ON f.symbol = g.symbol AND f.gap_start_ms = g.gap_start_ms
 """
+
+OPEN_GAPS_SQL = f"""
+WITH bars AS (
+  SELECT symbol, epoch_ms(open_time) // 60000 AS m FROM ({CLOSED_BARS_SQL})
+  UNION ALL SELECT symbol, epoch_ms(open_time) // 60000 FROM ({BACKFILLED_BARS_SQL})),
+steps AS (SELECT symbol, m, lead(m) OVER (PARTITION BY symbol ORDER BY m) AS next FROM bars),
+missing AS (SELECT symbol, unnest(range(m + 1, next)) AS m FROM steps WHERE next - m > 1),
+pages AS (SELECT symbol, start_ms, end_ms FROM rest_pages
+          WHERE json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'ARRAY'),
+unsettled AS (
+  SELECT symbol, m, m - row_number() OVER (PARTITION BY symbol ORDER BY m) AS island FROM missing
+  WHERE NOT EXISTS (SELECT 1 FROM pages p WHERE p.symbol = missing.symbol
+                    AND p.start_ms <= m * 60000 AND m * 60000 + 59999 < p.end_ms))
+SELECT symbol, min(m) * 60000 AS gap_start_ms, (max(m) + 1) * 60000 AS gap_end_ms, count(*) AS open_minutes
+FROM unsettled GROUP BY symbol, island
+"""

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.session import spread
+from barsmith.schemas import LIVE_BAR_COLUMNS
+from barsmith.session import is_folder, spread
 from barsmith.sources import ticks as tick_parser
-from barsmith.streaming.live_store import LiveStore, bar_preference, best_per_key
+from barsmith.sources.rest import parse_pages
+from barsmith.sources.tables import table_path
+from barsmith.streaming.live_store import BACKFILL, LiveStore, bar_preference, best_per_key
 
 TICK_SCHEMA = T.StructType(
     [
@@ -22,6 +25,27 @@ TICK_SCHEMA = T.StructType(
 )
 
 
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("start_ms", T.LongType()),
+        T.StructField("end_ms", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
+
+def landed_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table as a stream of what lands in it, be it one file or a folder of files."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def tick_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of landed message files (Parquet) in a folder."""
     reader = spark.readStream.schema(TICK_SCHEMA).option("pathGlobFilter", file_pattern)
@@ -89,16 +113,39 @@ class FeedWriter:
             parsed.unpersist()
 
 
+class PageWriter:
+    """``foreachBatch`` body for backfill pages: merge the bars that the live store lacks.
+
+    The feed's own version of a bar is preferred, whichever comes first."""
+
+    def __init__(self, store: LiveStore, subscribed: DataFrame, on_bar: Callable[[DataFrame, int], None] | None = None):
+        self.store = store
+        self.subscribed = subscribed
+        self.on_bar = on_bar
+
+    def __call__(self, pages: DataFrame, batch_id: int) -> None:
+        added = self.store.merge_closed(page_bars(pages, self.subscribed), f"pages-{batch_id}", BACKFILL)
+        if self.on_bar:
+            self.on_bar(added, batch_id)
+
+
+def page_bars(pages: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """Bars of subscribed symbols from backfill pages, one per minute."""
+    bars = parse_pages(pages).join(subscribed.select("symbol"), "symbol", "left_semi")
+    return best_per_key(bars.select(*LIVE_BAR_COLUMNS), ["symbol", "open_time"], bar_preference())
+
+
 def run_feed(
     messages: DataFrame,
     writer: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    output_mode: str = "append",
 ):
     """Start the feed query. ``available_now`` drains what has landed and stops
     (a scheduled run); otherwise it keeps running on a processing-time trigger."""
-    stream = messages.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    stream = messages.writeStream.outputMode(output_mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
         stream = stream.trigger(availableNow=True)
     elif processing_time:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barsmith.session import delete_own_folder, stage
+from barsmith.sources.rest import parse_pages
 from barsmith.sources.store import read_or_empty
 
 MINUTE_MS = 60_000
@@ -33,15 +34,16 @@ GAP_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType([T.StructField(c, T.BinaryType()) for c in ("first_ms", "last_ms", "close_ms")])
 
 
-def join_runs(first_ms: np.ndarray, last_ms: np.ndarray, close_ms: np.ndarray) -> tuple[np.ndarray, ...]:
+def join_runs(first_ms: np.ndarray, last_ms: np.ndarray, close_ms: np.ndarray, step: int = MINUTE_MS) -> tuple[np.ndarray, ...]:
     """Runs in order of time, those joined that touch or overlap.
 
-    A run has the open times of its first and last bar and the last close time.
+    A run has the open times of its first and last bar and the last close time;
+    ``step`` is the time from one bar to the next.
     """
     order = np.argsort(first_ms, kind="stable")
     first_ms, last_ms, close_ms = first_ms[order], last_ms[order], close_ms[order]
     reached = np.maximum.accumulate(last_ms)
-    starts = np.flatnonzero(np.concatenate([[True], first_ms[1:] - reached[:-1] > MINUTE_MS]))
+    starts = np.flatnonzero(np.concatenate([[True], first_ms[1:] - reached[:-1] > step]))
     return first_ms[starts], np.maximum.reduceat(last_ms, starts), np.maximum.reduceat(close_ms, starts)
 
 
@@ -78,6 +80,67 @@ def gap_stream(closed: DataFrame) -> DataFrame:
     )
 
 
+#: One row per closed bar, and one per answered page with the first and last minute that it covers.
+EVENTS = "symbol string, is_page boolean, first_minute bigint, last_minute bigint"
+
+
+def gap_events(closed: DataFrame, pages: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """What opens and settles gaps, from closed bars and backfill pages, which may both be streams."""
+    minute = F.floor(F.unix_millis("open_time") / MINUTE_MS).alias("first_minute")
+    wanted = pages.join(subscribed.select("symbol"), "symbol", "left_semi")
+    answered = wanted.where(F.from_json("payload", "array<string>").isNotNull()).select(
+        "symbol", F.lit(True).alias("is_page"), F.ceil(F.col("start_ms") / MINUTE_MS).alias("first_minute"),
+        # The last minute that ends before ``end_ms``.
+        (F.floor(F.col("end_ms") / MINUTE_MS) - 1).alias("last_minute"),
+    )
+    bars = closed.select("symbol", minute).unionByName(parse_pages(wanted).select("symbol", minute))
+    return bars.select("symbol", F.lit(False).alias("is_page"), "first_minute", F.col("first_minute").alias("last_minute")).unionByName(
+        answered.where("first_minute <= last_minute")
+    )
+
+
+def open_runs(bars: tuple[np.ndarray, np.ndarray], settled: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """First and last minutes of the stretches between runs of bars that no settled stretch covers."""
+    low, high = bars[1][:-1] + 1, bars[0][1:] - 1
+    if not len(low):
+        return low, high
+    # All bounds in order of time: a minute is open where it lies in a gap and in no settled stretch.
+    at = np.concatenate([low, high + 1, settled[0], settled[1] + 1])
+    gap = np.concatenate([np.ones(len(low)), -np.ones(len(low)), np.zeros(2 * len(settled[0]))])
+    cover = np.concatenate([np.zeros(2 * len(low)), np.ones(len(settled[0])), -np.ones(len(settled[0]))])
+    times, first = np.unique(at, return_inverse=True)
+    is_open = (np.cumsum(np.bincount(first, gap)) > 0) & (np.cumsum(np.bincount(first, cover)) == 0)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], is_open])))
+    return times[edges[0::2]].astype(np.int64), times[edges[1::2]].astype(np.int64) - 1
+
+
+OPEN_STATE = T.StructType([T.StructField(c, T.BinaryType()) for c in ("bars_first", "bars_last", "pages_first", "pages_last")])
+
+
+def track_open(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """applyInPandasWithState body: fold bars and pages into a symbol's runs of both, and emit the gaps still open."""
+    held = [np.frombuffer(part, np.int64) for part in state.get] if state.exists else [np.zeros(0, np.int64)] * 4
+    for pdf in batches:
+        is_page = pdf["is_page"].to_numpy(dtype=bool)
+        for at, rows in ((0, pdf[~is_page]), (2, pdf[is_page])):
+            if len(rows):
+                first, last = (np.concatenate([held[at + i], rows[c].to_numpy(np.int64)]) for i, c in enumerate(("first_minute", "last_minute")))
+                held[at], held[at + 1], _ = join_runs(first, last, last, step=1)
+    state.update(tuple(part.tobytes() for part in held))
+    first, last = open_runs((held[0], held[1]), (held[2], held[3]))
+    out = {"gap_start_ms": first * MINUTE_MS, "gap_end_ms": (last + 1) * MINUTE_MS, "missing_bars": last - first + 1}
+    if not len(first):
+        out = {"gap_start_ms": [-1], "gap_end_ms": [-1], "missing_bars": [0]}
+    yield pd.DataFrame({"symbol": key[0], **out}).astype({c: "int64" for c in out})
+
+
+def open_gap_stream(closed: DataFrame, pages: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """Streaming table of gaps that no page has settled, from a stream of closed bars and one of backfill pages."""
+    return gap_events(closed, pages, subscribed).groupBy("symbol").applyInPandasWithState(
+        track_open, GAP_SCHEMA, OPEN_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 class GapTable:
     """``foreachBatch`` sink for the emitted gaps.
 

@@ -19,7 +19,7 @@ from barsmith import schemas
 from barsmith.clock import SNAPSHOT_CLOCK, Clock
 from barsmith.functions.bars import ohlcv_aggregates, utc_date, vwap
 from barsmith.operators.sequence import latest_n
-from barsmith.session import is_folder, path_exists, run_folder, stage, temporary_tables
+from barsmith.session import path_exists, run_folder, stage, temporary_tables
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import VersionedTable, read_or_empty, write_partitioned
 from barsmith.streaming import feed, gaps
@@ -37,11 +37,11 @@ def _subscribed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tick table as a stream, be it one file or a folder of files."""
-    path = tables.table_path(tables_dir, tables.TICKS)
-    if is_folder(spark, path):
-        return feed.tick_stream(spark, path)
-    return feed.tick_stream(spark, tables_dir, f"{tables.TICKS}.parquet")
+    return feed.landed_stream(spark, tables_dir, tables.TICKS, feed.TICK_SCHEMA)
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.landed_stream(spark, tables_dir, tables.REST_PAGES, feed.PAGE_SCHEMA)
 
 
 def ingest_feed(
@@ -124,38 +124,55 @@ def stream_gap_detect(spark: SparkSession, tables_dir: str, root: str | None = N
     return table.read()
 
 
-def backfill_bars(pages: DataFrame, subscribed: DataFrame, closed: DataFrame) -> DataFrame:
-    """Bars from backfill pages that the live store lacks, one per minute."""
-    page_bars = rest.parse_pages(pages).join(subscribed.select("symbol"), "symbol", "left_semi")
-    best = best_per_key(page_bars.select(*CLOSED_COLUMNS), ["symbol", "open_time"], bar_preference())
-    return best.join(closed.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
-
+def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None) -> LiveStore:
+    """Run the stream of backfill pages into the live store until what has landed is drained.
 
-def _fill_name(pages: DataFrame) -> str:
-    """A name for the fill from these pages: the same when it is repeated, another once pages come or go."""
-    seen = pages.agg(F.count("page_id").alias("n"), F.max("page_id").alias("last")).first()
-    return f"backfill-{seen.n}-{seen.last}"
+    Pages that land later are read by the next run alone. A batch that is repeated after a
+    failure adds the same bars and calls the hook again.
+    """
+    feed.run_feed(pages, feed.PageWriter(store, subscribed, on_bar), f"{store.root}/_checkpoints/pages")
+    return store
 
 
-def fill_gaps(store: LiveStore, pages: DataFrame, subscribed: DataFrame, on_bar=None) -> DataFrame:
-    """Merge the bars that backfill pages add into the live store and return them.
+def gap_backfill(
+    spark: SparkSession, tables_dir: str, root: str | None = None, on_bar: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
+    """Fill the outage from backfill pages; returns the bars the backfill adds.
 
-    A fill that is repeated after a failure adds the same bars and calls the hook again.
+    The table of open gaps at ``root`` follows: see ``stream_open_gaps``.
     """
-    name = _fill_name(pages)
-    added = store.merge_closed(backfill_bars(pages, subscribed, store.closed(without=name)), name, BACKFILL)
-    if on_bar:
-        on_bar(added, -1)
-    return added
+    root = root or run_folder(spark, "gap_fill")
+    track_open_gaps(spark, tables_dir, root, on_bar)
+    return LiveStore(spark, root).closed().where(F.col("source") == BACKFILL).select(*CLOSED_COLUMNS)
 
 
-def gap_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Fill the outage from backfill pages; returns the bars the backfill adds."""
-    root = root or run_folder(spark, "gap_fill")
+def track_open_gaps(
+    spark: SparkSession, tables_dir: str, root: str, on_bar: Callable[[DataFrame, int], None] | None = None
+) -> gaps.GapTable:
+    """Bring the live store and the table of open gaps up to what has landed of messages and pages."""
     subscribed = _subscribed(spark, tables_dir)
-    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root)
-    pages = tables.read_table(spark, tables_dir, tables.REST_PAGES)
-    return fill_gaps(store, pages, subscribed).select(*CLOSED_COLUMNS)
+    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root, on_bar=on_bar)
+    fill_gaps(store, _pages(spark, tables_dir), subscribed, on_bar)
+    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), subscribed)
+    table = gaps.GapTable(spark, f"{root}/open_gaps")
+    feed.run_feed(
+        gaps.open_gap_stream(snaps.where(F.col("is_closed")), _pages(spark, tables_dir), subscribed), table,
+        f"{root}/_checkpoints/open_gaps", output_mode="update",
+    )
+    return table
+
+
+def stream_open_gaps(
+    spark: SparkSession, tables_dir: str, root: str | None = None, on_bar: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
+    """The outages that a backfill must still request: minutes between a symbol's bars that no page has settled.
+
+    Messages and pages are two inputs of one state per symbol. A gap leaves the table
+    once pages cover it, whether they bring bars or say that there was no trade. Run
+    again with the same ``root``, the job reads only what has landed since.
+    """
+    found = track_open_gaps(spark, tables_dir, root or run_folder(spark, "open_gaps"), on_bar).read()
+    return found.withColumnRenamed("missing_bars", "open_minutes")
 
 
 DAILY_STREAM = T.StructType(
@@ -185,7 +202,7 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str, root: str | None = N
 
     def refresh(snaps: DataFrame, changed: DataFrame, batch_id: int) -> None:
         days = changed.select(utc_date("open_time").alias("date")).distinct()
-        closed = store.closed().join(days, "date", "left_semi")
+        closed = store.closed().where(F.col("date").isin([r.date for r in days.collect()]))
         fresh = stage(live_daily(closed), path=f"{root}/_staging/daily")
         write_partitioned(fresh, daily_path, mode="overwrite", dynamic=True)
 
@@ -360,6 +377,9 @@ class HookRecorder:
     def on_bar(self, bars: DataFrame, batch_id: int) -> None:
         self._record("bar", bars, batch_id)
 
+    def on_backfill(self, bars: DataFrame, batch_id: int) -> None:
+        self._record("backfill", bars, batch_id)
+
     def read(self) -> DataFrame:
         schema = "hook string, batch_id bigint, rows bigint, symbols bigint"
         if path_exists(self.spark, self.path):
@@ -374,7 +394,7 @@ def stream_hooks(spark: SparkSession, tables_dir: str, root: str | None = None)
     hooks = HookRecorder(spark, f"{root}/hook_calls")
     subscribed = _subscribed(spark, tables_dir)
     store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root, on_tick=hooks.on_tick, on_bar=hooks.on_bar)
-    fill_gaps(store, tables.read_table(spark, tables_dir, tables.REST_PAGES), subscribed, on_bar=hooks.on_bar)
+    fill_gaps(store, _pages(spark, tables_dir), subscribed, on_bar=hooks.on_backfill)
     return hooks.read()
 
 
@@ -429,7 +449,7 @@ def live_store_service(
     root = root or run_folder(spark, "live_service")
     subscribed = _subscribed(spark, tables_dir)
     store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root)
-    fill_gaps(store, tables.read_table(spark, tables_dir, tables.REST_PAGES), subscribed)
+    fill_gaps(store, _pages(spark, tables_dir), subscribed)
     store.trim(buffer, tables.read_history(spark, tables_dir), today)
     return store.closed().select(*CLOSED_COLUMNS, "source")
 
@@ -473,7 +493,9 @@ def stream_gap_fill_range(
     store = ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, on_bar=on_bar)
     pages = tables.read_table(spark, tables_dir, tables.REST_PAGES)
     bars, record = fill_detected_gaps(found, pages)
-    added = store.merge_closed(bars, _fill_name(pages), BACKFILL)
+    # Another set of pages is another part, so it never replaces what these ones brought.
+    name = pages.agg(F.coalesce(F.bit_xor(F.xxhash64("page_id")), F.lit(0))).first()[0]
+    added = store.merge_closed(bars, f"ranges-{name}", BACKFILL)
     table = VersionedTable(spark, f"{root}/filled_gaps", FILLED_GAPS)
     table.write(record)
     if on_bar:

@@ -35,6 +35,7 @@ CASES = [
     ("stream_daily_bars", services.stream_daily_bars, ref.DAILY_FROM_CLOSED_SQL),
     ("stream_feed_health", services.stream_feed_health, ref.FEED_FRESHNESS_SQL),
     ("gap_backfill", services.gap_backfill, ref.BACKFILLED_BARS_SQL),
+    ("stream_open_gaps", services.stream_open_gaps, ref.OPEN_GAPS_SQL),
     ("stream_ticks", services.stream_ticks, ref.STREAM_TICKS_SQL),
     ("approx_active_symbols", services.approx_active_symbols, ref.ACTIVE_SYMBOLS_SQL),
     ("parse_rest_pages", ingest.parse_rest_pages, ref.REST_PAGES_SQL),
@@ -191,6 +192,65 @@ def test_hooks_see_every_bar_when_a_batch_dies_after_the_store_write(spark, sf_d
     compare(store.closed().select(*services.CLOSED_COLUMNS), ref.CLOSED_BARS_SQL, sf_dir)
 
 
+def test_gaps_close_when_pages_land_later(spark, sf_dir, tmp_path):
+    """Pages that land after the first run settle its gaps, and only they are read and handed to the hook."""
+    tables_dir, root = tmp_path / "tables", str(tmp_path / "store")
+    tables_dir.mkdir()
+    for name in ("instruments", "ticks"):
+        shutil.copy(f"{sf_dir}/{name}.parquet", tables_dir / f"{name}.parquet")
+    pages = pq.read_table(f"{sf_dir}/rest_pages.parquet")
+    landing = tables_dir / "rest_pages.parquet"
+    landing.mkdir()
+    pq.write_table(pages.slice(0, 1), landing / "first.parquet")
+    before = services.stream_open_gaps(spark, str(tables_dir), root).collect()
+    pq.write_table(pages.slice(1), landing / "second.parquet")
+    added = []
+    after = services.stream_open_gaps(spark, str(tables_dir), root, on_bar=lambda bars, _: added.append(bars.count()))
+    assert sum(r.open_minutes for r in before) > after.agg(F.sum("open_minutes")).first()[0] and sum(added) > 0
+    compare(after, ref.OPEN_GAPS_SQL, sf_dir)
+    from barsmith.streaming.live_store import LiveStore
+
+    filled = LiveStore(spark, root).closed().where("source = 'backfill'").select(*services.CLOSED_COLUMNS)
+    compare(filled, ref.BACKFILLED_BARS_SQL, sf_dir)
+
+
+def test_a_replacement_that_stopped_half_way_is_carried_out_again(spark, tmp_path):
+    from barsmith import schemas
+    from barsmith.streaming.live_store import LiveStore
+
+    store = LiveStore(spark, str(tmp_path))
+    bars = lambda *rows: spark.createDataFrame(list(rows), schemas.LIVE_BAR)
+    store.merge_closed(bars(live_bar("A", 1, 1), live_bar("A", 2, 1)), "batch-0")
+    put = LiveStore._put
+
+    def dies(self, rows):
+        shutil.move(tmp_path / "live_bars" / "date=2025-05-01", tmp_path / "lost")
+        raise RuntimeError("made up for the test")
+
+    LiveStore._put = dies
+    try:
+        with pytest.raises(RuntimeError):
+            store.merge_closed(bars(live_bar("A", 1, 2)), "batch-1")
+    finally:
+        LiveStore._put = put
+    again = LiveStore(spark, str(tmp_path))
+    assert again.merge_closed(bars(live_bar("A", 1, 2)), "batch-1").count() == 1
+    assert sorted((r.date.day, r.open_time.minute) for r in again.closed().collect()) == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_a_batch_replaces_only_the_hours_of_its_bars(spark, tmp_path):
+    from barsmith import schemas
+    from barsmith.streaming.live_store import LiveStore
+
+    store = LiveStore(spark, str(tmp_path))
+    store.merge_closed(spark.createDataFrame([live_bar("A", 1, 1), live_bar("A", 2, 1)], schemas.LIVE_BAR), "batch-0")
+    files = lambda day: {p.name for p in (tmp_path / "live_bars" / f"date=2025-05-0{day}").glob("hour=*/*.parquet")}
+    first, second = files(1), files(2)
+    better = store.merge_closed(spark.createDataFrame([live_bar("A", 2, 1, trades=9)], schemas.LIVE_BAR), "batch-1")
+    assert better.count() == 1 and files(1) == first and files(2) != second
+    assert spark.read.parquet(str(tmp_path / "live_bars")).count() == 2
+
+
 def test_trimmed_store_is_the_same_however_late_bars_come(spark, tmp_path):
     import datetime as dt
 
