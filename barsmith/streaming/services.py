@@ -22,7 +22,7 @@ from barsmith.operators.sequence import latest_n
 from barsmith.session import path_exists, run_folder, stage, temporary_tables
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import VersionedTable, read_or_empty, write_partitioned
-from barsmith.streaming import feed, gaps
+from barsmith.streaming import feed, gaps, timers
 from barsmith.streaming.live_store import (
     BACKFILL, CURRENT_TABLE, LiveStore, bar_preference, best_per_key, snapshot_preference,
 )
@@ -255,13 +255,16 @@ class ProvisionalCloser:
     """Publishes a day's provisional daily bars once, at a cutoff before midnight.
 
     Snapshots received before the cutoff are folded into a per-(symbol,
-    open_time) table keeping the greatest (is_closed, num_trades) version.
-    When the stream clock (newest ``received_at``) or the service timer
-    reaches the cutoff, the day is rolled up and, unless the feed is stale or
-    official rows exist, replaces the day in the daily table. A marker file
-    makes the close fire at most once per day across restarts.
+    open_time) table keeping the greatest (is_closed, num_trades) version, whatever
+    order they are read in. Each batch with such snapshots asks for an alarm at the
+    cutoff by the service's clock. When it rings, with or without a later message, the
+    day is rolled up and, unless the feed is stale or official rows exist, replaces the
+    day in the daily table. The alarm's state and a marker file make the close fire at
+    most once per day across restarts.
     """
 
+    REQUEST = "name string, due_ms bigint"
+
     def __init__(self, spark, root, daily_path, day: dt.date, cutoff: dt.datetime, max_staleness_minutes: float = 10.0):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -271,6 +274,10 @@ class ProvisionalCloser:
         self.max_staleness_minutes = max_staleness_minutes
         self._snapshots = VersionedTable(spark, f"{self.root}/provisional_snapshots/{day.isoformat()}", CURRENT_TABLE)
 
+    @property
+    def requests_path(self) -> str:
+        return f"{self.root}/provisional_requests/{self.day.isoformat()}"
+
     @property
     def published_path(self) -> str:
         return f"{self.root}/provisional_published/{self.day.isoformat()}"
@@ -288,13 +295,27 @@ class ProvisionalCloser:
         ).select(*CLOSED_COLUMNS, "is_closed")
         pref = [F.col("is_closed").desc_nulls_last(), *bar_preference()]
         self._snapshots.write(best_per_key(self.snapshots().unionByName(early), ["symbol", "open_time"], pref))
-        clock = snaps.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if clock is not None and clock >= self.cutoff.timestamp() * 1_000_000:
-            self.fire(self.cutoff)
-
-    def fire(self, at: dt.datetime) -> bool:
-        """Publish if due and not yet done; returns whether rows were written."""
-        if at < self.cutoff or path_exists(self.spark, self.marker_path):
+        asked = self.spark.createDataFrame([(self.day.isoformat(), int(self.cutoff.timestamp() * 1000))], self.REQUEST)
+        asked.coalesce(1).write.mode("overwrite").parquet(f"{self.requests_path}/batch={batch_id}")
+
+    def start_timer(self, grace_seconds: float = 5.0):
+        """Start the query that fires the close once the clock reaches the cutoff.
+
+        Messages received just before the cutoff get ``grace_seconds`` to be read.
+        """
+        grace = int(grace_seconds * 1000)
+        asked = self.spark.readStream.schema(self.REQUEST).parquet(f"{self.requests_path}/*")
+        asked = asked.select("name", (F.col("due_ms") + grace).alias("due_ms"))
+        return timers.ring(asked, self.on_alarm, f"{self.root}/_checkpoints/provisional_alarm")
+
+    def on_alarm(self, rung: DataFrame, batch_id: int) -> None:
+        # All partitions must be read, or Spark takes the state as not committed.
+        if self.day.isoformat() in [r.name for r in rung.select("name").collect()]:
+            self.fire()
+
+    def fire(self) -> bool:
+        """Publish if not yet done; returns whether rows were written."""
+        if path_exists(self.spark, self.marker_path):
             return False
         bars = self.snapshots()
         limit_us = int(self.max_staleness_minutes * 60 * 1_000_000)
@@ -340,9 +361,9 @@ def stream_provisional_close(
 ) -> DataFrame:
     """The day's provisional bars published from the tick stream at the cutoff.
 
-    The stream runs until the landed messages are drained; the service timer
-    then reaches the cutoff (``lead_seconds`` before midnight) and fires the
-    close if the stream clock has not already done so.
+    The stream runs until the landed messages are drained. Then the service waits for
+    its clock to reach the cutoff (``lead_seconds`` before midnight), which for a day in
+    the past it has, and the close fires.
     """
     from barsmith.plans.daily import seed_daily_table
 
@@ -353,7 +374,13 @@ def stream_provisional_close(
     )
     closer = ProvisionalCloser(spark, root, daily_path, day, cutoff, max_staleness_minutes)
     ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, after_batch=closer.on_batch)
-    closer.fire(cutoff)
+    if path_exists(spark, closer.requests_path):
+        timer = closer.start_timer(grace_seconds=0 if cutoff <= dt.datetime.now(dt.timezone.utc) else 5)
+        try:
+            while not path_exists(spark, closer.marker_path):
+                timer.awaitTermination(1)
+        finally:
+            timer.stop()
     return closer.published()
 
 

@@ -80,6 +80,46 @@ def test_stream_provisional_close(spark, which):
     compare(services.stream_provisional_close(spark, tables_dir), ref.STREAM_PROVISIONAL_SQL, tables_dir)
 
 
+def test_close_fires_by_the_clock_once_and_keeps_early_bars_read_late(spark, sf_dir, tmp_path):
+    """The later messages come first, none comes at the cutoff, and a restart doesn't fire again."""
+    import datetime as dt
+    import time
+
+    tables_dir = tmp_path / "tables"
+    (tables_dir / "ticks.parquet").mkdir(parents=True)
+    ticks = pq.read_table(f"{sf_dir}/ticks.parquet").sort_by([("received_at", "descending")])
+    half = len(ticks) // 2
+    pq.write_table(ticks.slice(0, half), tables_dir / "ticks.parquet" / "a.parquet")
+    pq.write_table(ticks.slice(half), tables_dir / "ticks.parquet" / "b.parquet")
+    os.utime(tables_dir / "ticks.parquet" / "a.parquet", (1, 1))
+    day = dt.date(2025, 5, 30)
+    subscribed = services._subscribed(spark, sf_dir)
+    root, daily = str(tmp_path / "store"), str(tmp_path / "daily")
+    cutoff = dt.datetime(2025, 5, 30, 22, tzinfo=dt.timezone.utc)
+    closer = services.ProvisionalCloser(spark, root, daily, day, cutoff)
+    from barsmith.streaming import feed
+
+    messages = feed.tick_stream(spark, str(tables_dir / "ticks.parquet"), files_per_batch=1)
+    services.ingest_feed(spark, messages, subscribed, root, after_batch=closer.on_batch)
+    assert not os.path.exists(closer.marker_path)  # messages after the cutoff alone don't fire it
+    timer = closer.start_timer(grace_seconds=0)
+    for _ in range(120):
+        if os.path.exists(closer.marker_path):
+            break
+        timer.awaitTermination(1)
+    timer.stop()
+    early = services.feed.subscribed_snapshots(spark.read.parquet(f"{sf_dir}/ticks.parquet"), subscribed).where(
+        (F.col("received_at") < F.lit(cutoff)) & (F.to_date("open_time") == F.lit(day))
+    )
+    expected = {r.symbol: r.bar for r in early.groupBy("symbol").agg(F.max("open_time").alias("bar")).collect()}
+    assert expected and {r.symbol: r.last_bar for r in closer.published().collect()} == expected
+    assert closer.fire() is False
+    again = closer.start_timer(grace_seconds=0)
+    time.sleep(5)
+    again.stop()
+    assert again.exception() is None and closer.published().count() == len(expected)
+
+
 def test_provisional_close_writes_when_fresh(spark, tmp_path):
     """With a clock just after the newest live bar the day is published."""
     import datetime as dt
