@@ -30,11 +30,15 @@ STOP_WORDS = frozenset(
     "al como con de del el en es esta ha la las lo los más no para pero por que se sin su sus un una y".split()
 )
 DROPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^\"'>]|\"[^\"]*\"|'[^']*')*(?<=/)>|"
-    r"<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|"
+    r"<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*+>|\Z)",
     re.I | re.S,
 )
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+#: Quotes count only after an equals sign. A tag that is never closed reaches to the end of
+#: the page, so that each character is looked at once.
+TAG = re.compile(
+    r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)"
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -162,10 +166,11 @@ def stop_share(text: str) -> float:
 def first_pass(text: str, linked: int, in_article: bool, known: bool = True) -> bool | None:
     """Whether a block is main text, or None if it is too short to tell.
 
-    Stop words only count if the page's language is ``known``.
+    Stop words only count if the page's language is ``known``. Links tell nothing
+    inside an article, which may link its headings and the items of its lists.
     """
     if linked > LINKED * len(text):
-        return False
+        return None if in_article else False
     if not known:
         return True if len(text) >= SHORT else None
     stops = stop_share(text)
@@ -177,18 +182,20 @@ def first_pass(text: str, linked: int, in_article: bool, known: bool = True) ->
 def main_text(page: str | None) -> str:
     """The main text of a page, blocks joined by one space; empty if there is none.
 
-    If a page marks its article, only that counts. An undecided block takes the
-    label of the nearest decided one, of two equally near ones the main text's;
-    an article without a block that is surely main text keeps all undecided ones.
+    If a page marks its article, only that counts, unless more text than it has, and over
+    ``LONG`` characters, is surely main text outside: then only a teaser is marked, and all
+    blocks are judged alike. An
+    undecided block takes the label of the nearest decided one, of two equally near ones
+    the main text's; an article without a decided block is kept whole.
     Where hardly any word is a known stop word, length and links alone decide.
     """
     found = blocks(page or "")
-    if any(inside for _, _, inside in found):
-        found = [b for b in found if b[2]]
     known = stop_share(" ".join(text for text, linked, _ in found if linked <= LINKED * len(text))) >= HARDLY_ANY
+    inside = sum(len(text) for text, _, in_article in found if in_article)
+    outside = sum(len(b[0]) for b in found if not b[2] and first_pass(*b, known))
+    if inside:
+        found = [b for b in found if b[2]] if outside <= max(inside, LONG) else [(text, linked, False) for text, linked, _ in found]
     labels = [first_pass(*b, known) for b in found]
-    if found and found[0][2] and True not in labels:
-        return " ".join(b[0] for b, label in zip(found, labels) if label is None)
     near: list[list[tuple[int, bool]]] = [[] for _ in labels]
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
         last = None

@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import html
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -266,12 +268,46 @@ def test_wrappers_and_open_tags_lose_no_text(page):
 
 
 def test_short_paragraphs_and_other_languages_are_main_text():
-    assert html_text.main_text("<article><h2><a href=x>A linked heading</a></h2><p>Who is there?</p><p>Nobody.</p></article>") == "Who is there? Nobody."
+    assert html_text.main_text("<article><h2><a href=x>A linked heading</a></h2><p>Who is there?</p><p>Nobody.</p></article>") == "A linked heading Who is there? Nobody."
     polish = "Miasto leży nad rzeką, która każdej wiosny zalewa okoliczne pola oraz drogi prowadzące do lasu."
     assert html_text.main_text(f"<div><a href=x>Strona główna</a></div><div><p>{polish}</p></div>") == polish
 
 
+def test_a_marked_teaser_does_not_stand_for_the_page():
+    teaser = "<article class=teaser><a href=x>Another story</a></article>"
+    page = f"<div class=content><h1>Town</h1><p>{BODY}</p><p>{BODY}</p><p>{BODY}</p></div>{teaser}<div><a href=y>Next page</a></div>"
+    assert html_text.main_text(page) == f"Town {BODY} {BODY} {BODY}"
+    linked = f"<article><h2><a href=x>Town</a></h2><p>{BODY}</p><ul><li><a href=y>First source</a></li></ul></article>"
+    assert html_text.main_text(linked) == f"Town {BODY} First source"
+
+
+@pytest.mark.parametrize("unit", ["<a", "<a b='", '<p c="', "<svg ", "<a =", "</script ", "<!-", "<div class=box-"])
+def test_broken_pages_take_time_in_proportion_to_their_length(unit):
+    """A page of a million characters would take minutes if each tag were searched to the end."""
+    start = time.process_time()
+    html_text.main_text(f"<p>{BODY}</p>" + unit * (1_000_000 // len(unit)))
+    assert time.process_time() - start < 20
+
+
+def test_quotes_outside_of_values_hide_no_text():
+    assert html_text.main_text(f"<p title=\"x\"\">{BODY}</p><p title='a>b'>{BODY}</p>") == f"{BODY} {BODY}"
+
+
+def test_pages_on_whole_tables(spark):
+    """Against a plain reading of the given pages, which all mark their article."""
+    for folder in ("sf0.01", "odd"):
+        pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "pages.parquet"))
+        got = {r.page_id: r for r in html_text.page_text(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).collect()}
+        for r in pages.collect():
+            article = re.search(r"<article>(.*?)(?:</article>|$)", r.html or "", re.S)
+            plain = re.sub(r"</?(?:b|i|a|em|strong)\b[^>]*>", "", article[1] if article else "")
+            expected = " ".join(html.unescape(re.sub("<[^>]*>", " ", plain)).split())
+            assert got[r.page_id].text == expected and got[r.page_id].n_chars == len(expected)
+
+
 OPERATORS = {
+    "tokens": lambda docs: token_counts.token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
+    "page": lambda docs: html_text.extract_text(docs, "text"),
     "near": near_duplicates.near_duplicates,
     "repeats": repeated_text.without_repeats,
     "lines": line_dedup.without_shared_lines,
