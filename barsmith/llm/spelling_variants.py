@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import hashing
 from barsmith.llm.scratch import for_tasks, written
-from barsmith.session import spread
 
 #: Latin letters; code points in order. Of the capitals only A-Z are lowered.
 WORD = r"[A-Za-zÀ-ÿ]+"
@@ -151,7 +150,9 @@ def near_words(words: DataFrame) -> DataFrame:
     filled = blocks.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
     filters.bits[filled.column("block").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
     shared = for_tasks(words.sparkSession, filters)
-    edits = spread(words.select("word")).mapInArrow(_known_edits(shared), "word string, other string")
+    # A word makes far more work than its bytes suggest, so words are spread by number.
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = words.select("word").repartition(parts).mapInArrow(_known_edits(shared), "word string, other string")
     known = edits.join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other").join(words, "word")
     return known.select("word", F.inline(F.array(
         F.struct(F.col("word").alias("from"), F.col("other").alias("near"), F.col("other_n").alias("near_n")),
