@@ -33,18 +33,10 @@ def plan_update(history: DataFrame, today: dt.date, backfill_days: int = 14) ->
     return archive_names(missing_dates(history, start, today, history.select("symbol").distinct()))
 
 
-def pick_archives(plan: DataFrame, archives: DataFrame) -> DataFrame:
-    """The archive to use for each planned symbol-day (one per day even when a
-    file landed twice): a verified one if any, else the newest landing. Only its
-    id, state and checksum come back, so the choice moves no archive content."""
+def judged_archives(plan: DataFrame, archives: DataFrame) -> DataFrame:
+    """The archives of each planned symbol-day with the verdict on their checksum, without their content."""
     judged = verify_archives(archives).select("archive_id", "symbol", "trade_date", "landed_at", "status", "checksum")
-    verified = judged.join(
-        plan.select("symbol", F.col("date").alias("trade_date")), ["symbol", "trade_date"], "left_semi"
-    )
-    w = Window.partitionBy("symbol", "trade_date").orderBy(
-        (F.col("status") == "ok").desc(), F.col("landed_at").desc(), F.col("archive_id").desc()
-    )
-    return verified.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    return judged.join(plan.select("symbol", F.col("date").alias("trade_date")), ["symbol", "trade_date"], "left_semi")
 
 
 def ingest(plan: DataFrame, archives: DataFrame, today: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -52,26 +44,25 @@ def ingest(plan: DataFrame, archives: DataFrame, today: dt.date) -> tuple[DataFr
 
     Returns ``(outcomes, bars)``: outcomes has (symbol, date, outcome,
     archive_id, checksum, rows) with outcome 'downloaded', 'skipped' (no
-    archive) or 'failed' (checksum mismatch or undecodable content); bars are
+    archive) or 'failed' (no archive verifies and has bars). Of several archives of
+    a day the newest that verifies and has bars counts. Bars are
     the rows of downloaded days, filed under the archive's date. Days on or
     after ``today`` are never planned for writing.
     """
     plan = plan.where(F.col("date") < F.lit(today))
-    chosen = pick_archives(plan, archives)
-    usable = chosen.where(F.col("status") == "ok").select("archive_id")
+    judged = judged_archives(plan, archives)
+    usable = judged.where(F.col("status") == "ok").select("archive_id")
     # Stored, so that outcomes and bars come from one pass over the archives.
     decoded = stage(decode_lines(archives.join(usable, "archive_id", "left_semi")), "decoded_archives")
     decoded = decoded.where(F.col("open_time").isNotNull())
     rows = decoded.groupBy("archive_id").agg(F.count(F.lit(1)).alias("rows"))
-    judged = chosen.join(rows, "archive_id", "left").select(
-        "symbol",
-        F.col("trade_date").alias("date"),
-        "archive_id",
-        "checksum",
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.when((F.col("status") == "ok") & (F.coalesce("rows", F.lit(0)) > 0), "downloaded")
-        .otherwise("failed")
-        .alias("outcome"),
+    newest = Window.partitionBy("symbol", "trade_date").orderBy(
+        F.col("rows").isNotNull().desc(), F.col("landed_at").desc(), F.col("archive_id").desc()
+    )
+    chosen = judged.join(rows, "archive_id", "left").withColumn("_newest", F.row_number().over(newest)).where("_newest = 1")
+    judged = chosen.select(
+        "symbol", F.col("trade_date").alias("date"), "archive_id", "checksum", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(F.col("rows").isNotNull(), "downloaded").otherwise("failed").alias("outcome"),
     )
     outcomes = plan.select("symbol", "date").join(judged, ["symbol", "date"], "left").withColumn(
         "outcome", F.coalesce(F.col("outcome"), F.lit("skipped"))

@@ -114,7 +114,8 @@ def missing_dates(history: DataFrame, start: dt.date, end: dt.date, symbols: Dat
 
     The calendar is generated by Spark; it is crossed with the symbol list by
     an equi-join on a constant day grid per symbol (one row per symbol-day of
-    the range), then anti-joined with the stored symbol-days.
+    the range), then anti-joined with the stored symbol-days, to which minute bars are
+    reduced before the join.
     """
     if end <= start:
         return history.sparkSession.createDataFrame([], "symbol string, date date")
@@ -124,7 +125,9 @@ def missing_dates(history: DataFrame, start: dt.date, end: dt.date, symbols: Dat
     grid = symbols.select(
         "symbol", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("date")
     )
-    stored = history.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select("symbol", "date")
+    stored = history.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).groupBy("symbol", "date").agg(
+        F.lit(True).alias("stored")
+    )
     return grid.join(stored, ["symbol", "date"], "left_anti")
 
 

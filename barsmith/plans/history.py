@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,12 +271,18 @@ def timestamp_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Recovers the symbol and the date from a per-symbol, per-day file path, for
 # both "<symbol>/1m/<YYYY-MM-DD>.parquet" and "symbol=<s>/date=<d>/part-*".
-PATH_PATTERN = r"/(?:symbol=)?([^/=]+)/(?:1m/|date=)(\d{4}-\d{2}-\d{2})(?:\.parquet$|/)"
+PATH_PATTERN = r"/(symbol=)?([^/]+)/(?:1m/|date=)(\d{4}-\d{2}-\d{2})(?:\.parquet$|/)"
 
 
 def write_path_layout(history: DataFrame, root: str) -> None:
     """Lay bars out as one folder per symbol and day."""
-    history.write.mode("overwrite").partitionBy("symbol", "date").parquet(root)
+    together = history.hint("rebalance", "symbol", "date")
+    together.write.mode("overwrite").partitionBy("symbol", "date").parquet(root)
+
+
+def _unescape(text: Column) -> Column:
+    """Text without its percent escapes; a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def read_path_layout(spark: SparkSession, root: str) -> DataFrame:
@@ -284,9 +290,11 @@ def read_path_layout(spark: SparkSession, root: str) -> DataFrame:
     date from each file's path rather than from its contents."""
     files = spark.read.option("recursiveFileLookup", "true").parquet(root)
     path = F.col("_metadata.file_path")
+    # Paths come as URIs; names of partition folders carry escapes of their own below that.
+    name = _unescape(F.regexp_extract(path, PATH_PATTERN, 2))
     return files.select(
-        F.url_decode(F.regexp_extract(path, PATH_PATTERN, 1)).alias("symbol"),
-        F.regexp_extract(path, PATH_PATTERN, 2).cast("date").alias("date"),
+        F.when(F.regexp_extract(path, PATH_PATTERN, 1) == "", name).otherwise(_unescape(name)).alias("symbol"),
+        F.regexp_extract(path, PATH_PATTERN, 3).cast("date").alias("date"),
         *schemas.BAR_VALUE_COLUMNS,
     )
 

@@ -140,9 +140,11 @@ def stage(df, label: str = "stage", path: str | None = None):
 
 
 def spread(df):
-    """Spread raw messages over the cluster before they are parsed.
+    """Spread raw rows over the cluster before costly work on each.
 
-    A landed file can hold all its rows in one row group, which one task would
-    then parse alone.
+    A landed file can hold all its rows in one row group, which one task would then
+    work on alone. Input that is read in as many parts as a shuffle has is left as it is, so large
+    inputs are never shuffled here. ``df`` comes straight from a scan.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df if df.rdd.getNumPartitions() >= max(partitions, 32) else df.repartition(partitions)

@@ -46,12 +46,14 @@ def parse_messages(messages: DataFrame, payload: str = "payload", keep_payload:
     JSON parse inlined into every use of it. With ``keep_payload=False`` the
     raw text is kept only for rejected messages.
     """
-    staged = messages.select("*", F.inline(F.array(F.struct(read_message(F.col(payload)).alias("_m")))))
+    # Pasted into an array, text that closes the object around it early is no JSON or more than one element.
+    elements = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit(",1]")))
+    staged = messages.select("*", F.inline(F.array(F.struct(read_message(F.col(payload)).alias("_m"), elements.alias("_n")))))
     k = F.coalesce(F.col("_m.message.data.k"), F.col("_m.message.k"))
     complete = F.lit(True)
     for key in KLINE_KEYS:
         complete = complete & k.getItem(key).isNotNull()
-    invalid = F.col("_m.message").isNull() | F.col("_m.whole").isNull()
+    invalid = F.col("_m.message").isNull() | F.col("_m.whole").isNull() | ~F.col("_n").eqNullSafe(2)
     reason = F.when(invalid, "invalid_json").when(k.isNull(), "no_kline").when(~complete, "missing_field")
     typed = [
         k.getItem("s").alias("symbol"),

@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import math
+import os
 import zipfile
 
 import pandas as pd
@@ -251,3 +252,62 @@ def test_messages_count_only_if_all_their_text_is_json(spark):
     got = {r.msg_id: r for r in ticks.parse_messages(messages).collect()}
     assert all(got[i].reject_reason is None and got[i].close == 1.5 and got[i].open is None for i in range(4))
     assert [got[i].reject_reason for i in range(4, len(got))] == ["invalid_json"] * len(bad) + ["no_kline"]
+
+
+def test_text_that_closes_its_object_early_is_no_message(spark):
+    """Made-up payloads that are JSON only inside the text around them."""
+    from barsmith.sources.ticks import parse_messages
+
+    kline = '{"k":{' + ",".join(f'"{k}":"1"' for k in ["t", "T", "s", "o", "h", "l", "c", "v", "q", "n", "V", "Q", "x"]) + "}}"
+    texts = [kline, f" {kline}\n", f'{kline},"z":0', f"{kline},{kline}", f"{kline}]", f"{kline},1],[1", kline[:-1], f"{kline} x"]
+    rows = parse_messages(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "msg_id long, payload string")).collect()
+    assert [r.reject_reason for r in sorted(rows, key=lambda r: r.msg_id)] == [None, None, *["invalid_json"] * 6]
+
+
+def test_path_layout_keeps_every_symbol(spark, tmp_path):
+    import shutil
+
+    from barsmith import schemas
+    from barsmith.plans import history
+    from barsmith.sources import tables
+
+    bar = tables.read_history(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).where("date = '2025-05-20'").limit(1)
+    names = ["A+B", "A=B", "a/b", "50%", "a b", "%2B", "1000X", "ä:b", "q?#"]
+    bars = bar.drop("symbol").crossJoin(spark.createDataFrame([(n,) for n in names], "symbol string")).select(*schemas.HISTORY_COLUMNS)
+    history.write_path_layout(bars, str(tmp_path / "hive"))
+    assert sorted(r.symbol for r in history.read_path_layout(spark, str(tmp_path / "hive")).collect()) == sorted(names)
+    file = next((tmp_path / "hive").rglob("*.parquet"))
+    for name in ("A+B", "A=B", "a b"):
+        (tmp_path / "plain" / name / "1m").mkdir(parents=True)
+        shutil.copy(file, tmp_path / "plain" / name / "1m" / "2025-05-20.parquet")
+    assert sorted(r.symbol for r in history.read_path_layout(spark, str(tmp_path / "plain")).collect()) == ["A+B", "A=B", "a b"]
+
+
+def test_missing_dates_joins_symbol_days_not_bars(spark, sf_dir):
+    import datetime as dt
+
+    from barsmith.operators.quality import missing_dates
+    from barsmith.sources import tables
+
+    found = missing_dates(tables.read_history(spark, sf_dir), dt.date(2025, 5, 1), dt.date(2025, 5, 30))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Aggregate [symbol" in plan.split("Join LeftAnti")[1].split("Relation")[-2]
+
+
+def test_an_older_archive_stands_in_for_a_corrupt_newer_one(spark):
+    import datetime as dt
+    import io
+    import zipfile
+
+    from barsmith.operators.backfill import ingest
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("a.csv", "1748000000000,1,1,1,1,1,1748000059999,1,1,1,1,0\n")
+    day, at = dt.date(2025, 5, 23), dt.datetime(2025, 5, 24)
+    rows = [(1, "A", day, "a.zip", buffer.getvalue(), None, at), (2, "A", day, "a.zip", b"corrupt", None, at + dt.timedelta(1))]
+    archives = spark.createDataFrame(
+        rows, "archive_id long, symbol string, trade_date date, file_name string, content binary, checksum_text string, landed_at timestamp"
+    )
+    outcomes, bars = ingest(spark.createDataFrame([("A", day)], "symbol string, date date"), archives, dt.date(2025, 5, 30))
+    assert [(r.outcome, r.archive_id, r.rows) for r in outcomes.collect()] == [("downloaded", 1, 1)] and bars.count() == 1
