@@ -264,3 +264,16 @@ unsettled AS (
 SELECT symbol, min(m) * 60000 AS gap_start_ms, (max(m) + 1) * 60000 AS gap_end_ms, count(*) AS open_minutes
 FROM unsettled GROUP BY symbol, island
 """
+
+PRICE_ALERTS_SQL = f"""
+WITH bars AS (
+  SELECT symbol, open_time, close, 'feed' AS source FROM ({CLOSED_BARS_SQL})
+  UNION ALL SELECT symbol, open_time, close, 'backfill' FROM ({BACKFILLED_BARS_SQL})),
+based AS (
+  SELECT *, first_value(open_time) OVER w AS base_time, first_value(close) OVER w AS base
+  FROM bars WHERE close > 0
+  WINDOW w AS (PARTITION BY symbol ORDER BY open_time
+               RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 1 MILLISECOND PRECEDING))
+SELECT symbol, open_time, close, base_time, close / base - 1 AS move, source
+FROM based WHERE abs(close / base - 1) >= 0.01
+"""

@@ -47,8 +47,8 @@ def best_per_key(df: DataFrame, keys: list[str], preference: list) -> DataFrame:
     return df.withColumn("_best", F.row_number().over(w)).where("_best = 1").drop("_best")
 
 
-def _hour_number() -> Column:
-    """Hours since 1970 of a row of the live table, from its partition columns only."""
+def hour_number() -> Column:
+    """Hours since 1970 of a row of a table by date and hour, from these columns only."""
     return F.datediff("date", F.lit(dt.date(1970, 1, 1))) * 24 + F.col("hour")
 
 
@@ -82,12 +82,12 @@ class LiveStore:
         """Stored bars, expired ones included, of all hours or of some."""
         rows = read_or_empty(self.spark, self.table_path, LIVE_TABLE)
         if hours is not None:
-            rows = rows.where(_hour_number().isin(hours))
+            rows = rows.where(hour_number().isin(hours))
         return rows.where(F.col("symbol").isNotNull())
 
-    def closed(self) -> DataFrame:
-        """Closed bars, one per (symbol, open_time), with their source."""
-        return self._rows().where(F.col("source") != EXPIRED).drop("part", "hour")
+    def closed(self, hours: list[int] | None = None) -> DataFrame:
+        """Closed bars, one per (symbol, open_time), with their source; of all hours or of some, counted from 1970."""
+        return self._rows(hours).where(F.col("source") != EXPIRED).drop("part", "hour")
 
     def current(self) -> DataFrame:
         return self._current.read()
@@ -116,7 +116,7 @@ class LiveStore:
             *schemas.LIVE_BAR_COLUMNS, F.lit(source).alias("source"), F.lit(part).alias("part"),
             utc_date("open_time").alias("date"), F.hour("open_time").alias("hour"),
         )
-        hours = [r.hour for r in incoming.select(_hour_number().alias("hour")).distinct().collect()]
+        hours = [r.hour for r in incoming.select(hour_number().alias("hour")).distinct().collect()]
         if hours:
             rank = F.when(F.col("source") == EXPIRED, 0).when(F.col("source") == FEED, 1).otherwise(2)
             others = self._rows(hours).where(F.col("part") != part).withColumn("_new", F.lit(False))
@@ -153,9 +153,9 @@ class LiveStore:
             return rows.groupBy("date", "hour").agg(F.count("*").alias(name), F.count_if(F.col("source") != EXPIRED).alias(f"{name}_live"))
 
         hours = live(before, "was").join(live(after, "is"), ["date", "hour"], "left").na.fill(0)
-        changed = hours.where("was <> is or was_live <> is_live").select("date", "hour", F.col("is").alias("left"), _hour_number().alias("n")).collect()
+        changed = hours.where("was <> is or was_live <> is_live").select("date", "hour", F.col("is").alias("left"), hour_number().alias("n")).collect()
         if changed:
             # An hour that loses all its bars keeps one row without a symbol, which reads pass over.
             emptied = self.spark.createDataFrame([(r.date, r.hour) for r in changed if not r.left], "date date, hour int")
-            rows = after.where(_hour_number().isin([r.n for r in changed])).select(*LIVE_TABLE.fieldNames())
+            rows = after.where(hour_number().isin([r.n for r in changed])).select(*LIVE_TABLE.fieldNames())
             self._replace(rows.unionByName(emptied, allowMissingColumns=True))

@@ -32,15 +32,15 @@ log = logging.getLogger(__name__)
 CLOSED_COLUMNS = schemas.LIVE_BAR_COLUMNS
 
 
-def _subscribed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscribed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.eligible_symbols(tables.read_table(spark, tables_dir, tables.INSTRUMENTS))
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.landed_stream(spark, tables_dir, tables.TICKS, feed.TICK_SCHEMA)
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.landed_stream(spark, tables_dir, tables.REST_PAGES, feed.PAGE_SCHEMA)
 
 
@@ -64,7 +64,7 @@ def ingest_feed(
 def live_feed_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Closed live bars after ingesting the landed messages, one per minute."""
     root = root or run_folder(spark, "live")
-    store = ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root)
+    store = ingest_feed(spark, landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir), root)
     return store.closed().select(*CLOSED_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
     preference key makes the result independent of arrival order.
     """
     root = root or run_folder(spark, "current_bar")
-    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), _subscribed(spark, tables_dir))
+    snaps = feed.subscribed_snapshots(landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir))
     order = F.struct("open_time", "is_closed", "num_trades", "quote_volume")
     value = F.struct(*[c for c in CLOSED_COLUMNS if c != "symbol"], "is_closed")
     latest = snaps.groupBy("symbol").agg(F.max_by(value, order).alias("bar"))
@@ -110,7 +110,7 @@ def rolling_buffer(closed: DataFrame, n: int = 1440) -> DataFrame:
 def stream_gap_detect(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Gaps in each symbol's closed bars, tracked in checkpointed state."""
     root = root or run_folder(spark, "gaps")
-    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), _subscribed(spark, tables_dir))
+    snaps = feed.subscribed_snapshots(landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir))
     table = gaps.GapTable(spark, f"{root}/gaps")
     query = (
         gaps.gap_stream(snaps.where(F.col("is_closed")))
@@ -150,13 +150,13 @@ def track_open_gaps(
     spark: SparkSession, tables_dir: str, root: str, on_bar: Callable[[DataFrame, int], None] | None = None
 ) -> gaps.GapTable:
     """Bring the live store and the table of open gaps up to what has landed of messages and pages."""
-    subscribed = _subscribed(spark, tables_dir)
-    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root, on_bar=on_bar)
-    fill_gaps(store, _pages(spark, tables_dir), subscribed, on_bar)
-    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), subscribed)
+    subscribed = subscribed_symbols(spark, tables_dir)
+    store = ingest_feed(spark, landed_messages(spark, tables_dir), subscribed, root, on_bar=on_bar)
+    fill_gaps(store, landed_pages(spark, tables_dir), subscribed, on_bar)
+    snaps = feed.subscribed_snapshots(landed_messages(spark, tables_dir), subscribed)
     table = gaps.GapTable(spark, f"{root}/open_gaps")
     feed.run_feed(
-        gaps.open_gap_stream(snaps.where(F.col("is_closed")), _pages(spark, tables_dir), subscribed), table,
+        gaps.open_gap_stream(snaps.where(F.col("is_closed")), landed_pages(spark, tables_dir), subscribed), table,
         f"{root}/_checkpoints/open_gaps", output_mode="update",
     )
     return table
@@ -206,14 +206,14 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str, root: str | None = N
         fresh = stage(live_daily(closed), path=f"{root}/_staging/daily")
         write_partitioned(fresh, daily_path, mode="overwrite", dynamic=True)
 
-    ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, after_batch=refresh)
+    ingest_feed(spark, landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir), root, after_batch=refresh)
     return read_or_empty(spark, daily_path, DAILY_STREAM)
 
 
 def stream_feed_health(spark: SparkSession, tables_dir: str, clock: Clock = SNAPSHOT_CLOCK, root: str | None = None) -> DataFrame:
     """Per subscribed symbol: newest message, newest bar time and its age."""
     root = root or run_folder(spark, "feed_health")
-    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), _subscribed(spark, tables_dir))
+    snaps = feed.subscribed_snapshots(landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir))
     fresh = snaps.groupBy("symbol").agg(
         F.max("received_at").alias("last_message"), F.max("open_time").alias("last_open_time")
     )
@@ -373,7 +373,7 @@ def stream_provisional_close(
         seconds=lead_seconds
     )
     closer = ProvisionalCloser(spark, root, daily_path, day, cutoff, max_staleness_minutes)
-    ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, after_batch=closer.on_batch)
+    ingest_feed(spark, landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir), root, after_batch=closer.on_batch)
     if path_exists(spark, closer.requests_path):
         timer = closer.start_timer(grace_seconds=0 if cutoff <= dt.datetime.now(dt.timezone.utc) else 5)
         try:
@@ -419,9 +419,9 @@ def stream_hooks(spark: SparkSession, tables_dir: str, root: str | None = None)
     included; returns what each hook call received."""
     root = root or run_folder(spark, "hooks")
     hooks = HookRecorder(spark, f"{root}/hook_calls")
-    subscribed = _subscribed(spark, tables_dir)
-    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root, on_tick=hooks.on_tick, on_bar=hooks.on_bar)
-    fill_gaps(store, _pages(spark, tables_dir), subscribed, on_bar=hooks.on_backfill)
+    subscribed = subscribed_symbols(spark, tables_dir)
+    store = ingest_feed(spark, landed_messages(spark, tables_dir), subscribed, root, on_tick=hooks.on_tick, on_bar=hooks.on_bar)
+    fill_gaps(store, landed_pages(spark, tables_dir), subscribed, on_bar=hooks.on_backfill)
     return hooks.read()
 
 
@@ -456,7 +456,7 @@ def stream_ticks(spark: SparkSession, tables_dir: str, root: str | None = None)
     """The continuous table of parsed snapshots of subscribed symbols, appended
     by a checkpointed stream (a stream-static semi join on the listings)."""
     root = root or run_folder(spark, "ticks")
-    snaps = feed.subscribed_snapshots(_messages(spark, tables_dir), _subscribed(spark, tables_dir))
+    snaps = feed.subscribed_snapshots(landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir))
     (
         snaps.writeStream.format("parquet")
         .option("path", f"{root}/snapshots")
@@ -474,9 +474,9 @@ def live_store_service(
     """Run the live store: append closed bars, fill outages, keep the newest
     ``buffer`` bars of each symbol and expire days that history holds."""
     root = root or run_folder(spark, "live_service")
-    subscribed = _subscribed(spark, tables_dir)
-    store = ingest_feed(spark, _messages(spark, tables_dir), subscribed, root)
-    fill_gaps(store, _pages(spark, tables_dir), subscribed)
+    subscribed = subscribed_symbols(spark, tables_dir)
+    store = ingest_feed(spark, landed_messages(spark, tables_dir), subscribed, root)
+    fill_gaps(store, landed_pages(spark, tables_dir), subscribed)
     store.trim(buffer, tables.read_history(spark, tables_dir), today)
     return store.closed().select(*CLOSED_COLUMNS, "source")
 
@@ -517,7 +517,7 @@ def stream_gap_fill_range(
     gap table with what is still missing."""
     root = root or run_folder(spark, "gap_ranges")
     found = stream_gap_detect(spark, tables_dir, root)
-    store = ingest_feed(spark, _messages(spark, tables_dir), _subscribed(spark, tables_dir), root, on_bar=on_bar)
+    store = ingest_feed(spark, landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir), root, on_bar=on_bar)
     pages = tables.read_table(spark, tables_dir, tables.REST_PAGES)
     bars, record = fill_detected_gaps(found, pages)
     # Another set of pages is another part, so it never replaces what these ones brought.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.plans import ingest
 from barsmith.streaming import expected_sql as ref
-from barsmith.streaming import services
+from barsmith.streaming import alerts, services
 
 from conftest import assert_same_rows, duck
 
@@ -36,6 +36,7 @@ CASES = [
     ("stream_feed_health", services.stream_feed_health, ref.FEED_FRESHNESS_SQL),
     ("gap_backfill", services.gap_backfill, ref.BACKFILLED_BARS_SQL),
     ("stream_open_gaps", services.stream_open_gaps, ref.OPEN_GAPS_SQL),
+    ("stream_price_alerts", alerts.stream_price_alerts, ref.PRICE_ALERTS_SQL),
     ("stream_ticks", services.stream_ticks, ref.STREAM_TICKS_SQL),
     ("approx_active_symbols", services.approx_active_symbols, ref.ACTIVE_SYMBOLS_SQL),
     ("parse_rest_pages", ingest.parse_rest_pages, ref.REST_PAGES_SQL),
@@ -62,7 +63,7 @@ def test_stream_over_several_files_and_a_restart(spark, sf_dir, tmp_path):
     for p in range(parts):
         pq.write_table(table.take(order[p::parts]), landing / f"part-{p}.parquet")
     root = str(tmp_path / "store")
-    subscribed = services._subscribed(spark, sf_dir)
+    subscribed = services.subscribed_symbols(spark, sf_dir)
     from barsmith.streaming import feed
 
     first = feed.tick_stream(spark, str(landing), "part-[0-2].parquet", files_per_batch=1)
@@ -93,7 +94,7 @@ def test_close_fires_by_the_clock_once_and_keeps_early_bars_read_late(spark, sf_
     pq.write_table(ticks.slice(half), tables_dir / "ticks.parquet" / "b.parquet")
     os.utime(tables_dir / "ticks.parquet" / "a.parquet", (1, 1))
     day = dt.date(2025, 5, 30)
-    subscribed = services._subscribed(spark, sf_dir)
+    subscribed = services.subscribed_symbols(spark, sf_dir)
     root, daily = str(tmp_path / "store"), str(tmp_path / "daily")
     cutoff = dt.datetime(2025, 5, 30, 22, tzinfo=dt.timezone.utc)
     closer = services.ProvisionalCloser(spark, root, daily, day, cutoff)
@@ -219,7 +220,7 @@ def live_bar(symbol, day, minute, trades=1):
 def test_hooks_see_every_bar_when_a_batch_dies_after_the_store_write(spark, sf_dir, tmp_path):
     """The batch that failed is repeated, with the same bars for what follows the store."""
     root = str(tmp_path / "store")
-    messages, subscribed = services._messages(spark, sf_dir), services._subscribed(spark, sf_dir)
+    messages, subscribed = services.landed_messages(spark, sf_dir), services.subscribed_symbols(spark, sf_dir)
 
     def dies(bars, batch_id):
         raise RuntimeError("made up for the test")
@@ -291,6 +292,50 @@ def test_a_batch_replaces_only_the_hours_of_its_bars(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live_bars")).count() == 2
 
 
+def test_alerts_are_delivered_once_and_corrected_by_late_bars(spark, tmp_path):
+    class Recorder:
+        """User code that writes what it is handed to a file per partition and epoch."""
+
+        def __init__(self, folder):
+            self.folder = folder
+
+        def open(self, partition, epoch):
+            self.file = open(f"{self.folder}/{epoch}-{partition}", "w")
+            return True
+
+        def process(self, row):
+            self.file.write(f"{row.symbol} {row.open_time:%d %H:%M} {row.move:.2f}\n")
+
+        def close(self, error):
+            self.file.close()
+
+    from barsmith import schemas
+    from barsmith.streaming.live_store import LiveStore
+
+    def bar(minute, close):
+        values = list(live_bar("A", 1, minute))
+        values[schemas.LIVE_BAR_COLUMNS.index("close")] = close
+        return tuple(values)
+
+    store = LiveStore(spark, str(tmp_path / "store"))
+    book = alerts.AlertBook(spark, store)
+    (tmp_path / "seen").mkdir()
+
+    def add(part, *bars):
+        added = store.merge_closed(spark.createDataFrame(list(bars), schemas.LIVE_BAR), f"batch-{part}")
+        book.on_bars("feed", added, part)
+        alerts.deliver(spark, book, Recorder(str(tmp_path / "seen")))
+        seen = sorted(line for f in (tmp_path / "seen").iterdir() if not f.name.startswith(".") for line in f.read_text().splitlines())
+        return {r.open_time.minute: (r.base_time.minute, round(r.move, 2)) for r in book.read().collect()}, seen
+
+    book_now, seen = add(0, bar(20, 100.0), bar(30, 110.0), bar(46, 111.0))
+    assert book_now == {30: (20, 0.1)} and len(seen) == 1
+    # A late bar becomes the base of the one that rose, which then has not moved, and of none other.
+    book_now, seen = add(1, bar(15, 110.0))
+    assert book_now == {20: (15, -0.09)} and len(seen) == 2
+    assert add(1, bar(15, 110.0)) == (book_now, seen)
+
+
 def test_trimmed_store_is_the_same_however_late_bars_come(spark, tmp_path):
     import datetime as dt
 
