@@ -699,3 +699,11 @@ FROM ({DAILY_BARS_SQL}) d
 JOIN (SELECT {UTC_DAY} AS date, symbol, count(DISTINCT epoch_us(open_time) // 1800000000) AS buckets
       FROM bars_1m WHERE {VALID} GROUP BY 1, 2) b ON b.date = d.date AND b.symbol = d.symbol
 """
+
+UNIVERSE_BARS_SQL = f"""
+SELECT b.symbol, date_trunc('hour', b.open_time) AS hour,
+       CASE WHEN sum(b.volume) > 0 THEN sum(b.quote_volume) / sum(b.volume) END AS vwap,
+       sum(b.quote_volume) AS dollar_volume, CAST(sum(b.num_trades) AS BIGINT) AS num_trades
+FROM ({_members('2025-05-29')}) u JOIN ({stitched_sql('2025-05-29', '2025-05-30', end='2025-05-31')}) b ON b.symbol = u.symbol
+GROUP BY 1, 2
+"""
