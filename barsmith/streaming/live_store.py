@@ -130,9 +130,10 @@ class LiveStore:
         both = self.current().unionByName(snapshots.select(*CURRENT_TABLE.fieldNames()))
         self._current.write(best_per_key(both, ["symbol"], snapshot_preference()))
 
-    def trim(self, buffer: int, history: DataFrame, today: dt.date) -> None:
+    def trim(self, buffer: int, history: DataFrame | None = None, today: dt.date = dt.date(1970, 1, 1)) -> None:
         """Keep the newest ``buffer`` bars of each symbol and drop those of days
-        before ``today`` that history holds. Only hours that lose bars are written again.
+        before ``today`` that ``history`` holds, if given. Only hours that lose bars are
+        written again.
 
         Expired bars still count towards the buffer, so their times stay;
         a late bar then meets the same buffer as if it had come in time.
@@ -140,6 +141,8 @@ class LiveStore:
         self._recover()
         before = self._rows()
         kept = latest_n(before, buffer).drop("rn")
+        if history is None:
+            history = self.spark.createDataFrame([], "symbol string, date date")
         old_days = kept.where(F.col("date") < F.lit(today)).select("symbol", "date").distinct()
         held = history.where(F.col("date") < F.lit(today)).join(old_days, ["symbol", "date"], "left_semi")
         marked = kept.join(held.select("symbol", "date").distinct().withColumn("_held", F.lit(True)), ["symbol", "date"], "left")

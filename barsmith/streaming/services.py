@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from barsmith import schemas
 from barsmith.clock import SNAPSHOT_CLOCK, Clock
 from barsmith.functions.bars import ohlcv_aggregates, utc_date, vwap
-from barsmith.operators.sequence import latest_n
 from barsmith.session import path_exists, run_folder, stage, temporary_tables
 from barsmith.sources import listings, rest, tables
 from barsmith.sources.store import VersionedTable, read_or_empty, write_partitioned
@@ -97,14 +96,17 @@ def stream_current_bar(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def stream_rolling_buffer(spark: SparkSession, tables_dir: str, n: int = 1440, root: str | None = None) -> DataFrame:
-    """The newest ``n`` closed bars per symbol (by count, not time)."""
-    closed = live_feed_ingest(spark, tables_dir, root)
-    return rolling_buffer(closed, n)
+    """The newest ``n`` closed bars per symbol (by count, not time).
 
-
-def rolling_buffer(closed: DataFrame, n: int = 1440) -> DataFrame:
-    bars = closed.withColumn("date", utc_date("open_time"))
-    return latest_n(bars, n).select(*CLOSED_COLUMNS)
+    The store is trimmed after each micro-batch, so it never holds more between two of
+    them, and a bar that comes too late for the buffer leaves it again.
+    """
+    root = root or run_folder(spark, "rolling_buffer")
+    store = LiveStore(spark, root)
+    ingest_feed(
+        spark, landed_messages(spark, tables_dir), subscribed_symbols(spark, tables_dir), root, after_batch=lambda *_: store.trim(n)
+    )
+    return store.closed().select(*CLOSED_COLUMNS)
 
 
 def stream_gap_detect(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
