@@ -407,7 +407,8 @@ class HookRecorder:
         self._record("bar", bars, batch_id)
 
     def on_backfill(self, bars: DataFrame, batch_id: int) -> None:
-        self._record("backfill", bars, batch_id)
+        """As ``on_bar``; batches of backfill pages count down from -1."""
+        self._record("bar", bars, -1 - batch_id)
 
     def read(self) -> DataFrame:
         schema = "hook string, batch_id bigint, rows bigint, symbols bigint"
