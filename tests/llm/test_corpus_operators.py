@@ -205,6 +205,40 @@ def test_rare_named_secrets_are_found_among_many_paths(spark):
     assert [(personal_data.KINDS[s.kind], s.start, s.end) for s in rows[0].found] == [("secret", 11, 34)]
 
 
+def test_trees_find_data_that_no_check_confirms(spark):
+    """The keys and numbers are made up. Keys are named in most texts and bare in some;
+    numbers follow a word that elsewhere stands before phone numbers, or a plain one."""
+    r = random.Random(7)
+    texts, known = [], []
+    for i in range(600):
+        key = "".join(r.choice("0123456789abcdef") for _ in range(40))
+        number = str(r.randrange(10**7, 10**8))
+        before, value, after = (
+            ("token = ", key, ""), ("reach us at ", f"+1 (555) 555-{r.randrange(10**4):04}", ""), ("made of ", "longwordsofletters" + "abcde"[i % 5], " parts"),
+            ("the token = ", key, " is old"), ("please reach us at ", f"+1 (555) 555-{r.randrange(10**4):04}", " soon"), ("part ", number, " of it"),
+        )[i % 6] if i % 30 else [("we found ", key, " there"), ("reach us at ", number, " soon")][i // 30 % 2]
+        texts.append(before + value + after)
+        known.append(None if before in ("made of ", "part ") else (len(before), len(before) + len(value)))
+    docs = table(spark, texts)
+
+    def quality(found):
+        spans = {(row.doc_id, (s.start, s.end)) for row in found.collect() for s in row.found}
+        wanted = {(i, span) for i, span in enumerate(known) if span}
+        return len(spans & wanted) / len(wanted), len(spans & wanted) / len(spans)
+
+    recall, precision = quality(personal_data.personal_data(docs))
+    recall_by_checks, _ = quality(personal_data.personal_data(docs, precision=2.0))
+    # A payment card number that a key happens to hold takes its place.
+    assert recall_by_checks < 0.96 and recall > 0.99 and precision > 0.99
+
+
+def test_many_matches_in_one_text(spark):
+    """The addresses are made up."""
+    text = "a@b.example " * 50_000
+    found = personal_data.personal_data(table(spark, [text])).first().found
+    assert len(found) == 50_000 and (found[-1].start, found[-1].end) == (len(text) - 12, len(text) - 1)
+
+
 def test_line_model_separates_held_out_texts():
     def text(i):
         own = [" ".join(words(12, 10 * i + k, 10**5)) for k in range(3)]
