@@ -707,3 +707,64 @@ SELECT b.symbol, date_trunc('hour', b.open_time) AS hour,
 FROM ({_members('2025-05-29')}) u JOIN ({stitched_sql('2025-05-29', '2025-05-30', end='2025-05-31')}) b ON b.symbol = u.symbol
 GROUP BY 1, 2
 """
+
+TREND_SWEEP_SQL = f"""
+WITH b AS (SELECT symbol, open_time, close, row_number() OVER (PARTITION BY symbol ORDER BY open_time) AS i
+           FROM ({RESAMPLED_BARS_SQL}) WHERE close > 0),
+r AS (
+  SELECT b.symbol, l.lookback, b.i, b.close > p.close AS held, ln(n.close / b.close) AS gain
+  FROM b, (VALUES (16), (48), (96), (336)) l(lookback), b p, b n
+  WHERE p.symbol = b.symbol AND p.i = b.i - l.lookback AND n.symbol = b.symbol AND n.i = b.i + 1),
+s AS (
+  SELECT *, sum(CASE WHEN held THEN gain ELSE 0 END) OVER w AS total, lag(held) OVER w AS before
+  FROM r WINDOW w AS (PARTITION BY symbol, lookback ORDER BY i)),
+f AS (SELECT *, greatest(0, max(total) OVER (PARTITION BY symbol, lookback ORDER BY i)) - total AS fall FROM s)
+SELECT symbol, lookback, count(*) AS buckets, count(*) FILTER (WHERE held) AS held,
+       count(*) FILTER (WHERE held AND NOT coalesce(before, false)) AS trades,
+       coalesce(sum(gain) FILTER (WHERE held), 0) AS rule_return, sum(gain) AS hold_return, max(fall) AS drawdown
+FROM f GROUP BY symbol, lookback
+"""
+
+PORTFOLIO_RISK_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+d AS ({DAILY_DOLLAR_VOLUME_SQL}),
+cal AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev FROM (SELECT DISTINCT date FROM d)),
+r AS (SELECT a.symbol, a.date, a.close / b.close - 1 AS ret
+      FROM d a JOIN cal ON cal.date = a.date JOIN d b ON b.symbol = a.symbol AND b.date = cal.prev
+      WHERE b.close <> 0 AND a.close IS NOT NULL),
+k AS (SELECT f, date FROM (SELECT DISTINCT f FROM w), (SELECT DISTINCT date FROM r) WHERE date <= f
+      QUALIFY row_number() OVER (PARTITION BY f ORDER BY date DESC) <= 20),
+x AS (SELECT w.f, k.date, w.symbol, weight, coalesce(ret, 0) AS ret
+      FROM w JOIN k ON k.f = w.f LEFT JOIN r ON r.symbol = w.symbol AND r.date = k.date),
+y AS (SELECT *, sum(weight * ret) OVER (PARTITION BY f, date) AS p FROM x)
+SELECT f AS formation_date, symbol, any_value(weight) AS weight, stddev_samp(ret) * sqrt(252) AS vol,
+       stddev_samp(p) * sqrt(252) AS portfolio_vol,
+       CASE WHEN max(p) > min(p) THEN covar_samp(weight * ret, p) / var_samp(p) END AS risk_share
+FROM y GROUP BY f, symbol
+"""
+
+# The three slopes by Cramer's rule.
+VOLATILITY_FORECAST_SQL = f"""
+WITH s AS (SELECT symbol, {UTC_DAY} AS date, ln(close / lag(close) OVER (PARTITION BY symbol, {UTC_DAY} ORDER BY open_time)) AS step
+           FROM bars_1m WHERE {VALID} AND close > 0),
+v AS (SELECT symbol, date, sqrt(sum(step * step)) AS rv FROM s GROUP BY ALL HAVING count(step) > 0),
+c AS (SELECT date, row_number() OVER (ORDER BY date) AS i FROM (SELECT DISTINCT date FROM v)),
+n AS (SELECT v.*, i FROM v JOIN c ON c.date = v.date),
+t AS (
+  SELECT n.symbol, n.date, n.rv AS day, (SELECT avg(rv) FROM n m WHERE m.symbol = n.symbol AND m.i BETWEEN n.i - 4 AND n.i) AS week,
+         (SELECT avg(rv) FROM n m WHERE m.symbol = n.symbol AND m.i BETWEEN n.i - 21 AND n.i) AS month, x.rv AS next
+  FROM n LEFT JOIN n x ON x.symbol = n.symbol AND x.i = n.i + 1 WHERE n.i >= 22),
+q AS (
+  SELECT avg(day) AS md, avg(week) AS mw, avg(month) AS mm, avg(next) AS mn,
+         var_pop(day) AS a, covar_pop(day, week) AS b, covar_pop(day, month) AS c, var_pop(week) AS e, covar_pop(week, month) AS f,
+         var_pop(month) AS g, covar_pop(day, next) AS y1, covar_pop(week, next) AS y2, covar_pop(month, next) AS y3
+  FROM t WHERE next IS NOT NULL),
+k AS (SELECT *, a * (e * g - f * f) - b * (b * g - c * f) + c * (b * f - c * e) AS det FROM q),
+m AS (
+  SELECT md, mw, mm, mn, (y1 * (e * g - f * f) - b * (y2 * g - f * y3) + c * (y2 * f - e * y3)) / det AS k1,
+         (a * (y2 * g - f * y3) - y1 * (b * g - c * f) + c * (b * y3 - c * y2)) / det AS k2,
+         (a * (e * y3 - f * y2) - b * (b * y3 - c * y2) + y1 * (b * f - c * e)) / det AS k3
+  FROM k WHERE det > 0)
+SELECT symbol, date AS as_of, day, week, month, mn + k1 * (day - md) + k2 * (week - mw) + k3 * (month - mm) AS forecast
+FROM t, m QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1
+"""
