@@ -666,15 +666,17 @@ SELECT f AS formation_date, t.symbol, reverse_coin AS coin, old_weight, new_weig
 FROM t LEFT JOIN c ON c.symbol = t.symbol
 """
 
-OPEN_VOLUME_SIGNALS_SQL = f"""
-WITH official AS (SELECT date, symbol, open, close, volume FROM ({DAILY_BARS_SQL})),
+_SIGNAL_DAYS = f"""WITH official AS (SELECT date, symbol, open, close, volume FROM ({DAILY_BARS_SQL})),
 d AS (
   SELECT * FROM official
   UNION ALL
   SELECT date, symbol, open, close, volume FROM ({LIVE_DAILY_BARS_SQL}) l
   WHERE NOT EXISTS (SELECT 1 FROM official o WHERE o.date = l.date AND o.symbol = l.symbol)),
 p AS (SELECT date, row_number() OVER (ORDER BY date) AS i FROM (SELECT DISTINCT date FROM d)),
-r AS (SELECT d.*, i FROM d JOIN p ON p.date = d.date),
+r AS (SELECT d.*, i FROM d JOIN p ON p.date = d.date)"""
+
+OPEN_VOLUME_SIGNALS_SQL = f"""
+{_SIGNAL_DAYS},
 v AS (
   SELECT a.date, a.symbol,
          CASE WHEN count(b.open + b.volume) = 10 AND max(b.open) - min(b.open) > 1e-9 * max(b.open)
@@ -768,3 +770,21 @@ m AS (
 SELECT symbol, date AS as_of, day, week, month, mn + k1 * (day - md) + k2 * (week - mw) + k3 * (month - mm) AS forecast
 FROM t, m QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1
 """
+
+SIGNAL_EVALUATION_SQL = f"""
+{_SIGNAL_DAYS},
+o AS ({OPEN_VOLUME_SIGNALS_SQL}),
+q AS (SELECT symbol, {UTC_DAY} AS date, sum(taker_buy_quote_volume) AS taker, sum(quote_volume) AS quote FROM bars_1m WHERE {VALID} GROUP BY 1, 2),
+w AS (
+  SELECT r.date, r.symbol, a006, a014, CASE WHEN b.close <> 0 THEN r.close / b.close - 1 END AS momentum_20d,
+         CASE WHEN quote <> 0 THEN taker / quote END AS taker_ratio, CASE WHEN r.close <> 0 THEN n.close / r.close - 1 END AS next_ret
+  FROM r JOIN o ON o.date = r.date AND o.symbol = r.symbol LEFT JOIN q ON q.date = r.date AND q.symbol = r.symbol
+  LEFT JOIN r b ON b.symbol = r.symbol AND b.i = r.i - 20 LEFT JOIN r n ON n.symbol = r.symbol AND n.i = r.i + 1),
+l AS (SELECT * FROM (UNPIVOT w ON a006, a014, momentum_20d, taker_ratio INTO NAME signal VALUE value) WHERE next_ret IS NOT NULL),
+k AS (
+  SELECT signal, date, rank() OVER (PARTITION BY signal, date ORDER BY value) + count(*) OVER (PARTITION BY signal, date, value) / 2.0 AS a,
+         rank() OVER (PARTITION BY signal, date ORDER BY next_ret) + count(*) OVER (PARTITION BY signal, date, next_ret) / 2.0 AS b FROM l),
+c AS (SELECT signal, date, round(corr(a, b), 6) AS ic FROM k GROUP BY ALL HAVING count(*) >= 3 AND min(a) < max(a) AND min(b) < max(b))
+SELECT signal, count(*) AS dates, avg(ic) AS mean_ic, stddev_samp(ic) AS std_ic, count(*) FILTER (WHERE ic > 0) / count(*) AS positive
+FROM c GROUP BY signal
+"""

@@ -1,4 +1,4 @@
-"""Research jobs on stored history: trend rules, portfolio risk and volatility forecasts."""
+"""Research jobs on stored history: trend rules, portfolio risk, volatility forecasts and tests of signals."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from barsmith.functions.bars import utc_date
 from barsmith.operators import liquidity as liq
 from barsmith.operators import returns, rollups
 from barsmith.operators import universe as uni
-from barsmith.plans import analytics
+from barsmith.plans import analytics, signals
 from barsmith.session import run_folder, stage
 from barsmith.sources import tables
 
@@ -143,3 +143,44 @@ def volatility_forecast(spark: SparkSession, tables_dir: str, model_path: str |
         latest, model = latest.limit(0), dict.fromkeys(["intercept", *TERMS], 0.0)
     forecast = sum((F.col(t) * model[t] for t in TERMS), F.lit(model["intercept"]))
     return latest.select("symbol", F.col("date").alias("as_of"), *TERMS, forecast.alias("forecast"))
+
+
+def rank_correlations(values: DataFrame) -> DataFrame:
+    """How well each signal ordered the symbols of each date by their next return.
+
+    ``values`` has (signal, date, symbol, value, next_ret). ``ic`` is the Pearson
+    correlation of both ranks, ties averaged, over symbols with both; dates with
+    under three of them, or where either side is all ties, give no row.
+    """
+    known = values.where("value IS NOT NULL AND next_ret IS NOT NULL")
+
+    def rank(column: str):
+        ties = F.count("*").over(Window.partitionBy("signal", "date", column))
+        return F.rank().over(Window.partitionBy("signal", "date").orderBy(column)) + (ties - 1) / 2
+
+    ranked = known.select("signal", "date", rank("value").alias("a"), rank("next_ret").alias("b")).groupBy("signal", "date")
+    varied = (F.count("*") >= 3) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return ranked.agg(F.when(varied, F.round(F.corr("a", "b"), 6)).alias("ic")).where("ic IS NOT NULL")
+
+
+def signal_evaluation(spark: SparkSession, tables_dir: str, today=SNAPSHOT_CLOCK.today) -> DataFrame:
+    """Which daily signals foretold the next day's returns, over all dates."""
+    days = stage(signals.signal_days(spark, tables_dir, today), "signal_days")
+    taker = rollups.valid_bars(tables.read_history(spark, tables_dir)).groupBy(utc_date("open_time").alias("date"), "symbol").agg(
+        F.sum("taker_buy_quote_volume").alias("taker"), F.sum("quote_volume").alias("quote")
+    )
+    calendar = days.select("date").distinct().withColumn("nth", F.row_number().over(Window.orderBy("date")))
+    by_date = Window.partitionBy("symbol").orderBy("nth")
+    close = lambda n: F.max("close").over(by_date.rangeBetween(n, n))
+    change = lambda now, before: F.when(before != 0, F.try_divide(now, before) - 1)
+    moves = days.join(calendar, "date").select(
+        "date", "symbol", change(F.col("close"), close(-20)).alias("momentum_20d"), change(close(1), F.col("close")).alias("next_ret")
+    )
+    ratio = F.when(F.col("quote") != 0, F.try_divide("taker", "quote")).alias("taker_ratio")
+    wide = moves.join(signals.open_volume_link(days), ["date", "symbol"]).join(taker.select("date", "symbol", ratio), ["date", "symbol"], "left")
+    names = ["a006", "a014", "momentum_20d", "taker_ratio"]
+    long = wide.select("date", "symbol", "next_ret", F.inline(F.array(*[F.struct(F.lit(n).alias("signal"), F.col(n).alias("value")) for n in names])))
+    return rank_correlations(long).groupBy("signal").agg(
+        F.count("*").alias("dates"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("std_ic"),
+        (F.count_if(F.col("ic") > 0) / F.count("*")).alias("positive"),
+    )

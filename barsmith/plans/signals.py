@@ -117,10 +117,15 @@ def open_volume_link(days: DataFrame, span: int = 10) -> DataFrame:
     )
 
 
-def open_volume_signals(spark: SparkSession, tables_dir: str, today=SNAPSHOT_CLOCK.today) -> DataFrame:
-    """The signals for every symbol and day of history and for today's live bars."""
+def signal_days(spark: SparkSession, tables_dir: str, today) -> DataFrame:
+    """One row per symbol and day of history, and per symbol of today's live bars."""
     columns = ["date", "symbol", "open", "close", "volume"]
     official = rollups.daily_bars(tables.read_history(spark, tables_dir)).select(*columns)
     live = daily.live_daily_bars(spark, tables_dir, today).select(*columns)
     stored_today = official.where(F.col("date") == F.lit(as_date(today))).select("date", "symbol")
-    return open_volume_link(official.unionByName(live.join(stored_today, ["date", "symbol"], "left_anti")))
+    return official.unionByName(live.join(stored_today, ["date", "symbol"], "left_anti"))
+
+
+def open_volume_signals(spark: SparkSession, tables_dir: str, today=SNAPSHOT_CLOCK.today) -> DataFrame:
+    """The signals for every symbol and day of history and for today's live bars."""
+    return open_volume_link(signal_days(spark, tables_dir, today))
