@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import math
 import os
+import re
 import zipfile
 
 import pandas as pd
@@ -264,6 +265,18 @@ def test_text_that_closes_its_object_early_is_no_message(spark):
     assert [r.reject_reason for r in sorted(rows, key=lambda r: r.msg_id)] == [None, None, *["invalid_json"] * 6]
 
 
+def test_message_parsing_is_compiled(spark, capsys):
+    """The JVM only interprets methods of over 8,000 bytes, which makes parsing several times slower."""
+    messages = spark.createDataFrame([(1, "{}")], "msg_id long, payload string").withColumn("received_at", F.current_timestamp())
+    for parsed in (
+        ticks.parse_messages(messages, keep_payload=False), ticks.parse_messages(messages), ticks.parse_ticks(messages),
+        ticks.rejected_ticks(messages),
+    ):
+        parsed.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) <= 8000
+
+
 def test_path_layout_keeps_every_symbol(spark, tmp_path):
     import shutil
 
